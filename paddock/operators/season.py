@@ -121,10 +121,10 @@ def season_calendar(cal: DataFrame, quali: DataFrame, race: DataFrame) -> DataFr
         F.col("c.GrandPrix").alias("grand_prix"),
         F.col("c.circuit").alias("circuit"),
         F.col("c.date").alias("date"),
-        "pole_sitter",
-        "pole_sitter_id",
-        "winner",
-        "winner_id",
+        F.col("p.pole_sitter").alias("pole_sitter"),
+        F.col("p.pole_sitter_id").alias("pole_sitter_id"),
+        F.col("w.winner").alias("winner"),
+        F.col("w.winner_id").alias("winner_id"),
         F.col("c.status").alias("status"),
     )
 
@@ -347,7 +347,7 @@ def top_progression(progression: DataFrame, k: int = 5) -> DataFrame:
     leaders = best.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= k).select(
         "entity", "year", "name"
     )
-    return progression.join(leaders, ["entity", "year", "name"], "left_semi")
+    return progression.join(leaders, ["entity", "year", "name"], "left_semi").select(*progression.columns)
 
 
 def season_leaderboard(winners: DataFrame, podiums: DataFrame, poles: DataFrame, k: int = 10) -> DataFrame:
