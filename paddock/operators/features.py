@@ -238,14 +238,25 @@ def split_dataset(df: DataFrame, key: Column, target_year: int, validation_share
     )
 
 
-def standardize(df: DataFrame, col: str, train: Column, out_col: str = "z") -> DataFrame:
-    """Z-score ``col`` with the training rows' mean and population standard deviation (1 if 0)."""
-    stats = df.filter(train).agg(
-        F.avg(F.col(col).cast("double")).alias("__mu"), F.stddev_pop(F.col(col).cast("double")).alias("__sd")
-    )
-    out = attach_scalar(df, stats)
-    sd = F.when(F.col("__sd") == 0, F.lit(1.0)).otherwise(F.col("__sd"))
-    return out.withColumn(out_col, (F.col(col).cast("double") - F.col("__mu")) / sd).drop("__mu", "__sd")
+def standardize(df: DataFrame, col: str | list[str], train: Column, out_col: str | list[str] = "z") -> DataFrame:
+    """Z-score columns with the training rows' mean and population standard deviation (1 if 0).
+
+    All columns' statistics come from one aggregation over the training rows,
+    attached to every row as a one-row broadcast.
+    """
+    cols = [col] if isinstance(col, str) else list(col)
+    outs = [out_col] if isinstance(out_col, str) else list(out_col)
+    aggs = []
+    for i, c in enumerate(cols):
+        x = F.col(c).cast("double")
+        aggs += [F.avg(x).alias(f"__mu{i}"), F.stddev_pop(x).alias(f"__sd{i}")]
+    out = attach_scalar(df, df.filter(train).agg(*aggs))
+    z = {}
+    for i, (c, o) in enumerate(zip(cols, outs)):
+        sd = F.when(F.col(f"__sd{i}") == 0, F.lit(1.0)).otherwise(F.col(f"__sd{i}"))
+        z[o] = (F.col(c).cast("double") - F.col(f"__mu{i}")) / sd
+    out = out.withColumns(z)
+    return out.drop(*[f"__mu{i}" for i in range(len(cols))], *[f"__sd{i}" for i in range(len(cols))])
 
 
 def lap_model_features(race_rows: DataFrame) -> DataFrame:

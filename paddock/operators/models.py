@@ -105,6 +105,22 @@ def assemble(df: DataFrame, features) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep").transform(df)
 
 
+ROWS_PER_PARTITION = 250_000
+
+
+def training_frame(df: DataFrame, features, label: str) -> DataFrame:
+    """Assembled (features, label) rows, cached in partitions of about ``ROWS_PER_PARTITION`` rows.
+
+    Boosting runs several Spark jobs per tree; sizing partitions to the data
+    keeps small training sets from paying for many near-empty tasks per
+    iteration while large ones still spread over the cluster.
+    """
+    t = assemble(df, features).select("features", F.col(label).alias("label"))
+    n = t.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    return t.repartition(parts).cache()
+
+
 def qualifying_learners(trees: int = 200, seed: int = 42) -> dict:
     """Two boosters and a forest: 'booster_a' samples 0.8 of rows and features."""
     return {
@@ -133,7 +149,7 @@ def fit_ensemble(train: DataFrame, valid: DataFrame, features, label: str, learn
 
     Learners are fitted concurrently (independent Spark jobs share the cluster).
     """
-    t = assemble(train, features).select("features", F.col(label).alias("label")).cache()
+    t = training_frame(train, features, label)
 
     def fit(item):
         name, learner = item
@@ -203,8 +219,8 @@ def early_stopped_booster(train: DataFrame, valid: DataFrame, features, label: s
     chosen number of trees (tree i depends only on the seed and trees < i).
     Returns (model, trees_used).
     """
-    t = assemble(train, features).select("features", F.col(label).alias("label")).cache()
-    v = assemble(valid, features).select("features", F.col(label).alias("label"))
+    t = training_frame(train, features, label)
+    v = training_frame(valid, features, label)
 
     def learner(n):
         return GBTRegressor(maxIter=n, maxDepth=6, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8",
@@ -221,4 +237,5 @@ def early_stopped_booster(train: DataFrame, valid: DataFrame, features, label: s
     trees = best_i + 1
     model = full if trees == max_trees else learner(trees).fit(t)
     t.unpersist()
+    v.unpersist()
     return model, trees

@@ -31,6 +31,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # Local mode runs every task in the driver JVM.
+        conf["spark.driver.memory"] = "16g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
