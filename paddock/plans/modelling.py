@@ -303,14 +303,14 @@ def predict_race(spark: SparkSession, source: str) -> DataFrame:
     summary = indices.driver_season_summary(dc, t.qualifying_results.filter(F.col("year") == y), race).filter(
         F.col("overall_driver_index").isNotNull()
     )
-    last = dc.groupBy("driver_id").agg(F.max_by(F.struct("position", "points", "constructors", "driver"), "id")
-                                       .alias("r"))
-    chosen = summary.join(last, "driver_id").filter(
-        (F.col("championship_position") == F.col("r.position"))
-        & F.col("team").eqNullSafe(F.col("r.constructors"))
-        & F.col("championship_points").eqNullSafe(F.col("r.points"))
-        & (F.col("driver") == F.col("r.driver"))
-    ).select("year", "driver", "driver_id", "team", "championship_position")
+    indexed = summary.select("year", "driver_id").distinct()
+    last = dc.groupBy("year", "driver_id").agg(
+        F.max_by(F.struct("position", "constructors", "driver"), "id").alias("r")
+    )
+    chosen = indexed.join(last, ["year", "driver_id"]).select(
+        "year", F.col("r.driver").alias("driver"), "driver_id", F.col("r.constructors").alias("team"),
+        F.col("r.position").alias("championship_position"),
+    )
     dri = indices.driver_race_index(race).groupBy("driver_id", F.col("constructor").alias("team")).agg(
         F.min("reliability_rate").alias("reliability_rate")
     )
