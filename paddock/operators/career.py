@@ -38,28 +38,36 @@ def _year_gp(c: str) -> Column:
                                                    F.col(c + ".grand_prix").alias("grand_prix"))).alias(c)
 
 
-def _totals(rows: DataFrame, keys: list[str], entries_by_race: Column | bool) -> DataFrame:
-    """entries, wins, poles, podiums per ``keys``.
-
-    Rows are first reduced per race (grand_prix, year); a team's entries are the
-    number of such races, a driver's the number of rows.
+def _totals(rows: DataFrame, keys: list[str], entries_by_race: Column | bool,
+            with_milestones: bool = False) -> DataFrame:
+    """entries, wins, poles, podiums (and optionally the milestones) per ``keys``.
+
+    Rows are first reduced per race (grand_prix, year), map-side; a team's
+    entries are the number of such races, a driver's the number of rows.
+    Milestones are the min/max of the per-race min/max, so profiles get totals
+    and milestones from one pass.
     """
     per_race = rows.groupBy(*keys, "year", "grand_prix").agg(
         F.count(F.lit(1)).alias("n"),
         count_if(F.col("finish_position") == 1).alias("w"),
         count_if(F.col("grid_position") == 1).alias("p"),
         count_if(F.col("finish_position") <= 3).alias("pod"),
+        *(_milestone_aggs() if with_milestones else []),
     )
+    outer = [
+        (F.min if m.startswith("first") else F.max)(m).alias(m) for m in MILESTONES
+    ] if with_milestones else []
     agg = per_race.groupBy(*keys).agg(
         F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("race_count"),
-        F.sum("w").alias("wins"), F.sum("p").alias("poles"), F.sum("pod").alias("podiums"),
+        F.sum("w").alias("wins"), F.sum("p").alias("poles"), F.sum("pod").alias("podiums"), *outer,
     )
     if isinstance(entries_by_race, bool):
         entries = F.col("race_count") if entries_by_race else F.col("row_count")
     else:
         entries = F.when(entries_by_race, F.col("race_count")).otherwise(F.col("row_count"))
     return agg.select(*keys, entries.cast("long").alias("entries"), F.col("wins").cast("long").alias("wins"),
-                      F.col("poles").cast("long").alias("poles"), F.col("podiums").cast("long").alias("podiums"))
+                      F.col("poles").cast("long").alias("poles"), F.col("podiums").cast("long").alias("podiums"),
+                      *([F.col(m) for m in MILESTONES] if with_milestones else []))
 
 
 def _bests(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -139,10 +147,8 @@ def driver_profile(race: DataFrame, dc: DataFrame) -> DataFrame:
     on co-partitioned sides.
     """
     keys = ["driver_id"]
-    main = race.groupBy("driver_id").agg(
-        F.min(F.struct("id", "driver"))["driver"].alias("driver"), *_milestone_aggs()
-    )
-    totals = _totals(race, keys, False)
+    names = race.groupBy("driver_id").agg(F.min(F.struct("id", "driver"))["driver"].alias("driver"))
+    totals = _totals(race, keys, False, with_milestones=True)
     bests = _bests(race, keys)
     champ = _best_position(dc, keys).select(
         "driver_id", F.col("best_position").alias("best_championship"), F.col("years").alias("championship_years")
@@ -150,7 +156,7 @@ def driver_profile(race: DataFrame, dc: DataFrame) -> DataFrame:
     teams = driver_team_history(race).groupBy("driver_id").agg(
         F.array_sort(F.collect_list(F.struct("constructor", "years"))).alias("teams")
     )
-    out = main.join(totals, keys).join(bests, keys).join(champ, keys, "left").join(teams, keys, "left")
+    out = names.join(totals, keys).join(bests, keys).join(champ, keys, "left").join(teams, keys, "left")
     return out.select(
         "driver_id", "driver", "entries", "wins", "poles", "podiums",
         *[_year_gp(m) for m in MILESTONES],
@@ -185,13 +191,11 @@ def team_profile(race: DataFrame, cc: DataFrame, prefixes: DataFrame) -> DataFra
     matches = prefix_matches(names, prefixes)
     rows = race.join(matches, "constructor")
     keys = ["prefix"]
-    main = rows.groupBy("prefix").agg(*_milestone_aggs())
-    totals = _totals(rows, keys, True)
+    totals = _totals(rows, keys, True, with_milestones=True)
     bests = _bests(rows, keys)
     champ = _best_position(cc.join(matches, "constructor"), keys)
     base = prefixes.select("prefix").filter(F.col("prefix").isNotNull()).distinct()
-    out = (base.join(totals, keys, "left").join(main, keys, "left").join(bests, keys, "left")
-           .join(champ, keys, "left"))
+    out = base.join(totals, keys, "left").join(bests, keys, "left").join(champ, keys, "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "prefix",

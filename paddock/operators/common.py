@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
-    ``one_row`` must be a global aggregate (exactly one row by construction), so
-    broadcasting it is safe; the join is an equi-join on a constant key rather
-    than a cartesian product.
+    ``one_row`` must be a global aggregate (exactly one row by construction).
+    It is evaluated once as a scalar subquery and inlined into the projection,
+    so no join (and no cartesian or nested-loop plan) is involved.
     """
-    key = "__one"
-    return (
-        df.withColumn(key, F.lit(1))
-        .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "left")
-        .drop(key)
+    cols = one_row.columns
+    scalar = one_row.select(F.struct(*[F.col(c) for c in cols]).alias("__scalar")).scalar()
+    return df.withColumn("__scalar", scalar).select(
+        *[F.col(c) for c in df.columns], *[F.col("__scalar")[c].alias(c) for c in cols]
     )
 
 

@@ -176,17 +176,14 @@ def race_features(dc: DataFrame, race: DataFrame, quali: DataFrame, laps: DataFr
 def encode_categories(df: DataFrame, cols: list[str]) -> DataFrame:
     """Codes 0, 1, 2, ... for each column's distinct non-NULL values in code-point order.
 
-    One row per (column_name, value). The distinct values of a column (a
-    dimension's cardinality) are ranked within that column.
+    One row per (column_name, value). All columns are read in one pass; the
+    distinct values of a column (a dimension's cardinality) are ranked within
+    that column.
     """
-    parts = None
-    for c in cols:
-        vals = df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")).filter(
-            F.col("value").isNotNull()
-        ).distinct()
-        parts = vals if parts is None else parts.unionByName(vals)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+    vals = df.select(F.inline(pairs)).filter(F.col("value").isNotNull()).distinct()
     w = Window.partitionBy("column_name").orderBy("value")
-    return parts.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    return vals.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, col: str, out_col: str | None = None) -> DataFrame:

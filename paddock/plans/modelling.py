@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paddock.operators import features as feat
 from paddock.operators import indices, models, season, timing
 from paddock.plans.reports import AS_OF
-from paddock.session import scratch_path
+from paddock.session import ensure_checkpoint_dir, scratch_path
 from paddock.sources import sinks
 from paddock.sources.tables import Catalog
 
@@ -132,7 +132,9 @@ def race_features(spark: SparkSession, source: str, circuit: str | None = None,
 
 
 def lap_model_features(spark: SparkSession, source: str) -> DataFrame:
-    return feat.lap_model_features(race_features(spark, source))
+    """The 25 lap-model features; the race feature rows are checkpointed once, then encoded."""
+    ensure_checkpoint_dir(spark)
+    return feat.lap_model_features(race_features(spark, source).checkpoint())
 
 
 def encode_categories(spark: SparkSession, source: str) -> DataFrame:
