@@ -19,51 +19,55 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FRAC = r"(?:\.([0-9]{1,9}))?"
-# One pattern per accepted form; groups are (days, hours, minutes, seconds, fraction).
-DURATION_PATTERNS = {
-    "days": r"^([0-9]{1,6}) days? ([0-9]{1,2}):([0-9]{2}):([0-9]{2})" + _FRAC + "$",
-    "hms": r"^()([0-9]{1,9}):([0-9]{2}):([0-9]{2})" + _FRAC + "$",
-    "ms": r"^()()([0-9]{1,9}):([0-9]{2})" + _FRAC + "$",
-    "s": r"^()()()([0-9]{1,12})" + _FRAC + "$",
-}
-
-
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+# The accepted forms, each rewritten to the canonical text 'days|hours|minutes|seconds|fraction'.
+DURATION_FORMS = (
+    ("days", r"^([0-9]{1,6}) days? ([0-9]{1,2}):([0-9]{2}):([0-9]{2})" + _FRAC + "$", "$1|$2|$3|$4|$5"),
+    ("hms", r"^([0-9]{1,9}):([0-9]{2}):([0-9]{2})" + _FRAC + "$", "|$1|$2|$3|$4"),
+    ("ms", r"^([0-9]{1,9}):([0-9]{2})" + _FRAC + "$", "||$1|$2|$3"),
+    ("s", r"^([0-9]{1,12})" + _FRAC + "$", "|||$1|$2"),
+)
+
+
+def _canonical(text: Column) -> Column:
+    """'d|h|m|s|f' for a readable duration, NULL otherwise.
+
+    Each form's anchored pattern rewrites only text of that form; the
+    rewritten text contains '|', which no pattern accepts, so the four
+    rewrites never interfere.
+    """
+    t = F.trim(text)
+    out = t
+    for _, pattern, replacement in DURATION_FORMS:
+        out = F.regexp_replace(out, pattern, replacement)
+    return F.when(~t.contains("|") & out.contains("|"), out)
 
 
 def _num(part: Column) -> Column:
     return F.when(part == "", F.lit(0)).otherwise(part.cast("long"))
 
 
-def _to_ms(text: Column, pattern: str) -> Column:
-    days = _num(_group(text, pattern, 1))
-    hours = _num(_group(text, pattern, 2))
-    minutes = _num(_group(text, pattern, 3))
-    seconds = _num(_group(text, pattern, 4))
-    frac = F.rpad(_group(text, pattern, 5), 9, "0")
-    millis = F.substring(frac, 1, 3).cast("long")
-    round_up = F.when(F.substring(frac, 4, 1).cast("int") >= 5, F.lit(1)).otherwise(F.lit(0))
-    whole = ((days * 24 + hours) * 60 + minutes) * 60 + seconds
-    return whole * 1000 + millis + round_up
-
-
 def duration_form(text: Column) -> Column:
     """Name of the form ``text`` is written in, or NULL if it is not a duration."""
     t = F.trim(text)
     out = F.lit(None).cast("string")
-    for name, pattern in reversed(list(DURATION_PATTERNS.items())):
+    for name, pattern, _ in reversed(DURATION_FORMS):
         out = F.when(t.rlike(pattern), F.lit(name)).otherwise(out)
     return out
 
 
 def parse_duration_ms(text: Column) -> Column:
-    """Duration text to BIGINT milliseconds, NULL when unreadable."""
-    t = F.trim(text)
-    out = F.lit(None).cast("long")
-    for pattern in reversed(list(DURATION_PATTERNS.values())):
-        out = F.when(t.rlike(pattern), _to_ms(t, pattern)).otherwise(out)
-    return out
+    """Duration text to BIGINT milliseconds, NULL when unreadable.
+
+    The exact duration is rounded half away from zero: the fourth fraction
+    digit decides whether the millisecond rounds up.
+    """
+    parts = F.split(_canonical(text), r"\|", -1)
+    days, hours, minutes, seconds = (_num(F.get(parts, i)) for i in range(4))
+    frac = F.rpad(F.get(parts, 4), 9, "0")
+    millis = F.substring(frac, 1, 3).cast("long")
+    round_up = F.when(F.substring(frac, 4, 1).cast("int") >= 5, F.lit(1)).otherwise(F.lit(0))
+    whole = ((days * 24 + hours) * 60 + minutes) * 60 + seconds
+    return whole * 1000 + millis + round_up
 
 
 def is_missing_duration(text: Column) -> Column:

@@ -174,8 +174,15 @@ def usable_feed(feed: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def new_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
-    """Batch rows whose (year, round, driver_id) the target lacks."""
-    return batch.join(target.select("year", "round", "driver_id"), ["year", "round", "driver_id"], "left_anti")
+    """Batch rows whose (year, round, driver_id) the target lacks.
+
+    The stored keys are first limited to the batch's seasons (a semi join on
+    ``year``), which lets Spark prune the season partitions of the target
+    instead of reading every stored key.
+    """
+    seasons = batch.select("year").distinct()
+    stored = target.select("year", "round", "driver_id").join(seasons, "year", "left_semi")
+    return batch.join(stored, ["year", "round", "driver_id"], "left_anti")
 
 
 def assign_ids(rows: DataFrame, start_after: DataFrame) -> DataFrame:

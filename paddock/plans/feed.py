@@ -159,7 +159,7 @@ def dedupe_result_tables(spark: SparkSession, source: str, dest: str | None = No
     for name in ingest.RESULT_TARGETS:
         declared = schemas.STORED_TABLES[name]
         kept = repair.first_loaded(read_table(spark, source, name, declared))
-        kept.select(*declared.fieldNames()).write.mode("errorifexists").parquet(table_path(dest, name))
+        sinks.write_result_table(kept.select(*declared.fieldNames()), dest, name)
         part = read_table(spark, dest, name, declared).select(F.lit(name).alias("target"), "id")
         out = part if out is None else out.unionByName(part)
     return out
