@@ -102,3 +102,62 @@ def team_profile(spark: SparkSession, source: str) -> DataFrame:
     t = Catalog(spark, source)
     prefixes = t.team_colours.select(F.col("constructor").alias("prefix"))
     return career.team_profile(t.race_results, t.constructors_championship, prefixes)
+
+
+def _pivot_milestones(rows_sql: str, key: str) -> str:
+    cols = ",\n       ".join(
+        f"max(CASE WHEN milestone = '{m}' THEN {{'year': year, 'grand_prix': grand_prix}} END) AS {m}"
+        for m in career.MILESTONES
+    )
+    return f"SELECT name AS {key},\n       {cols}\nFROM ({rows_sql}) GROUP BY name"
+
+
+_MS_COLS = ", ".join(f"ms.{m}" for m in career.MILESTONES)
+
+DRIVER_PROFILE_SQL = f"""
+WITH names AS (SELECT driver_id, arg_min(driver, id) AS driver FROM race_results GROUP BY driver_id),
+tot AS (SELECT name AS driver_id, entries, wins, poles, podiums FROM ({CAREER_TOTALS_SQL}) WHERE entity = 'driver'),
+ms AS ({_pivot_milestones(f"SELECT * FROM ({CAREER_MILESTONES_SQL}) WHERE entity = 'driver'", "driver_id")}),
+b AS (SELECT name AS driver_id, best_grid, best_grid_count, best_finish, best_finish_count
+      FROM ({CAREER_BESTS_SQL}) WHERE entity = 'driver'),
+ch AS (SELECT name AS driver_id, best_position, years FROM ({BEST_CHAMPIONSHIP_SQL}) WHERE entity = 'driver'),
+h AS (SELECT driver_id, list({{'constructor': constructor, 'years': years}} ORDER BY constructor) AS teams
+      FROM ({DRIVER_TEAM_HISTORY_SQL}) GROUP BY driver_id)
+SELECT n.driver_id, n.driver, tot.entries, tot.wins, tot.poles, tot.podiums, {_MS_COLS},
+       b.best_grid, b.best_grid_count, b.best_finish, b.best_finish_count,
+       ch.best_position AS best_championship, ch.years AS championship_years, h.teams
+FROM names n JOIN tot USING (driver_id) LEFT JOIN ms USING (driver_id) LEFT JOIN b USING (driver_id)
+LEFT JOIN ch USING (driver_id) LEFT JOIN h USING (driver_id)
+"""
+
+TEAM_PROFILE_SQL = f"""
+WITH prefixes AS (SELECT DISTINCT constructor AS prefix FROM team_colours),
+names AS (SELECT constructor FROM race_results UNION SELECT constructor FROM constructors_championship),
+m AS (
+  SELECT p.prefix, n.constructor FROM prefixes p JOIN names n
+    ON starts_with(lower(strip_accents(n.constructor)), lower(strip_accents(p.prefix)))
+),
+rows AS (SELECT m.prefix AS entity, m.prefix AS name, r.* FROM race_results r JOIN m USING (constructor)),
+tot AS (
+  SELECT name AS prefix, count(DISTINCT {{'g': grand_prix, 'y': year}}) AS entries,
+         count(*) FILTER (WHERE finish_position = 1) AS wins, count(*) FILTER (WHERE grid_position = 1) AS poles,
+         count(*) FILTER (WHERE finish_position <= 3) AS podiums
+  FROM rows GROUP BY name
+),
+ms AS ({_pivot_milestones(CAREER_MILESTONES_SQL.replace(_ENTITY_ROWS, " SELECT * FROM rows "), "prefix")}),
+b AS (SELECT name AS prefix, best_grid, best_grid_count, best_finish, best_finish_count
+      FROM ({CAREER_BESTS_SQL.replace(_ENTITY_ROWS, " SELECT * FROM rows ")})),
+cr AS (SELECT m.prefix, c.position, c.year FROM constructors_championship c JOIN m USING (constructor)),
+cb AS (SELECT prefix, min(position) AS bp FROM cr GROUP BY prefix),
+ch AS (
+  SELECT cb.prefix, cb.bp, string_agg(CAST(cr.year AS VARCHAR), ',' ORDER BY cr.year) AS years
+  FROM cb JOIN cr ON cr.prefix = cb.prefix AND cr.position = cb.bp GROUP BY cb.prefix, cb.bp
+)
+SELECT p.prefix, coalesce(tot.entries, 0) AS entries, coalesce(tot.wins, 0) AS wins,
+       coalesce(tot.poles, 0) AS poles, coalesce(tot.podiums, 0) AS podiums, {_MS_COLS},
+       b.best_grid, coalesce(b.best_grid_count, 0) AS best_grid_count, b.best_finish,
+       coalesce(b.best_finish_count, 0) AS best_finish_count, ch.bp AS best_championship,
+       ch.years AS championship_years
+FROM prefixes p LEFT JOIN tot USING (prefix) LEFT JOIN ms USING (prefix) LEFT JOIN b USING (prefix)
+LEFT JOIN ch USING (prefix)
+"""

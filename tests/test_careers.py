@@ -10,6 +10,8 @@ CASES = [
     ("career_bests", careers.CAREER_BESTS_SQL),
     ("best_championship", careers.BEST_CHAMPIONSHIP_SQL),
     ("driver_team_history", careers.DRIVER_TEAM_HISTORY_SQL),
+    ("driver_profile", careers.DRIVER_PROFILE_SQL),
+    ("team_profile", careers.TEAM_PROFILE_SQL),
 ]
 
 
