@@ -93,6 +93,13 @@ class Ensemble:
             parts = p if parts is None else parts.unionByName(p)
         return parts
 
+    def save(self, path: str) -> None:
+        """Write every fitted model under ``path`` (one MLlib model folder per name) for later scoring."""
+        import os
+
+        for name, model in self.models.items():
+            model.write().overwrite().save(os.path.join(path, name))
+
     def blended(self, df: DataFrame, key: str) -> DataFrame:
         scored = self.score(df, key)
         w = df.sparkSession.createDataFrame(list(self.weights.items()), "model STRING, weight DOUBLE")

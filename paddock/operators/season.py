@@ -278,10 +278,12 @@ def results_matrix_wide(matrix: DataFrame, year: int, grand_prix_names: list[str
     so the pivot needs no scan to find its columns.
     """
     season = matrix.filter(F.col("year") == year)
-    cols = [
-        F.element_at(F.filter("cells", lambda c, n=name: c["grand_prix"] == F.lit(n)), 1)["position"].alias(name)
-        for name in grand_prix_names
-    ]
+
+    def cell(name: str):
+        hits = F.filter("cells", lambda c: c["grand_prix"] == F.lit(name))
+        return F.try_element_at(hits, F.lit(1))["position"].alias(name)
+
+    cols = [cell(name) for name in grand_prix_names]
     return season.select("standing", "driver", "driver_id", "team", *cols).orderBy(
         F.asc_nulls_last("standing"), "driver", "team"
     )

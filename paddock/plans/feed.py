@@ -109,12 +109,17 @@ def ingest_qualifying_results(spark: SparkSession, source: str) -> DataFrame:
 
 
 def feed_validation(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
-    """Landed rows ingest cannot use, with the reason; written to ``quarantine`` when given."""
+    """Quarantine landed rows ingest cannot use, with the reason.
+
+    The flagged rows are written to ``quarantine`` (by default a fresh folder
+    under the checkpoint folder) and returned as read back from it;
+    :func:`paddock.operators.ingest.usable_feed` passes the other rows on.
+    """
     t = Catalog(spark, source)
     bad = ingest.feed_validation(t.session_results, t.event_schedule)
-    if quarantine:
-        bad.write.mode("append").parquet(quarantine)
-    return bad
+    quarantine = quarantine or scratch_path(spark, "quarantine")
+    bad.write.mode("append").parquet(quarantine)
+    return spark.read.schema(bad.schema).parquet(quarantine)
 
 
 def run_sql(spark: SparkSession, source: str, sql: str = WINS_SINCE_SQL, args: dict | None = None) -> DataFrame:

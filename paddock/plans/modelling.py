@@ -212,6 +212,7 @@ def qualifying_ensemble(spark: SparkSession, source: str, circuit: str | None =
         valid = ts.filter(F.col("split") == "validation")
         ens = models.fit_ensemble(train, valid, feat.QUALIFYING_MODEL_FEATURES, "qualifying_time_s",
                                   models.qualifying_learners(trees, SEED), "key")
+        ens.save(scratch_path(spark, "qualifying-models"))
         _FITS[key] = (ts, ens)
     return _FITS[key]
 
