@@ -113,3 +113,27 @@ def format_gap(ms: Column) -> Column:
         ms.isNotNull(),
         F.format_string("+%d.%03d", F.floor(ms / 1000).cast("long"), (ms % 1000).cast("long")),
     )
+
+
+def format_mm_ss_micro(ms: Column) -> Column:
+    """'MM:SS.ffffff': minutes, seconds and six fraction digits (the sheet style of predicted times)."""
+    m = F.floor(ms / 60000).cast("long")
+    return F.when(
+        ms.isNotNull(),
+        F.format_string("%02d:%02d.%03d000", m, F.floor((ms % 60000) / 1000).cast("long"), (ms % 1000).cast("long")),
+    )
+
+
+def format_race_time(ms: Column) -> Column:
+    """'HH:MM:SS.mmm' for a classified car, 'DNF' when there is no time."""
+    return F.coalesce(format_hh_mm_ss(ms), F.lit("DNF"))
+
+
+# Display styles of the result sheets, by name.
+STYLES = {
+    "mm_ss_micro": format_mm_ss_micro,
+    "mm_ss": format_mm_ss,
+    "hh_mm_ss": format_hh_mm_ss,
+    "race_time": format_race_time,
+    "h_mm_ss": format_h_mm_ss,
+}

@@ -167,8 +167,7 @@ def race_features(dc: DataFrame, race: DataFrame, quali: DataFrame, laps: DataFr
         F.lit(0).alias("rainfall"),
     )
     out = past.unionByName(target).withColumn("lap_time_s", F.col("LapTime") / F.lit(1000.0))
-    season_cols = [c for c in season.columns]
-    required = season_cols + ["rainfall"]
+    required = list(season.columns) + ["rainfall"]
     keep = _no_nulls(required) & (is_target | _no_nulls(["LapNumber", "LapTime"]))
     return out.filter(keep)
 

@@ -115,9 +115,14 @@ def high_water_marks(targets: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def pending_sessions(schedule: DataFrame, marks: DataFrame, feed: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                     sprint_formats: tuple = DEFAULT_SPRINT_FORMATS, backfill: bool = False) -> DataFrame:
-    """Sessions the catch-up load would fetch now: past events above their table's mark with landed rows."""
+def pending_sessions(schedule: DataFrame, marks: DataFrame | None, feed: DataFrame,
+                     as_of: dt.date = DEFAULT_AS_OF, sprint_formats: tuple = DEFAULT_SPRINT_FORMATS,
+                     backfill: bool = False) -> DataFrame:
+    """Sessions the catch-up load would fetch now: past events above their table's mark with landed rows.
+
+    With ``backfill`` the marks are ignored (and may be None), so rounds
+    behind them are fetched too.
+    """
     cand = schedule.filter(
         F.col("RoundNumber").isNotNull() & (F.col("EventFormat") != "testing")
         & (F.col("EventDate").isNull() | (F.col("EventDate") < F.lit(as_of)))
@@ -129,16 +134,15 @@ def pending_sessions(schedule: DataFrame, marks: DataFrame, feed: DataFrame, as_
     target_map = F.create_map(*[x for kv in schema_targets() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     events = cand.select("year", F.col("RoundNumber").alias("round"), F.explode(sessions).alias("session")).distinct()
     events = events.withColumn("target", target_map[F.col("session")])
-    # The marks table has exactly one row per target table (four rows).
-    m = F.broadcast(marks.select("target", F.col("year").alias("mark_year"), F.col("round").alias("mark_round")))
-    joined = events.join(m, "target")
     if not backfill:
+        # The marks table has exactly one row per target table (four rows).
+        m = F.broadcast(marks.select("target", F.col("year").alias("mark_year"), F.col("round").alias("mark_round")))
         above = (F.col("year") > F.col("mark_year")) | (
             (F.col("year") == F.col("mark_year")) & (F.col("round") > F.col("mark_round"))
         )
-        joined = joined.filter(above)
+        events = events.join(m, "target").filter(above)
     landed = feed.select("year", "round", "session").distinct()
-    return joined.join(landed, ["year", "round", "session"], "left_semi").select("year", "round", "session", "target")
+    return events.join(landed, ["year", "round", "session"], "left_semi").select("year", "round", "session", "target")
 
 
 def schema_targets():

@@ -171,7 +171,7 @@ def fit_ensemble(train: DataFrame, valid: DataFrame, features, label: str, learn
     ens = Ensemble(features=tuple(features), models=fitted)
     v = valid.select(key, label, *features)
     scored = ens.score(v, key).join(v.select(key, F.col(label).alias("y")), key)
-    metrics = regression_metrics(scored.withColumnRenamed("p", "p"), "y", "p").cache()
+    metrics = regression_metrics(scored, "y", "p").cache()
     weights = {r["model"]: r["weight"] for r in blend_weights(metrics, blend).collect()}
     ens.weights = weights
     ens.metrics = metrics
@@ -188,7 +188,7 @@ def baseline_mae(train: DataFrame, valid: DataFrame, label: str) -> float:
 
 
 def ensemble_report(ens: Ensemble) -> DataFrame:
-    """(model, mae, rmse, weight) per model plus the 'blend' row (weight 1)."""
+    """(model, mae, rmse, weight) per fitted model; see :func:`blend_report` for the blend row."""
     spark = ens.metrics.sparkSession
     w = spark.createDataFrame(list(ens.weights.items()), "model STRING, weight DOUBLE")
     per_model = ens.metrics.join(F.broadcast(w), "model").select("model", "mae", "rmse", "weight")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.points import points_for
-from paddock.functions.timing import format_gap, format_h_mm_ss, format_mm_ss, parse_duration_ms
+from paddock.functions.timing import STYLES, format_gap, format_h_mm_ss, format_mm_ss, parse_duration_ms
 
 FEED_DURATIONS = {"Q1": "q1_ms", "Q2": "q2_ms", "Q3": "q3_ms", "Time": "time_ms", "FastestLapTime": "fastest_lap_ms"}
 
@@ -31,6 +31,17 @@ def timing_sheet(quali: DataFrame) -> DataFrame:
     )
 
 
+def display_times(df: DataFrame, styles: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add display columns: ``{output: (millisecond column, style name)}``.
+
+    Styles: 'mm_ss' ('MM:SS.mmm'), 'mm_ss_micro' ('MM:SS.ffffff'), 'hh_mm_ss'
+    ('HH:MM:SS.mmm'), 'race_time' (the same, 'DNF' without a time) and
+    'h_mm_ss' ('H:MM:SS.mmm' with hours only when non-zero). Milliseconds are
+    split as integers, so no value rounds up into the next minute.
+    """
+    return df.withColumns({out: STYLES[style](F.col(col)) for out, (col, style) in styles.items()})
+
+
 def qualifying_best_time(quali: DataFrame, q3_cut: int = 10, q2_cut: int = 15, q1_cut: int = 20) -> DataFrame:
     """Each qualifier's decisive time: Q3 for the top ``q3_cut``, Q2 to ``q2_cut``, Q1 to ``q1_cut``.
 
@@ -91,11 +102,18 @@ def enrich_laps(laps: DataFrame, feed: DataFrame, weather: DataFrame) -> DataFra
 
 
 def race_totals(laps: DataFrame) -> DataFrame:
-    """Every lap with the driver's summed lap time for that session (0 when no lap has a time)."""
-    w = Window.partitionBy("year", "round", "session", "Driver")
-    return laps.select(
+    """Every lap with the driver's summed lap time for that session (0 when no lap has a time).
+
+    The totals are a partially aggregated group-by joined back to the laps
+    rather than a window, so a driver-session holding a large share of the
+    rows is reduced map-side and, if still large, split by the adaptive
+    skew-join handling instead of landing in one task.
+    """
+    keys = ["year", "round", "session", "Driver"]
+    totals = laps.groupBy(*keys).agg(F.sum("LapTime").alias("__total"))
+    return laps.join(totals, keys, "left").select(
         "year", "round", "session", "Driver", "LapNumber", "LapTime",
-        F.coalesce(F.sum("LapTime").over(w), F.lit(0)).cast("long").alias("race_total_ms"),
+        F.coalesce(F.col("__total"), F.lit(0)).cast("long").alias("race_total_ms"),
     )
 
 
@@ -158,11 +176,10 @@ def grid_summary(grid: DataFrame) -> DataFrame:
 def race_times_from_laps(laps: DataFrame, session: str = "Race") -> DataFrame:
     """Stand-in race times: a driver's summed lap times when they ran the full distance with every lap timed.
 
-    Laps are deduplicated by number. The lap table is shuffled once, on
-    (year, round, Driver); the lap-level and driver-level aggregations both
-    reuse that partitioning.
+    Laps are deduplicated by number, then reduced per driver; both steps are
+    partially aggregated before their shuffles.
     """
-    rows = laps.filter(F.col("session") == session).repartition("year", "round", "Driver")
+    rows = laps.filter(F.col("session") == session)
     per_lap = rows.groupBy("year", "round", "Driver", "LapNumber").agg(F.max("LapTime").alias("t"),
                                                                      F.count("LapTime").alias("timed"))
     per_driver = per_lap.groupBy("year", "round", "Driver").agg(
@@ -195,11 +212,11 @@ def gap_to_leader(best_times: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` fastest per (year, round) with their gap to the fastest, in ms and as '+S.mmm'."""
     rows = best_times.filter(F.col("qualifying_time_ms").isNotNull())
     w = Window.partitionBy("year", "round").orderBy("qualifying_time_ms", "driver_id", "id")
-    ranked = rows.select(
-        "id", "year", "round", "driver_id", "qualifying_time_ms",
-        F.row_number().over(w).alias("rk"),
-        F.min("qualifying_time_ms").over(Window.partitionBy("year", "round")).alias("lead"),
-    ).filter(F.col("rk") <= k)
+    # Rank first: the k-row limit per session is applied before the shuffle,
+    # and the leader (the first of the k) is read from the kept rows.
+    top = rows.select("id", "year", "round", "driver_id", "qualifying_time_ms",
+                      F.row_number().over(w).alias("rk")).filter(F.col("rk") <= k)
+    ranked = top.withColumn("lead", F.min("qualifying_time_ms").over(Window.partitionBy("year", "round")))
     gap = (F.col("qualifying_time_ms") - F.col("lead")).cast("long")
     return ranked.select(
         "id", "year", "round", "driver_id", "qualifying_time_ms", gap.alias("gap_ms"), format_gap(gap).alias("gap_text")

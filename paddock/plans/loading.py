@@ -28,7 +28,7 @@ def incremental_load(spark: SparkSession, feed: DataFrame, schedule: DataFrame,
     (latest wins). Returns (target, year, round, driver_id) of appended rows; a
     second run appends nothing.
     """
-    marks = ingest.high_water_marks(target_tables(spark, warehouse))
+    marks = None if backfill else ingest.high_water_marks(target_tables(spark, warehouse))
     pending = ingest.pending_sessions(schedule, marks, feed, as_of, sprint_formats, backfill).cache()
     out = None
     for session, target in schemas.SESSION_TARGETS.items():

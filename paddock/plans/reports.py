@@ -293,3 +293,41 @@ def award_points(spark: SparkSession, source: str) -> DataFrame:
 def available_seasons(spark: SparkSession, source: str) -> DataFrame:
     t = Catalog(spark, source)
     return season.available_seasons(t.drivers_championship, t.race_results)
+
+
+RESULTS_MATRIX_SQL = """
+WITH cal AS (
+  SELECT year, GrandPrix AS grand_prix, min(round) AS round FROM race_calendar
+  WHERE year IS NOT NULL AND GrandPrix IS NOT NULL GROUP BY year, GrandPrix
+), cells AS (
+  SELECT year, driver, driver_id, constructor, grand_prix, arg_min(finish_position, id) AS position
+  FROM race_results r
+  WHERE finish_position IS NOT NULL
+    AND EXISTS (SELECT 1 FROM drivers_championship d WHERE d.year = r.year AND d.driver_id = r.driver_id)
+    AND EXISTS (SELECT 1 FROM cal c WHERE c.year = r.year AND c.grand_prix = r.grand_prix)
+  GROUP BY year, driver, driver_id, constructor, grand_prix
+), grid_rows AS (
+  SELECT DISTINCT year, driver, driver_id, constructor FROM cells
+), grid AS (
+  SELECT g.year, g.driver, g.driver_id, g.constructor,
+         list({'grand_prix': c.grand_prix, 'position': x.position}
+              ORDER BY coalesce(c.round, 2147483647), c.grand_prix) AS cells
+  FROM grid_rows g JOIN cal c ON c.year = g.year
+  LEFT JOIN cells x ON x.year = g.year AND x.driver = g.driver AND x.driver_id = g.driver_id
+                   AND x.constructor = g.constructor AND x.grand_prix = c.grand_prix
+  GROUP BY g.year, g.driver, g.driver_id, g.constructor
+), standing AS (""" + DRIVER_STANDINGS_SQL + """)
+SELECT g.year, s.position AS standing, g.driver, g.driver_id, g.constructor AS team, g.cells
+FROM grid g LEFT JOIN standing s ON s.year = g.year AND s.driver = g.driver AND s.driver_id = g.driver_id
+"""
+
+SEASON_CHARTS_REFRESH_SQL = """
+SELECT 'progression' AS chart, entity, year, name, round, round_points, cumulative_points,
+       CAST(NULL AS BIGINT) AS wins, CAST(NULL AS BIGINT) AS podiums, CAST(NULL AS BIGINT) AS poles,
+       CAST(NULL AS BIGINT) AS total
+FROM (""" + TOP_PROGRESSION_SQL + """)
+UNION ALL
+SELECT 'leaderboard', entity, year, name, CAST(NULL AS INTEGER), CAST(NULL AS DECIMAL(18,2)),
+       CAST(NULL AS DECIMAL(18,2)), wins, podiums, poles, total
+FROM (""" + SEASON_LEADERBOARD_SQL + """)
+"""

@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of a shuffle partition after adaptive coalescing or splitting.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -25,8 +28,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings.
 
-    On a cluster, pass the cluster's master and a shuffle partition count sized
-    so that one partition holds roughly 128-256 MB of shuffled data.
+    On a cluster, pass the cluster's master and a generous shuffle partition
+    count (for example a few thousand for tens of terabytes); adaptive
+    execution coalesces small partitions towards 128 MB and splits skewed ones.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)

@@ -28,7 +28,7 @@ def test_merged_sides_match_sql(spark, source):
                 indices.TEAMMATE_QUALIFYING_INDEX_MERGED_SQL)
 
 
-def test_contract_examples(spark):
+def test_worked_examples(spark):
     q = spark.createDataFrame([(2020, "A", 1), (2020, "A", 3), (2020, "A", 12)],
                               "year INT, constructor STRING, position INT")
     r = ops.team_qualifying_index(q).collect()[0]

@@ -22,6 +22,8 @@ CASES = [
     ("season_leaderboard", reports.SEASON_LEADERBOARD_SQL),
     ("award_points", reports.AWARD_POINTS_SQL),
     ("available_seasons", reports.AVAILABLE_SEASONS_SQL),
+    ("results_matrix", reports.RESULTS_MATRIX_SQL),
+    ("season_charts_refresh", reports.SEASON_CHARTS_REFRESH_SQL),
 ]
 
 

@@ -27,7 +27,7 @@ def test_timing_matches_sql(spark, source, name, sql):
     assert_same(getattr(timing, name)(spark, source), duck(source), sql)
 
 
-def reference_parse(text):
+def plain_python_parse(text):
     """Straightforward Python reading of a duration text, for comparison."""
     if text is None:
         return None
@@ -61,7 +61,7 @@ def test_normalize_timings_matches_python_reading(spark, source):
     probe = spark.createDataFrame([(t,) for t in sorted(texts)], "t STRING")
     got = {r.t: r.ms for r in probe.select("t", parse_duration_ms(F.col("t")).alias("ms")).collect()}
     for t in texts:
-        assert got[t] == reference_parse(t), t
+        assert got[t] == plain_python_parse(t), t
     assert got["01:48.082" if "01:48.082" in got else " 1:48.0825 "] is not None
     assert df.count() == raw.count()
 
@@ -80,3 +80,16 @@ def test_timing_sheet_formats(spark, source):
     for r in sheet.filter(F.col("q1_text").isNotNull()).limit(50).collect():
         assert re.match(r"^\d{2,}:\d{2}\.\d{3}$", r.q1_text)
     assert sheet.count() == spark.read.parquet(f"{source}/qualifying_results.parquet").count()
+
+
+def test_display_styles(spark):
+    from paddock.operators.timing import display_times
+
+    df = spark.createDataFrame([(108082,), (59999,), (5025123,), (None,)], "ms BIGINT")
+    out = display_times(df, {"a": ("ms", "mm_ss_micro"), "b": ("ms", "hh_mm_ss"), "c": ("ms", "race_time"),
+                             "d": ("ms", "h_mm_ss")}).collect()
+    got = {r.ms: (r.a, r.b, r.c, r.d) for r in out}
+    assert got[108082] == ("01:48.082000", "00:01:48.082", "00:01:48.082", "01:48.082")
+    assert got[59999] == ("00:59.999000", "00:00:59.999", "00:00:59.999", "00:59.999")
+    assert got[5025123] == ("83:45.123000", "01:23:45.123", "01:23:45.123", "1:23:45.123")
+    assert got[None] == (None, None, "DNF", None)
