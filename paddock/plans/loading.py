@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +31,20 @@ def incremental_load(spark: SparkSession, feed: DataFrame, schedule: DataFrame,
     """
     marks = None if backfill else ingest.high_water_marks(target_tables(spark, warehouse))
     pending = ingest.pending_sessions(schedule, marks, feed, as_of, sprint_formats, backfill).cache()
-    out = None
-    for session, target in schemas.SESSION_TARGETS.items():
+
+    def load(target: str) -> DataFrame:
         due = pending.filter(F.col("target") == target).select("year", "round", "session")
         rows = feed.join(due, ["year", "round", "session"], "left_semi")
         batch = ingest.ingest_session(rows, schedule, target)
-        appended = append_results(spark, batch, warehouse, target).select(
+        return append_results(spark, batch, warehouse, target).select(
             F.lit(target).alias("target"), "year", "round", "driver_id"
         )
-        out = appended if out is None else out.unionByName(appended)
+
+    # Each target table has its own single writer, so the four appends run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(schemas.SESSION_TARGETS)) as pool:
+        parts = list(pool.map(load, schemas.SESSION_TARGETS.values()))
     pending.unpersist()
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
