@@ -31,3 +31,12 @@ def source() -> str:
 @pytest.fixture(scope="session")
 def small_source() -> str:
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def each_source(request) -> str:
+    """The regular tables and, when present, the small copy with NULLs, repeated rows and repeated keys."""
+    path = data_dir(request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables are not present")
+    return path

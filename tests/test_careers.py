@@ -16,8 +16,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_career_report_matches_sql(spark, source, name, sql):
-    assert_same(getattr(careers, name)(spark, source), duck(source), sql)
+def test_career_report_matches_sql(spark, each_source, name, sql):
+    assert_same(getattr(careers, name)(spark, each_source), duck(each_source), sql)
 
 
 def test_driver_profile_agrees_with_parts(spark, source):

@@ -19,8 +19,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_feed_job_matches_sql(spark, source, name, sql):
-    assert_same(getattr(feed, name)(spark, source), duck(source), sql)
+def test_feed_job_matches_sql(spark, each_source, name, sql):
+    assert_same(getattr(feed, name)(spark, each_source), duck(each_source), sql)
 
 
 def test_load_tables_rejects_missing_or_mistyped_columns(spark, tmp_path, source):

@@ -18,8 +18,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_index_matches_sql(spark, source, name, sql):
-    assert_same(getattr(indices, name)(spark, source), duck(source), sql)
+def test_index_matches_sql(spark, each_source, name, sql):
+    assert_same(getattr(indices, name)(spark, each_source), duck(each_source), sql)
 
 
 def test_merged_sides_match_sql(spark, source):

@@ -28,5 +28,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_sql(spark, source, name, sql):
-    assert_same(getattr(reports, name)(spark, source), duck(source), sql)
+def test_report_matches_sql(spark, each_source, name, sql):
+    assert_same(getattr(reports, name)(spark, each_source), duck(each_source), sql)

@@ -23,8 +23,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_timing_matches_sql(spark, source, name, sql):
-    assert_same(getattr(timing, name)(spark, source), duck(source), sql)
+def test_timing_matches_sql(spark, each_source, name, sql):
+    assert_same(getattr(timing, name)(spark, each_source), duck(each_source), sql)
 
 
 def plain_python_parse(text):
