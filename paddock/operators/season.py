@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.points import points_for
-from paddock.operators.common import attach_scalar, by_entity, count_if
+from paddock.operators.common import attach_scalar, by_entity
 
 DEFAULT_AS_OF = dt.date(2026, 9, 20)
 

@@ -123,10 +123,7 @@ def dedupe_entries(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     Implemented as rank 1 of the reversed order, which Spark evaluates with a
     per-partition group limit before the shuffle.
     """
-    reverse = []
-    for c in order:
-        reverse.append(_reverse_sort(c))
-    w = Window.partitionBy(*keys).orderBy(*reverse)
+    w = Window.partitionBy(*keys).orderBy(*[_reverse_sort(c) for c in order])
     return df.withColumn("__rk", F.row_number().over(w)).filter(F.col("__rk") == 1).drop("__rk")
 
 
@@ -139,12 +136,11 @@ def _reverse_sort(c):
     return col.desc_nulls_first() if nulls_last else col.desc_nulls_last()
 
 
-def latest_race_rows(index: DataFrame) -> DataFrame:
+def one_race_index_per_season(index: DataFrame) -> DataFrame:
     """One race-performance row per (year, driver_id): the lowest index wins, a NULL index first."""
-    kept = dedupe_entries(
+    return dedupe_entries(
         index, ["year", "driver_id"], [("driver_race_index", "desc", True), ("constructor", "asc", False)]
     )
-    return kept
 
 
 def rank_grid(quali: DataFrame, q3_cut: int = 10, q2_cut: int = 15) -> DataFrame:

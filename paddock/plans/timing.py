@@ -165,7 +165,7 @@ def race_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def dedupe_entries(spark: SparkSession, source: str) -> DataFrame:
     """One race-performance row per driver and season: the lowest index (a NULL index first)."""
-    kept = timing.latest_race_rows(indices.driver_race_index(Catalog(spark, source).race_results))
+    kept = timing.one_race_index_per_season(indices.driver_race_index(Catalog(spark, source).race_results))
     return kept.select("year", "driver_id", "constructor", "driver_race_index")
 
 
