@@ -101,3 +101,23 @@ def test_results_matrix_rows(spark):
     wide = season.results_matrix_wide(season.results_matrix(race, cal, dc), 2024, ["GP One", "GP Two", "GP Three"])
     assert [tuple(r) for r in wide.collect()] == [(1, "Driver One", "D1", "T", 3, 1, None),
                                                   (2, "Driver Two", "D2", "T", 2, None, None)]
+
+
+def test_codes_and_imputation_scopes(spark):
+    from paddock.operators import features as feat
+
+    train = spark.createDataFrame([("b",), ("a",), ("B",), (None,), ("a",)], "v STRING")
+    codes = {r.value: r.code for r in feat.encode_categories(train, ["v"]).collect()}
+    assert codes == {"B": 0, "a": 1, "b": 2}  # code-point order: upper case first
+    probe = spark.createDataFrame([("a",), ("zz",), (None,)], "v STRING")
+    got = {r.v: r.v_encoded for r in feat.apply_codes(probe, feat.encode_categories(train, ["v"]), "v").collect()}
+    assert got == {"a": 1, "zz": -1, None: -1}
+    rows = spark.createDataFrame(
+        [("train", 1.0), ("train", 3.0), ("train", None), ("validation", 10.0), ("validation", None),
+         ("score", None)], "split STRING, x DOUBLE")
+    def filled(scope):
+        out = feat.impute_means(rows, {"x": "x_filled"}, scope).collect()
+        return sorted((r.split, r.x, r.x_filled) for r in out if r.x is None)
+    assert filled("all") == [("score", None, 14 / 3), ("train", None, 14 / 3), ("validation", None, 14 / 3)]
+    assert filled("train") == [("score", None, 2.0), ("train", None, 2.0), ("validation", None, 2.0)]
+    assert filled("split") == [("score", None, None), ("train", None, 2.0), ("validation", None, 10.0)]
