@@ -103,26 +103,37 @@ def exclude_entries(spark: SparkSession, source: str, exclusions: list | None =
     return kept.select("id", "year", "round", "driver", "driver_id", "constructor")
 
 
-def teammate_pairs(spark: SparkSession, source: str) -> DataFrame:
-    return indices.teammate_pairs(Catalog(spark, source).qualifying_results)
+def _excluded(spark: SparkSession, source: str, exclusions: list | None):
+    """Race, qualifying and championship rows without the listed (driver, team) pairs."""
+    t = Catalog(spark, source)
+    race = indices.exclude_entries(t.race_results, exclusions)
+    quali = indices.exclude_entries(t.qualifying_results, exclusions)
+    dc = indices.exclude_entries(t.drivers_championship, exclusions, team_col="constructors")
+    return race, quali, dc
+
+
+def teammate_pairs(spark: SparkSession, source: str, exclusions: list | None = None) -> DataFrame:
+    return indices.teammate_pairs(_excluded(spark, source, exclusions)[1])
 
 
-def team_qualifying_index(spark: SparkSession, source: str) -> DataFrame:
-    return indices.team_qualifying_index(Catalog(spark, source).qualifying_results)
+def team_qualifying_index(spark: SparkSession, source: str, exclusions: list | None = None) -> DataFrame:
+    return indices.team_qualifying_index(_excluded(spark, source, exclusions)[1])
 
 
-def team_race_index(spark: SparkSession, source: str) -> DataFrame:
-    return indices.team_race_index(Catalog(spark, source).race_results)
+def team_race_index(spark: SparkSession, source: str, exclusions: list | None = None) -> DataFrame:
+    return indices.team_race_index(_excluded(spark, source, exclusions)[0])
 
 
-def teammate_qualifying_index(spark: SparkSession, source: str) -> DataFrame:
-    return indices.teammate_qualifying_index(Catalog(spark, source).qualifying_results)
+def teammate_qualifying_index(spark: SparkSession, source: str, exclusions: list | None = None) -> DataFrame:
+    return indices.teammate_qualifying_index(_excluded(spark, source, exclusions)[1])
 
 
-def driver_race_index(spark: SparkSession, source: str) -> DataFrame:
-    return indices.driver_race_index(Catalog(spark, source).race_results)
+def driver_race_index(spark: SparkSession, source: str, exclusions: list | None = None) -> DataFrame:
+    return indices.driver_race_index(_excluded(spark, source, exclusions)[0])
 
 
-def driver_season_summary(spark: SparkSession, source: str) -> DataFrame:
+def driver_season_summary(spark: SparkSession, source: str, exclusions: list | None = None) -> DataFrame:
+    """Season summary; exclusions apply to the championship rows only (qualifying and race means use all rows)."""
     t = Catalog(spark, source)
-    return indices.driver_season_summary(t.drivers_championship, t.qualifying_results, t.race_results)
+    dc = indices.exclude_entries(t.drivers_championship, exclusions, team_col="constructors")
+    return indices.driver_season_summary(dc, t.qualifying_results, t.race_results)

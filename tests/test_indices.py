@@ -72,3 +72,13 @@ def test_pair_gaps_cancel(spark, source):
     idx = indices.teammate_qualifying_index(spark, source)
     total = idx.agg(F.sum(F.col("avg_gap") * F.col("races_compared"))).collect()[0][0]
     assert abs(total) < 1e-6 * max(1, idx.count()) + 0.01 * idx.count()
+
+
+def test_index_jobs_apply_exclusions(spark, source):
+    race = Catalog(spark, source).race_results
+    some = race.groupBy("driver", "constructor").count().orderBy("driver", "constructor").first()
+    pair = [(some.driver, some.constructor)]
+    got = indices.driver_race_index(spark, source, pair)
+    assert got.filter((F.col("driver") == some.driver) & (F.col("constructor") == some.constructor)).count() == 0
+    assert got.count() == indices.driver_race_index(spark, source).count() - indices.driver_race_index(
+        spark, source).filter((F.col("driver") == some.driver) & (F.col("constructor") == some.constructor)).count()
