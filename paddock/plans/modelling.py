@@ -159,11 +159,15 @@ def standardize(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _stand_in_predictions(spark: SparkSession, source: str) -> DataFrame:
-    """(id, model, y, p): each race's best and mean fastest lap as two simple predictors."""
+    """(id, model, y, p): each race's best and mean fastest lap as two simple predictors.
+
+    Per-race statistics are a partially aggregated group-by joined back to the
+    rows, so a very large race is reduced map-side rather than windowed in one task.
+    """
     race = Catalog(spark, source).race_results.filter(F.col("fastest_lap_time_ms").isNotNull())
     rows = race.select("id", "year", "round", (F.col("fastest_lap_time_ms") / F.lit(1000.0)).alias("y"))
-    w = Window.partitionBy("year", "round")
-    both = rows.select("id", "y", F.min("y").over(w).alias("best"), F.avg("y").over(w).alias("mean"))
+    per_race = rows.groupBy("year", "round").agg(F.min("y").alias("best"), F.avg("y").alias("mean"))
+    both = rows.join(per_race, ["year", "round"])
     return both.select("id", "y", F.inline(F.array(
         F.struct(F.lit("best").alias("model"), F.col("best").alias("p")),
         F.struct(F.lit("mean").alias("model"), F.col("mean").alias("p")),

@@ -1,11 +1,12 @@
 """Race features, chart data and the lap ensemble."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators import features as feat
 from paddock.operators import models
 from paddock.plans import modelling, reports
-from tests.oracle import rows_of_spark
+from tests.oracle import assert_same, duck, rows_of_spark
 
 
 def test_chart_data_agrees_with_reports(spark, source):
@@ -49,3 +50,17 @@ def test_small_lap_ensemble_blend(spark, source):
     # A plain mean of predictions never has a larger squared error than the models' average.
     assert blend.rmse ** 2 <= sum(mses) / len(mses) + 1e-9
     assert blend.mae < 10 * models.baseline_mae(train, valid, "lap_time_s")
+
+MODEL_SQL = [
+    ("split_dataset", modelling.SPLIT_DATASET_SQL),
+    ("standardize", modelling.STANDARDIZE_SQL),
+    ("regression_metrics", modelling.REGRESSION_METRICS_SQL),
+    ("blend_predictions", modelling.BLEND_PREDICTIONS_SQL),
+    ("impute_means", modelling.IMPUTE_MEANS_SQL),
+    ("encode_categories", modelling.ENCODE_CATEGORIES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", MODEL_SQL, ids=[c[0] for c in MODEL_SQL])
+def test_model_step_matches_sql(spark, each_source, name, sql):
+    assert_same(getattr(modelling, name)(spark, each_source), duck(each_source), sql)
