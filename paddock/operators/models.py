@@ -115,17 +115,22 @@ def assemble(df: DataFrame, features) -> DataFrame:
 ROWS_PER_PARTITION = 250_000
 
 
-def training_frame(df: DataFrame, features, label: str) -> DataFrame:
+def training_frame(df: DataFrame, features, label: str, key: str | None = None) -> DataFrame:
     """Assembled (features, label) rows, cached in partitions of about ``ROWS_PER_PARTITION`` rows.
 
     Boosting runs several Spark jobs per tree; sizing partitions to the data
     keeps small training sets from paying for many near-empty tasks per
-    iteration while large ones still spread over the cluster.
+    iteration while large ones still spread over the cluster. With a row
+    ``key`` the rows are hash-partitioned and sorted by it, so the same data
+    and seed give the same models on every run (row sampling and summation
+    order otherwise follow shuffle fetch order).
     """
-    t = assemble(df, features).select("features", F.col(label).alias("label"))
+    cols = ([key] if key else []) + ["features", F.col(label).alias("label")]
+    t = assemble(df, features).select(*cols)
     n = t.count()
     parts = max(1, -(-n // ROWS_PER_PARTITION))
-    return t.repartition(parts).cache()
+    t = t.repartition(parts, key).sortWithinPartitions(key) if key else t.repartition(parts)
+    return t.cache()
 
 
 def qualifying_learners(trees: int = 200, seed: int = 42) -> dict:
@@ -156,7 +161,7 @@ def fit_ensemble(train: DataFrame, valid: DataFrame, features, label: str, learn
 
     Learners are fitted concurrently (independent Spark jobs share the cluster).
     """
-    t = training_frame(train, features, label)
+    t = training_frame(train, features, label, key)
 
     def fit(item):
         name, learner = item
@@ -218,7 +223,7 @@ def feature_importance(model, names) -> DataFrame:
 
 
 def early_stopped_booster(train: DataFrame, valid: DataFrame, features, label: str, max_trees: int = 200,
-                          patience: int = 20, seed: int = 42):
+                          patience: int = 20, seed: int = 42, key: str | None = None):
     """A booster like 'booster_a' that stops when validation error has not improved for ``patience`` trees.
 
     The full ensemble is fitted once; the validation error after each tree
@@ -226,8 +231,8 @@ def early_stopped_booster(train: DataFrame, valid: DataFrame, features, label: s
     chosen number of trees (tree i depends only on the seed and trees < i).
     Returns (model, trees_used).
     """
-    t = training_frame(train, features, label)
-    v = training_frame(valid, features, label)
+    t = training_frame(train, features, label, key)
+    v = training_frame(valid, features, label, key)
 
     def learner(n):
         return GBTRegressor(maxIter=n, maxDepth=6, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8",

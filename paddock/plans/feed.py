@@ -7,8 +7,6 @@ cluster).
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from paddock.sources import sinks
 from paddock.sources.tables import Catalog, load_tables as scan_table, read_session_feed as scan_feed
 from paddock.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 LOAD_TABLES_SQL = "SELECT * FROM race_results"
 
 READ_SESSION_FEED_SQL = """

@@ -6,7 +6,6 @@ session a fit is reused by the jobs that need the same fitted ensemble.
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +18,6 @@ from paddock.session import ensure_checkpoint_dir, scratch_path
 from paddock.sources import sinks
 from paddock.sources.tables import Catalog
 
-log = logging.getLogger(__name__)
 
 TARGET_YEAR = 2026
 LOOKBACK = 6
@@ -202,7 +200,10 @@ def prepared_qualifying(spark: SparkSession, source: str, circuit: str | None =
     ts = feat.apply_codes(ts, codes, "team", "team_encoded")
     cols = {c: c for c in feat.QUALIFYING_MODEL_FEATURES}
     ts = feat.impute_means(ts, cols, "all")
-    return ts.cache()
+    # Materialise once in the shared checkpoint folder: fitting, scoring and
+    # reporting all read it, and its lineage (six seasons of indices) is long.
+    ensure_checkpoint_dir(spark)
+    return ts.checkpoint()
 
 
 def qualifying_ensemble(spark: SparkSession, source: str, circuit: str | None = None,
@@ -243,7 +244,7 @@ def fit_qualifying_single(spark: SparkSession, source: str) -> DataFrame:
     train = ts.filter(F.col("split") == "train")
     valid = ts.filter(F.col("split") == "validation")
     model, trees = models.early_stopped_booster(train, valid, feat.QUALIFYING_MODEL_FEATURES, "qualifying_time_s",
-                                                TREES, 20, SEED)
+                                                TREES, 20, SEED, key="key")
     scored = model.transform(models.assemble(valid, feat.QUALIFYING_MODEL_FEATURES)).select(
         F.lit("single").alias("model"), F.col("qualifying_time_s").alias("y"), F.col("prediction").alias("p")
     )
