@@ -70,6 +70,11 @@ def parse_duration_ms(text: Column) -> Column:
     return whole * 1000 + millis + round_up
 
 
+def is_duration(text: Column) -> Column:
+    """True when ``text`` is written in one of the accepted duration forms."""
+    return _canonical(text).isNotNull()
+
+
 def is_missing_duration(text: Column) -> Column:
     """NULL or one of the feed's missing-value markers."""
     t = F.trim(text)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.functions.points import points_for
-from paddock.functions.timing import is_missing_duration, parse_duration_ms
+from paddock.functions.timing import is_duration, is_missing_duration, parse_duration_ms
 from paddock.operators.common import attach_scalar
 
 DEFAULT_AS_OF = dt.date(2026, 9, 20)
@@ -157,7 +157,7 @@ def feed_validation(feed: DataFrame, schedule: DataFrame) -> DataFrame:
     rows = feed.join(known, ["year", "round"], "left")
     bad_time = F.lit(False)
     for c in ("Q1", "Q2", "Q3", "Time", "FastestLapTime"):
-        bad_time = bad_time | (~is_missing_duration(F.col(c)) & parse_duration_ms(F.col(c)).isNull())
+        bad_time = bad_time | (~is_missing_duration(F.col(c)) & ~is_duration(F.col(c)))
     reasons = F.array(
         F.when(F.col("Abbreviation").isNull() | (F.trim(F.col("Abbreviation")) == ""), F.lit("missing_driver_code")),
         F.when(~F.col("session").isin(*SESSIONS), F.lit("unknown_session")),
