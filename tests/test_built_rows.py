@@ -121,3 +121,36 @@ def test_codes_and_imputation_scopes(spark):
     assert filled("all") == [("score", None, 14 / 3), ("train", None, 14 / 3), ("validation", None, 14 / 3)]
     assert filled("train") == [("score", None, 2.0), ("train", None, 2.0), ("validation", None, 2.0)]
     assert filled("split") == [("score", None, None), ("train", None, 2.0), ("validation", None, 10.0)]
+
+
+def test_calendar_edges(spark):
+    cal = spark.createDataFrame([
+        (2026, 5, "GP E", "E", dt.date(2026, 9, 27), "P", "W", "Scheduled"),
+        (2026, 4, "GP D", "D", dt.date(2026, 9, 27), "P", "W", "Scheduled"),   # same date, lower round
+        (2026, 3, "GP C", "C", dt.date(2026, 9, 20), "P", "W", "Completed"),   # on the reporting day
+        (2026, 2, "GP B", "B", None, "P", "W", "Completed"),                   # no date
+        (2025, 9, "GP Z", "Z", dt.date(2025, 11, 30), None, None, None),       # season over
+        (2025, 8, "GP Y", "Y", dt.date(2025, 11, 30), None, None, "Completed"),
+        (None, 1, "GP N", "N", dt.date(2026, 1, 1), None, None, None),          # no season
+    ], "year INT, round INT, GrandPrix STRING, circuit STRING, date DATE, PoleSitter STRING, Winner STRING, "
+       "status STRING")
+    as_of = dt.date(2026, 9, 20)
+    nxt = {r.year: (r.round, r.date_text) for r in season.next_race(cal, as_of).collect()}
+    assert nxt == {2026: (4, "2026-09-27"), 2025: (8, "2025-11-30")}
+    inc = {r.year: (r.round, r.date_text) for r in season.next_race(cal, as_of, inclusive=True).collect()}
+    assert inc == {2026: (3, "September 20, 2026")}
+    status = {(r.year, r.round): (r.status, r.pole_sitter) for r in season.calendar_status(cal, as_of).collect()}
+    assert status[(2026, 5)] == ("Scheduled", "TBA")
+    assert status[(2026, 3)] == ("Completed", "P")
+    assert status[(2026, 2)] == ("Completed", "P")
+    assert status[(2025, 9)] == ("Scheduled", None)
+
+
+def test_single_race_sheet_lists_unclassified_first(spark):
+    race = spark.createDataFrame([
+        (2024, 1, "GP One", "C1", "A", "A1", "T", 2, 3), (2024, 1, "GP One", "C1", "B", "B1", "T", None, 1),
+        (2024, 1, "GP One", "C1", "C", "C1", "U", 1, 2), (2024, 2, "GP Two", "C2", "A", "A1", "T", 1, 1),
+    ], "year INT, round INT, grand_prix STRING, circuit STRING, driver STRING, driver_id STRING, "
+       "constructor STRING, finish_position INT, grid_position INT")
+    sheet = season.grand_prix_results(race, 2024, "GP One").collect()
+    assert [r.driver for r in sheet] == ["B", "C", "A"]
