@@ -14,7 +14,7 @@ def _jobs() -> dict:
                   "grand_prix_results", "grand_prix_qualifying", "championship_results", "results_matrix",
                   "season_winners", "pole_counts", "podium_counts", "team_rosters", "points_ledger",
                   "points_progression", "top_progression", "season_leaderboard", "season_charts_refresh",
-                  "award_points", "available_seasons"),
+                  "award_points", "available_seasons", "championship_qualifying", "qualifying_matrix"),
         careers: ("career_totals", "career_milestones", "career_bests", "best_championship", "driver_team_history",
                   "driver_profile", "team_profile"),
         indices: ("exclude_entries", "teammate_pairs", "team_qualifying_index", "team_race_index",

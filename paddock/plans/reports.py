@@ -331,3 +331,26 @@ SELECT 'leaderboard', entity, year, name, CAST(NULL AS INTEGER), CAST(NULL AS DE
        CAST(NULL AS DECIMAL(18,2)), wins, podiums, poles, total
 FROM (""" + SEASON_LEADERBOARD_SQL + """)
 """
+
+CHAMPIONSHIP_QUALIFYING_SQL = """
+SELECT id, year, round, grand_prix, driver, driver_id, constructor, position
+FROM qualifying_results q
+WHERE EXISTS (SELECT 1 FROM drivers_championship d WHERE d.year = q.year AND d.driver_id = q.driver_id)
+"""
+
+QUALIFYING_MATRIX_SQL = (
+    RESULTS_MATRIX_SQL.replace("arg_min(finish_position, id)", "arg_min(position, id)")
+    .replace("FROM race_results r\n  WHERE finish_position IS NOT NULL", "FROM qualifying_results r\n  WHERE position IS NOT NULL")
+)
+
+
+def championship_qualifying(spark: SparkSession, source: str) -> DataFrame:
+    """Qualifying rows of drivers in that season's championship."""
+    t = Catalog(spark, source)
+    return season.championship_results(t.qualifying_results, t.drivers_championship, "qualifying")
+
+
+def qualifying_matrix(spark: SparkSession, source: str) -> DataFrame:
+    """Qualifying result grids of every season (a row per driver and team, cells in round order)."""
+    t = Catalog(spark, source)
+    return season.results_matrix(t.qualifying_results, t.race_calendar, t.drivers_championship, "qualifying")

@@ -24,6 +24,8 @@ CASES = [
     ("available_seasons", reports.AVAILABLE_SEASONS_SQL),
     ("results_matrix", reports.RESULTS_MATRIX_SQL),
     ("season_charts_refresh", reports.SEASON_CHARTS_REFRESH_SQL),
+    ("championship_qualifying", reports.CHAMPIONSHIP_QUALIFYING_SQL),
+    ("qualifying_matrix", reports.QUALIFYING_MATRIX_SQL),
 ]
 
 
