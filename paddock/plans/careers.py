@@ -97,11 +97,17 @@ def driver_profile(spark: SparkSession, source: str) -> DataFrame:
     return career.driver_profile(t.race_results, t.drivers_championship)
 
 
-def team_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Profiles of the team-name prefixes that have a display colour."""
+def team_profile(spark: SparkSession, source: str, prefixes: list[str] | None = None) -> DataFrame:
+    """Profiles of team-name prefixes: the given ones, or by default every team with a display colour.
+
+    A prefix covers every team whose name starts with it, ignoring case and accents.
+    """
     t = Catalog(spark, source)
-    prefixes = t.team_colours.select(F.col("constructor").alias("prefix"))
-    return career.team_profile(t.race_results, t.constructors_championship, prefixes)
+    if prefixes is None:
+        wanted = t.team_colours.select(F.col("constructor").alias("prefix"))
+    else:
+        wanted = spark.createDataFrame([(p,) for p in prefixes], "prefix STRING")
+    return career.team_profile(t.race_results, t.constructors_championship, wanted)
 
 
 def _pivot_milestones(rows_sql: str, key: str) -> str:

@@ -44,3 +44,12 @@ def test_team_profile_prefix_covers_longer_names(spark, source):
     # 'Aurora' also covers 'Aurora Racing', so it has at least as many wins.
     assert rows["Aurora"]["wins"] >= rows["Aurora Racing"]["wins"]
     assert rows["Kestrel"]["entries"] >= rows["Kestrel GP"]["entries"]
+
+
+def test_team_profile_for_given_prefixes(spark, source):
+    # 'cobalt' is matched without regard to case; 'Nobody%' matches no team ('%' is literal).
+    rows = {r.prefix: r for r in careers.team_profile(spark, source, ["cobalt", "Nobody%"]).collect()}
+    assert rows["cobalt"].entries > 0 and rows["cobalt"].best_championship is not None
+    none = rows["Nobody%"]
+    assert (none.entries, none.wins, none.best_grid_count) == (0, 0, 0)
+    assert none.first_race is None and none.best_championship is None
