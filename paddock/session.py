@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join side is broadcast only when its size measured at run time is below this bound;
+    # above it the join stays a sort-merge join.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Target size of a shuffle partition after adaptive coalescing or splitting.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
