@@ -7,6 +7,8 @@ cluster).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,11 +157,17 @@ def dedupe_result_tables(spark: SparkSession, source: str, dest: str | None = No
     Returns (target, id) of the kept rows, read back from the rewritten tables.
     """
     dest = dest or scratch_path(spark, "deduped")
-    out = None
-    for name in ingest.RESULT_TARGETS:
+
+    def rewrite(name: str) -> DataFrame:
         declared = schemas.STORED_TABLES[name]
         kept = repair.first_loaded(read_table(spark, source, name, declared))
         sinks.write_result_table(kept.select(*declared.fieldNames()), dest, name)
-        part = read_table(spark, dest, name, declared).select(F.lit(name).alias("target"), "id")
-        out = part if out is None else out.unionByName(part)
+        return read_table(spark, dest, name, declared).select(F.lit(name).alias("target"), "id")
+
+    # The four tables are independent; their rewrites run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(ingest.RESULT_TARGETS)) as pool:
+        parts = list(pool.map(rewrite, ingest.RESULT_TARGETS))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
