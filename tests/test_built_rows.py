@@ -154,3 +154,18 @@ def test_single_race_sheet_lists_unclassified_first(spark):
        "constructor STRING, finish_position INT, grid_position INT")
     sheet = season.grand_prix_results(race, 2024, "GP One").collect()
     assert [r.driver for r in sheet] == ["B", "C", "A"]
+
+
+def test_assign_ids(spark):
+    rows = spark.createDataFrame(
+        [(2024, 3, "BBB"), (2024, 3, "AAA"), (2024, 1, "CCC"), (2023, 9, "AAA"), (2024, 3, "CCC")],
+        "year INT, round INT, driver_id STRING")
+    top = spark.createDataFrame([(41,)], "max_id BIGINT")
+    got = {(r.year, r.round, r.driver_id): r.id for r in ingest.assign_ids(rows, top).collect()}
+    # Numbered by session in (year, round) order, then by driver code, starting after the current maximum.
+    assert got == {(2023, 9, "AAA"): 42, (2024, 1, "CCC"): 43, (2024, 3, "AAA"): 44, (2024, 3, "BBB"): 45,
+                   (2024, 3, "CCC"): 46}
+    again = {(r.year, r.round, r.driver_id): r.id for r in ingest.assign_ids(rows.repartition(3), top).collect()}
+    assert again == got
+    empty = spark.createDataFrame([(None,)], "max_id BIGINT")
+    assert sorted(r.id for r in ingest.assign_ids(rows, empty).collect()) == [1, 2, 3, 4, 5]
