@@ -169,3 +169,14 @@ def test_assign_ids(spark):
     assert again == got
     empty = spark.createDataFrame([(None,)], "max_id BIGINT")
     assert sorted(r.id for r in ingest.assign_ids(rows, empty).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_high_water_marks_rows(spark):
+    filled = spark.createDataFrame([(1, 2025, 9), (2, 2026, 2), (3, 2026, 5), (4, 2026, 5)],
+                                   "id BIGINT, year INT, round INT")
+    empty = spark.createDataFrame([], "id BIGINT, year INT, round INT")
+    marks = {r.target: (r.year, r.round) for r in ingest.high_water_marks({
+        "race_results": filled, "qualifying_results": empty, "sprint_race_results": empty,
+        "sprint_qualifying_results": filled.filter("year = 2025")}).collect()}
+    assert marks == {"race_results": (2026, 5), "qualifying_results": (2018, 0),
+                     "sprint_race_results": (2018, 0), "sprint_qualifying_results": (2025, 9)}
