@@ -1,0 +1 @@
+"""The feed catch-up load as a Structured Streaming job."""
