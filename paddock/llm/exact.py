@@ -83,6 +83,18 @@ def equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return members.join(groups, "text_run").select(F.col("id").alias(id_column), F.col("best.id").alias("keep_id"), "group_size", stays.alias("kept"), F.col("sha").alias("text_sha256"))
 
 
+def keep_distinct(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay when each text is kept once, with all their columns.
+
+    Rows are found again by id and text, so null and repeated ids are handled like others.
+    """
+    bare = F.sha2(F.translate(F.coalesce(F.col(text_column), F.lit("")), SPACES, ""), 256)
+    key = lambda column: F.coalesce(F.col(column).cast("long"), F.lit(-(2**63)))
+    stay = equal_texts(docs, id_column, text_column).filter("kept").select(key(id_column).alias("_id_key"), F.col("text_sha256").alias("_text_key"))
+    keyed = docs.withColumns({"_id_key": key(id_column), "_text_key": bare})
+    return keyed.hint("merge").join(stay, ["_id_key", "_text_key"], "left_semi").dropDuplicates(["_id_key", "_text_key"]).select(docs.columns)
+
+
 def distinct_texts(spark: SparkSession, source: str) -> DataFrame:
     """Which documents stay when texts that differ in white space only are kept once."""
     return equal_texts(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text"))

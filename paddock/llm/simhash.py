@@ -160,6 +160,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, bits: int = BITS, id_co
                                                      F.nullif("least", F.lit(NO_ID)).alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near-duplicates of a document with a smaller id.
+
+    A row without an id stays. Rows that share an id stay or go together, and stay if one of them does.
+    """
+    found = near_duplicates(docs, id_column=id_column, text_column=text_column)
+    gone = found.filter(f"{id_column} IS NOT NULL").groupBy(id_column).agg(F.bool_and(F.col("component_id") != F.col(id_column)).alias("gone")).filter("gone").drop("gone")
+    return docs.join(gone, id_column, "left_anti").select(docs.columns)
+
+
 def near_copies(spark: SparkSession, source: str) -> DataFrame:
     """Fingerprint and group of every document."""
     return near_duplicates(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text"))
