@@ -49,6 +49,24 @@ def bucket_of(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _to_columns(rows: np.ndarray) -> bytes:
+    """A structured array field by field, which compresses much better than row by row."""
+    return b"".join(np.ascontiguousarray(rows[name].T).tobytes() for name in rows.dtype.names) if rows.dtype.names else rows.tobytes()
+
+
+def _from_columns(body: pa.Buffer, dtype: np.dtype) -> np.ndarray:
+    if not dtype.names:
+        return np.frombuffer(body, dtype)
+    n, at = body.size // dtype.itemsize, 0
+    rows = np.empty(n, dtype)
+    for name in dtype.names:
+        kind, shape = dtype[name].base, dtype[name].shape
+        count = n * int(np.prod(shape, dtype=np.int64))
+        rows[name] = np.frombuffer(body, kind, count, at).reshape(*shape[::-1], n).T
+        at += count * kind.itemsize
+    return rows
+
+
 def pack(table: int, keys: np.ndarray, rows: np.ndarray, bits: int) -> pa.RecordBatch:
     """Rows of a structured array as one binary value per bucket; keys must be ascending."""
     buckets = bucket_of(keys, bits)
@@ -57,12 +75,12 @@ def pack(table: int, keys: np.ndarray, rows: np.ndarray, bits: int) -> pa.Record
     return pa.record_batch({
         "table": pa.array(np.full(len(first), table, np.int32)),
         "bucket": pa.array(buckets[first]),
-        "body": pa.array([rows[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
+        "body": pa.array([_to_columns(rows[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
     })
 
 
 def unpack(bodies: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    parts = [np.frombuffer(x.as_buffer(), dtype) for chunk in bodies.chunks for x in chunk]
+    parts = [_from_columns(x.as_buffer(), dtype) for chunk in bodies.chunks for x in chunk]
     return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
 
