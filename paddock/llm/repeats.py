@@ -88,7 +88,7 @@ def _short(hashes: np.ndarray, bits: int) -> np.ndarray:
     return ((hashes << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _anchor_rows(length: int, bits: int, at_once: int = 4_000_000):
+def _anchor_rows(length: int, bits: int, at_once: int = 2_000_000):
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in found:
@@ -131,7 +131,7 @@ def _shared_only(a: Anchors, known: tables.Table, bits: int) -> None:
     a.keep(known.find_sorted(a.hash, _short(a.hash, bits))[0])
 
 
-def _around_rows(folder: str, length: int, bits: int, at_once: int = 400_000):
+def _around_rows(folder: str, length: int, bits: int, at_once: int = 250_000):
     kind = _around(length)
 
     def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -229,7 +229,7 @@ def _repeated_strings(folder: str, length: int):
     return run
 
 
-def _by_anchor(rows: np.ndarray, anchor: np.ndarray, at_once: int = 200_000) -> Iterator[np.ndarray]:
+def _by_anchor(rows: np.ndarray, anchor: np.ndarray, at_once: int = 30_000) -> Iterator[np.ndarray]:
     """Cut rows into parts that keep an anchor's rows together."""
     rows = rows[np.argsort(anchor[rows], kind="stable")]
     ends = np.flatnonzero(np.r_[anchor[rows][1:] != anchor[rows][:-1], True]) + 1
