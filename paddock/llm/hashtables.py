@@ -50,8 +50,8 @@ def bucket_of(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _to_columns(rows: np.ndarray) -> bytes:
-    """A structured array field by field, which compresses much better than row by row."""
-    return b"".join(np.ascontiguousarray(rows[name].T).tobytes() for name in rows.dtype.names) if rows.dtype.names else rows.tobytes()
+    """A structured array field by field, and element by element unless they are bytes of a text: so they compress best."""
+    return b"".join(np.ascontiguousarray(rows[x] if rows[x].dtype == np.uint8 else rows[x].T).tobytes() for x in rows.dtype.names) if rows.dtype.names else rows.tobytes()
 
 
 def _from_columns(body: pa.Buffer, dtype: np.dtype) -> np.ndarray:
@@ -62,7 +62,8 @@ def _from_columns(body: pa.Buffer, dtype: np.dtype) -> np.ndarray:
     for name in dtype.names:
         kind, shape = dtype[name].base, dtype[name].shape
         count = n * int(np.prod(shape, dtype=np.int64))
-        rows[name] = np.frombuffer(body, kind, count, at).reshape(*shape[::-1], n).T
+        values = np.frombuffer(body, kind, count, at)
+        rows[name] = values.reshape(n, *shape) if kind == np.uint8 else values.reshape(*shape[::-1], n).T
         at += count * kind.itemsize
     return rows
 

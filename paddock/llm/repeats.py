@@ -68,7 +68,7 @@ class Anchors:
                 least[max(0, end - length + 1):end] = 0
             edge = np.zeros(width - 1, np.uint64)
             self.start = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), width, np.maximum) == grams)
-            self.hash = grams[self.start]
+            self.hash = batches.mix(grams[self.start])  # anchors have the smallest hashes; mixed again, they fill all buckets alike
         self.text = np.searchsorted(at, self.start, "right") - 1
         self.low = np.maximum(self.start - (length - ANCHOR), at[self.text])
         self.high = np.minimum(self.start + length, at[self.text + 1])
