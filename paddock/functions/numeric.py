@@ -33,11 +33,6 @@ def round_ratio(num: Column, den: Column, places: int) -> Column:
     return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))
 
 
-def round_half_up(x: Column, places: int) -> Column:
-    """Half-away-from-zero rounding of a DOUBLE (used where exact parts are irrational)."""
-    return F.round(x, places)
-
-
 def sqrt_pop_variance(n: Column, s: Column, ss: Column) -> Column:
     """Population standard deviation from count, sum and sum of squares of integers."""
     nd = n.cast(_DEC)

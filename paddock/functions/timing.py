@@ -21,13 +21,18 @@ from pyspark.sql import functions as F
 _FRAC = r"(?:\.([0-9]{1,9}))?"
 # The accepted forms, each rewritten to the canonical text 'days|hours|minutes|seconds|fraction'.
 DURATION_FORMS = (
-    ("days", r"^([0-9]{1,6}) days? ([0-9]{1,2}):([0-9]{2}):([0-9]{2})" + _FRAC + "$", "$1|$2|$3|$4|$5"),
-    ("hms", r"^([0-9]{1,9}):([0-9]{2}):([0-9]{2})" + _FRAC + "$", "|$1|$2|$3|$4"),
-    ("ms", r"^([0-9]{1,9}):([0-9]{2})" + _FRAC + "$", "||$1|$2|$3"),
-    ("s", r"^([0-9]{1,12})" + _FRAC + "$", "|||$1|$2"),
+    ("days", r"^([0-9]{1,6}) days? ([0-9]{1,2}):([0-9]{2}):([0-9]{2})" + _FRAC + r"\z", "$1|$2|$3|$4|$5"),
+    ("hms", r"^([0-9]{1,9}):([0-9]{2}):([0-9]{2})" + _FRAC + r"\z", "|$1|$2|$3|$4"),
+    ("ms", r"^([0-9]{1,9}):([0-9]{2})" + _FRAC + r"\z", "||$1|$2|$3"),
+    ("s", r"^([0-9]{1,12})" + _FRAC + r"\z", "|||$1|$2"),
 )
 
 
+def strip(text: Column) -> Column:
+    """``text`` without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"\A\s+|\s+\z", "")
+
+
 def _canonical(text: Column) -> Column:
     """'d|h|m|s|f' for a readable duration, NULL otherwise.
 
@@ -35,7 +40,7 @@ def _canonical(text: Column) -> Column:
     rewritten text contains '|', which no pattern accepts, so the four
     rewrites never interfere.
     """
-    t = F.trim(text)
+    t = strip(text)
     out = t
     for _, pattern, replacement in DURATION_FORMS:
         out = F.regexp_replace(out, pattern, replacement)
@@ -43,16 +48,7 @@ def _canonical(text: Column) -> Column:
 
 
 def _num(part: Column) -> Column:
-    return F.when(part == "", F.lit(0)).otherwise(part.cast("long"))
-
-
-def duration_form(text: Column) -> Column:
-    """Name of the form ``text`` is written in, or NULL if it is not a duration."""
-    t = F.trim(text)
-    out = F.lit(None).cast("string")
-    for name, pattern, _ in reversed(DURATION_FORMS):
-        out = F.when(t.rlike(pattern), F.lit(name)).otherwise(out)
-    return out
+    return F.when(part == "", F.lit(0)).otherwise(part.try_cast("long"))
 
 
 def parse_duration_ms(text: Column) -> Column:
@@ -77,7 +73,7 @@ def is_duration(text: Column) -> Column:
 
 def is_missing_duration(text: Column) -> Column:
     """NULL or one of the feed's missing-value markers."""
-    t = F.trim(text)
+    t = strip(text)
     return text.isNull() | t.isin("NaN", "NaT")
 
 

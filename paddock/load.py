@@ -18,7 +18,7 @@ from paddock.operators.ingest import DEFAULT_AS_OF
 from paddock.plans.loading import incremental_load
 from paddock.session import build_session
 from paddock.sources.tables import Catalog
-from paddock.streaming.catchup import incremental_load_stream
+from paddock.streaming.catchup import incremental_load_stream, landed_sessions
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -27,17 +27,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("warehouse")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=DEFAULT_AS_OF)
     parser.add_argument("--backfill", action="store_true")
+    parser.add_argument("--usable-only", action="store_true", help="leave out rows that feed validation rejects")
     parser.add_argument("--stream", metavar="CHECKPOINT")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     feed = Catalog(spark, args.feed)
     if args.stream:
-        appended = incremental_load_stream(spark, args.feed, feed.event_schedule, args.warehouse, args.stream,
-                                           args.as_of, glob="session_results*")
+        appended = incremental_load_stream(spark, landed_sessions(args.feed), feed.event_schedule, args.warehouse,
+                                           args.stream, args.as_of)
     else:
         appended = incremental_load(spark, feed.session_results, feed.event_schedule, args.warehouse, args.as_of,
-                                    args.backfill)
+                                    args.backfill, usable_only=args.usable_only)
     appended.groupBy("target").count().show(truncate=False)
     return 0
 

@@ -44,10 +44,10 @@ def table_samples(tables: dict[str, DataFrame], n: int = 3) -> DataFrame:
     parts = []
     for name, df in tables.items():
         first = df.columns[0]
-        top = df.orderBy(F.asc_nulls_last(first)).limit(n)
+        top = df.orderBy(*(F.asc_nulls_last(c) for c in df.columns)).limit(n)
         parts.append(top.select(
             F.lit(name).alias("table_name"),
-            F.to_json(F.struct(*df.columns)).alias("row_json"),
+            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"),
             F.col(first).cast("string").alias("first_value"),
         ))
     out = parts[0]

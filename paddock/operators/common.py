@@ -39,3 +39,9 @@ def count_if(cond: Column) -> Column:
 def join_sorted_ints(arr: Column, sep: str = ",") -> Column:
     """Sort an array of integers ascending and join it as text."""
     return F.array_join(F.transform(F.array_sort(arr), lambda x: x.cast("string")), sep)
+
+
+def truncated_int(column: str) -> Column:
+    """A DOUBLE position truncated to INT; NULL, NaN or out of range give NULL."""
+    v = F.col(column)
+    return F.when(v.isNotNull() & ~F.isnan(v), v.try_cast("int"))

@@ -152,14 +152,19 @@ def race_features(dc: DataFrame, race: DataFrame, quali: DataFrame, laps: DataFr
     )
     event = event_rounds(r, circuit)
     lap_rows = timing.enrich_laps(
-        in_range(laps).filter(F.col("session") == "Race"), in_range(feed).filter(F.col("session") == "Race"),
+        timing.latest_laps(in_range(laps).filter(F.col("session") == "Race")), in_range(feed).filter(F.col("session") == "Race"),
         in_range(weather).filter(F.col("session") == "Race"),
     ).join(event, "year").filter(F.col("round") == F.col("event_round")).select(
-        "year", F.col("Driver").alias("driver_id"), "LapNumber", "Stint", "Compound", "TyreLife",
+        "year", F.col("Driver").alias("driver_id"), F.col("Team").alias("lap_team"), "LapNumber", "Stint", "Compound", "TyreLife",
         F.col("grid_position").alias("GridPosition"), "rainfall", "pit_in", "pit_out", "LapTime",
     )
     is_target = F.col("year") == target_year
-    past = season.filter(~is_target).join(lap_rows, ["year", "driver_id"])
+    past = season.filter(~is_target)
+    # A lap belongs to the team it was driven for; without a championship row for that team, to the driver's first.
+    own = past.select("year", "driver_id", "team").join(lap_rows.select("year", "driver_id", "lap_team").distinct(), ["year", "driver_id"])
+    own = own.groupBy("year", "driver_id", "lap_team").agg(F.min(F.struct(~F.col("team").eqNullSafe(F.col("lap_team")), "team"))["team"].alias("team"))
+    lap_rows = lap_rows.withColumn("lap_team", F.coalesce("lap_team", F.lit(""))).join(own.withColumn("lap_team", F.coalesce("lap_team", F.lit(""))), ["year", "driver_id", "lap_team"]).drop("lap_team")
+    past = past.join(lap_rows, ["year", "driver_id", "team"])
     lap_cols = ["LapNumber", "Stint", "Compound", "TyreLife", "GridPosition", "pit_in", "pit_out", "LapTime"]
     target = season.filter(is_target).select(
         "*", *[F.lit(None).cast(t).alias(c) for c, t in zip(

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.functions.points import points_for
-from paddock.functions.timing import is_duration, is_missing_duration, parse_duration_ms
-from paddock.operators.common import attach_scalar
+from paddock.functions.timing import is_duration, is_missing_duration, parse_duration_ms, strip
+from paddock.operators.common import attach_scalar, truncated_int
 
 DEFAULT_AS_OF = dt.date(2026, 9, 20)
 DEFAULT_SPRINT_FORMATS = ("sprint", "sprint_shootout")
@@ -47,26 +47,20 @@ def latest_copies(feed: DataFrame, session: str | Column | None = None) -> DataF
     return grouped.select("year", "round", "session", "Abbreviation", "r.*")
 
 
-def _trunc_int(c: str) -> Column:
-    """A DOUBLE feed position truncated to INT; NULL, NaN or out of range give NULL."""
-    v = F.col(c)
-    return F.when(v.isNotNull() & ~F.isnan(v), v.try_cast("int"))
-
-
 def ingest_race_results(feed: DataFrame, schedule: DataFrame, sprint: bool = False) -> DataFrame:
     """Landed race (or sprint) rows as race-result rows with points and fastest-lap columns."""
     session = "Sprint" if sprint else "Race"
     rows = latest_copies(feed, session).join(schedule_events(schedule), ["year", "round"])
-    finish = _trunc_int("Position")
+    finish = truncated_int("Position")
     return rows.select(
         "year", "round", "grand_prix", "circuit", "date",
         F.col("FullName").alias("driver"), F.col("Abbreviation").alias("driver_id"),
         F.col("TeamName").alias("constructor"),
-        _trunc_int("GridPosition").alias("grid_position"),
+        truncated_int("GridPosition").alias("grid_position"),
         finish.alias("finish_position"),
         "Status",
         points_for(finish, "sprint" if sprint else "race").cast("decimal(8,2)").alias("points"),
-        _trunc_int("FastestLap").alias("fastest_lap_rank"),
+        truncated_int("FastestLap").alias("fastest_lap_rank"),
         parse_duration_ms(F.col("FastestLapTime")).alias("fastest_lap_time_ms"),
         F.when(~F.isnan("FastestLapSpeed"), F.round(F.col("FastestLapSpeed").cast("decimal(20,10)"), 3))
         .cast("decimal(6,3)").alias("fastest_lap_speed_kph"),
@@ -81,7 +75,7 @@ def ingest_qualifying_results(feed: DataFrame, schedule: DataFrame, sprint: bool
         "year", "round", "grand_prix", "circuit", "date",
         F.col("FullName").alias("driver"), F.col("Abbreviation").alias("driver_id"),
         F.col("TeamName").alias("constructor"),
-        _trunc_int("Position").alias("position"),
+        truncated_int("Position").alias("position"),
         parse_duration_ms(F.col("Q1")).alias("q1_time_ms"),
         parse_duration_ms(F.col("Q2")).alias("q2_time_ms"),
         parse_duration_ms(F.col("Q3")).alias("q3_time_ms"),
@@ -159,7 +153,7 @@ def feed_validation(feed: DataFrame, schedule: DataFrame) -> DataFrame:
     for c in ("Q1", "Q2", "Q3", "Time", "FastestLapTime"):
         bad_time = bad_time | (~is_missing_duration(F.col(c)) & ~is_duration(F.col(c)))
     reasons = F.array(
-        F.when(F.col("Abbreviation").isNull() | (F.trim(F.col("Abbreviation")) == ""), F.lit("missing_driver_code")),
+        F.when(F.col("Abbreviation").isNull() | (strip(F.col("Abbreviation")) == ""), F.lit("missing_driver_code")),
         F.when(~F.col("session").isin(*SESSIONS), F.lit("unknown_session")),
         F.when(F.col("known_event").isNull(), F.lit("unknown_event")),
         F.when(bad_time, F.lit("bad_time")),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.points import points_for
 from paddock.functions.timing import STYLES, format_gap, format_h_mm_ss, format_mm_ss, parse_duration_ms
+from paddock.operators.common import truncated_int
 
 FEED_DURATIONS = {"Q1": "q1_ms", "Q2": "q2_ms", "Q3": "q3_ms", "Time": "time_ms", "FastestLapTime": "fastest_lap_ms"}
 
@@ -82,13 +83,21 @@ def latest_results(feed: DataFrame) -> DataFrame:
     )
 
 
+def latest_laps(laps: DataFrame) -> DataFrame:
+    """One row per (year, round, session, Driver, LapNumber): the latest landing."""
+    keys = ["year", "round", "session", "Driver", "LapNumber"]
+    rest = [c for c in laps.columns if c not in keys]
+    latest = F.max(F.struct("ingested_at", *[c for c in rest if c != "ingested_at"])).alias("r")
+    return laps.groupBy(*keys).agg(latest).select(*keys, "r.*").select(laps.columns)
+
+
 def enrich_laps(laps: DataFrame, feed: DataFrame, weather: DataFrame) -> DataFrame:
     """Laps with the driver's full name, grid and finish, pit flags and the session's rain flag."""
     res = latest_results(feed).select(
         "year", "round", "session", F.col("Abbreviation").alias("Driver"),
         F.col("r.FullName").alias("full_name"),
-        F.col("r.GridPosition").cast("int").alias("grid_position"),
-        F.col("r.Position").cast("int").alias("finish_position"),
+        truncated_int("r.GridPosition").alias("grid_position"),
+        truncated_int("r.Position").alias("finish_position"),
     )
     keys = ["year", "round", "session"]
     out = laps.join(res, [*keys, "Driver"], "left").join(wet_sessions(weather), keys, "left")

@@ -20,15 +20,18 @@ def target_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
 
 def incremental_load(spark: SparkSession, feed: DataFrame, schedule: DataFrame, warehouse: str,
                      as_of: dt.date = ingest.DEFAULT_AS_OF, backfill: bool = False,
-                     sprint_formats: tuple = ingest.DEFAULT_SPRINT_FORMATS) -> DataFrame:
+                     sprint_formats: tuple = ingest.DEFAULT_SPRINT_FORMATS,
+                     usable_only: bool = False) -> DataFrame:
     """Catch up the result tables under ``warehouse`` from the landed feed.
 
     Finds pending sessions (above each table's high-water mark unless
     ``backfill``), maps them to result rows with points and appends each car
     once. Rows without a driver code are rejected; repeated landings count once
     (latest wins). Returns (target, year, round, driver_id) of appended rows; a
-    second run appends nothing.
+    second run appends nothing. With ``usable_only``, rows that feed validation
+    rejects are left out; else, unreadable values of theirs become NULL.
     """
+    feed = ingest.usable_feed(feed, schedule) if usable_only else feed
     marks = None if backfill else ingest.high_water_marks(target_tables(spark, warehouse))
     pending = ingest.pending_sessions(schedule, marks, feed, as_of, sprint_formats, backfill).cache()
 

@@ -208,18 +208,22 @@ def prepared_qualifying(spark: SparkSession, source: str, circuit: str | None =
 
 def qualifying_ensemble(spark: SparkSession, source: str, circuit: str | None = None,
                         target_year: int = TARGET_YEAR, trees: int = TREES):
-    """(prepared rows, fitted Ensemble) for the qualifying model; reused within a session."""
+    """(prepared rows, fitted Ensemble) for the qualifying model.
+
+    A fit is reused only for training rows that are equal to those it was made from.
+    """
     circuit = circuit or default_circuit(spark, source, target_year)
-    key = (id(spark), source, circuit, target_year, trees, SEED)
+    ts = prepared_qualifying(spark, source, circuit, target_year)
+    rows = F.xxhash64(*ts.columns).cast("decimal(38,0)")
+    key = (spark.sparkContext.applicationId, trees, SEED, *ts.agg(F.count("*"), F.sum(rows)).first())
     if key not in _FITS:
-        ts = prepared_qualifying(spark, source, circuit, target_year)
         train = ts.filter(F.col("split") == "train")
         valid = ts.filter(F.col("split") == "validation")
         ens = models.fit_ensemble(train, valid, feat.QUALIFYING_MODEL_FEATURES, "qualifying_time_s",
                                   models.qualifying_learners(trees, SEED), "key")
         ens.save(scratch_path(spark, "qualifying-models"))
-        _FITS[key] = (ts, ens)
-    return _FITS[key]
+        _FITS[key] = ens
+    return ts, _FITS[key]
 
 
 def fit_qualifying_ensemble(spark: SparkSession, source: str) -> DataFrame:

@@ -42,15 +42,6 @@ SELECT id, year, position, constructor AS team, points, wins, constructor_id
 FROM constructors_championship
 """
 
-SEASON_CALENDAR_SQL = """
-SELECT c.year, c.round, c.GrandPrix AS grand_prix, c.circuit, c.date,
-       q.driver AS pole_sitter, q.driver_id AS pole_sitter_id,
-       r.driver AS winner, r.driver_id AS winner_id, c.status
-FROM race_calendar c
-LEFT JOIN qualifying_results q ON q.year = c.year AND q.round = c.round AND q.position = 1
-LEFT JOIN race_results r ON r.year = c.year AND r.round = c.round AND r.finish_position = 1
-"""
-
 CALENDAR_STATUS_SQL = """
 SELECT year, round, GrandPrix AS grand_prix, circuit, date,
        CASE WHEN date > DATE '2026-09-20' THEN 'TBA' ELSE PoleSitter END AS pole_sitter,

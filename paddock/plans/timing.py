@@ -196,9 +196,3 @@ def pace_estimate(spark: SparkSession, source: str) -> DataFrame:
         "id", "year", "driver_id", F.col("position").alias("championship_position"), "car_race_index"
     )
     return timing.pace_estimate(entrants)
-
-
-def next_race_for(spark: SparkSession, source: str, year: int):
-    """(round, grand_prix, circuit) of ``year``'s next race as of the reporting date; one row."""
-    rows = season.next_race(Catalog(spark, source).race_calendar, AS_OF).filter(F.col("year") == year).collect()
-    return rows[0] if rows else None

@@ -20,13 +20,19 @@ from paddock.operators import ingest
 from paddock.plans.loading import incremental_load, target_tables
 
 
+def landed_sessions(feed: str) -> str:
+    """The session table of a feed folder for a stream, whether it is stored as one file or as a folder of parts.
+
+    It is a path pattern, since Spark streams a single file only when a pattern names it.
+    """
+    return f"{feed}/session_results.parque[t]"
+
+
 def start_catchup_stream(spark: SparkSession, landing: str, schedule: DataFrame, warehouse: str, checkpoint: str,
-                         as_of: dt.date = ingest.DEFAULT_AS_OF, glob: str | None = None,
+                         as_of: dt.date = ingest.DEFAULT_AS_OF,
                          available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start the stream over Parquet files in ``landing``; returns the StreamingQuery."""
+    """Start the stream over ``landing``, a Parquet folder, file or path pattern; returns the StreamingQuery."""
     reader = spark.readStream.schema(schemas.SESSION_RESULTS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing)
@@ -62,11 +68,10 @@ def rows_since(spark: SparkSession, warehouse: str, before: dict[str, int | None
 
 
 def incremental_load_stream(spark: SparkSession, landing: str, schedule: DataFrame, warehouse: str,
-                            checkpoint: str, as_of: dt.date = ingest.DEFAULT_AS_OF,
-                            glob: str | None = None) -> DataFrame:
+                            checkpoint: str, as_of: dt.date = ingest.DEFAULT_AS_OF) -> DataFrame:
     """Run the stream until every landed file is processed; return the rows it appended."""
     before = max_ids(spark, warehouse)
-    query = start_catchup_stream(spark, landing, schedule, warehouse, checkpoint, as_of, glob)
+    query = start_catchup_stream(spark, landing, schedule, warehouse, checkpoint, as_of)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from paddock import schemas
-from paddock.operators import ingest, season
+from paddock.operators import ingest, season, timing
 
 TS1 = dt.datetime(2024, 5, 1, 12, 0)
 TS2 = dt.datetime(2024, 5, 2, 12, 0)
@@ -180,3 +180,28 @@ def test_high_water_marks_rows(spark):
         "sprint_qualifying_results": filled.filter("year = 2025")}).collect()}
     assert marks == {"race_results": (2026, 5), "qualifying_results": (2018, 0),
                      "sprint_race_results": (2018, 0), "sprint_qualifying_results": (2025, 9)}
+
+
+def test_durations_never_fail(spark):
+    texts = {"\t1:10.5\n": 70_500, " 1:02:03 ": 3_723_000, "90.0005": 90_001, "0 days 00:01:02.123000\r\n": 62_123, "NaT\n": None, "": None, "1:1": None, "x\n": None, "1:10.5\n2": None, "99999999999999": None, None: None}
+    rows = spark.createDataFrame([feed_row(DriverNumber=str(i), Q1=t) for i, t in enumerate(texts)], schemas.SESSION_RESULTS)
+    got = {int(r.DriverNumber): r.q1_ms for r in timing.normalize_timings(rows).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
+def test_season_calendar_keeps_unrun_rounds(spark):
+    cal = spark.createDataFrame([(2024, 1, "A", "a", None, "old", "old", "Completed"), (2024, 2, "B", "b", None, None, None, "Scheduled"), (None, 3, "C", "c", None, None, None, None)],
+                                "year int, round int, GrandPrix string, circuit string, date date, PoleSitter string, Winner string, status string")
+    quali = spark.createDataFrame([(2024, 1, 1, "Ann", "AAA"), (2024, 1, 2, "Bob", "BBB")], "year int, round int, position int, driver string, driver_id string")
+    race = spark.createDataFrame([(2024, 1, 2, "Ann", "AAA"), (2024, 1, 1, "Bob", "BBB"), (2024, 2, None, "Bob", "BBB")], "year int, round int, finish_position int, driver string, driver_id string")
+    rows = sorted(season.season_calendar(cal, quali, race).collect(), key=lambda r: r["round"])
+    assert [(r.grand_prix, r.pole_sitter_id, r.winner_id, r.status) for r in rows] == [("A", "AAA", "BBB", "Completed"), ("B", None, None, "Scheduled"), ("C", None, None, None)]
+
+
+def test_latest_laps_and_positions_that_are_not_numbers(spark):
+    lap = lambda at, time: tuple({"year": 2024, "round": 3, "session": "Race", "Driver": "AAA", "DriverNumber": "7", "Team": "Team X", "LapNumber": 1, "LapTime": time, "FreshTyre": True, "TrackStatus": "1", "LapStartDate": TS1, "ingested_at": at}.get(f.name) for f in schemas.LAP_TIMES.fields)
+    laps = timing.latest_laps(spark.createDataFrame([lap(TS1, 80_000), lap(TS2, 82_000), lap(TS2, 82_000)], schemas.LAP_TIMES))
+    feed = spark.createDataFrame([feed_row(Position=float("nan"), GridPosition=None)], schemas.SESSION_RESULTS)
+    weather = spark.createDataFrame([], schemas.WEATHER_SAMPLES)
+    (row,) = timing.enrich_laps(laps, feed, weather).collect()
+    assert (row.LapTime, row.finish_position, row.grid_position, row.full_name) == (82_000, None, None, "Ann A")

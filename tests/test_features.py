@@ -64,3 +64,10 @@ MODEL_SQL = [
 @pytest.mark.parametrize("name,sql", MODEL_SQL, ids=[c[0] for c in MODEL_SQL])
 def test_model_step_matches_sql(spark, each_source, name, sql):
     assert_same(getattr(modelling, name)(spark, each_source), duck(each_source), sql)
+
+
+def test_each_lap_once_under_one_team(spark, each_source):
+    """The lap model's row key is unique, also for drivers of two teams and for laps that landed twice."""
+    rows = modelling.race_features(spark, each_source).filter("LapNumber IS NOT NULL")
+    repeated = rows.groupBy("year", "driver_id", "LapNumber").count().filter("count > 1")
+    assert rows.count() > 0 and repeated.count() == 0

@@ -6,7 +6,6 @@ from tests.oracle import assert_same, duck
 CASES = [
     ("driver_standings", reports.DRIVER_STANDINGS_SQL),
     ("constructor_standings", reports.CONSTRUCTOR_STANDINGS_SQL),
-    ("season_calendar", reports.SEASON_CALENDAR_SQL),
     ("calendar_status", reports.CALENDAR_STATUS_SQL),
     ("next_race", reports.NEXT_RACE_SQL),
     ("grand_prix_results", reports.GRAND_PRIX_RESULTS_SQL),
