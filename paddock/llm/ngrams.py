@@ -24,15 +24,14 @@ from paddock.llm import textbatch as batches
 
 END, BEGIN = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 AT_ONCE = 1_000_000  # tokens that a task counts or scores at once
-WORDS = 100  # the table of plain word counts; others are numbered by order, histories from HISTORIES on
-HISTORIES = 50
-_WORD = np.dtype([("key", "<u8"), ("n", "<i8")])
+HISTORIES = 50  # tables of n-grams are numbered by order, those of their histories from here on
 _HISTORY = np.dtype([("key", "<u8"), ("total", "<u8"), ("ones", "<u4"), ("twos", "<u4"), ("more", "<u4")])
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
 def _gram(order: int) -> np.dtype:
-    return np.dtype([("words", "<u8", (order,)), ("n", "<u4")])
+    """An n-gram, its count or number of distinct words before it, and how often it occurs."""
+    return np.dtype([("words", "<u8", (order,)), ("n", "<u4"), ("uses", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -98,9 +97,9 @@ def _packed(table: int, keys: np.ndarray, rows: np.ndarray, bits: int, by: np.nd
     return tables.pack(table, keys[order], rows[order], bits)
 
 
-def _gram_rows(keys: np.ndarray, words: np.ndarray, n: np.ndarray, bits: int) -> pa.RecordBatch:
+def _gram_rows(keys: np.ndarray, words: np.ndarray, n: np.ndarray, uses: np.ndarray, bits: int) -> pa.RecordBatch:
     rows = np.zeros(len(keys), _gram(words.shape[1]))
-    rows["words"], rows["n"] = words, np.minimum(n, 2**32 - 1)
+    rows["words"], rows["n"], rows["uses"] = words, np.minimum(n, 2**32 - 1), uses
     return _packed(words.shape[1], keys, rows, bits, words[:, 0])
 
 
@@ -110,9 +109,7 @@ def _count(order: int, bits: int):
             for tokens, counts in token_runs(batch.column(0), 2 * AT_ONCE):
                 grams, one = _with_history(tokens, counts, order), np.ones(len(tokens), np.int64)
                 keys, at, (n,) = _summed(_fold(grams), one)
-                yield _gram_rows(keys, grams[at], n, bits)
-                keys, _, (n,) = _summed(tokens, one)
-                yield tables.pack(WORDS, keys, np.rec.fromarrays([keys, n], dtype=_WORD), bits)
+                yield _gram_rows(keys, grams[at], n, n, bits)
 
     return run
 
@@ -121,24 +118,22 @@ def _merge(folder: str, bits: int):
     """Write one bucket of a table; of n-grams, return what the next shorter order needs."""
     def run(group: pa.Table) -> pa.Table:
         table, bucket = group["table"][0].as_py(), group["bucket"][0].as_py()
-        if table == WORDS:
-            rows = tables.unpack(group["body"], _WORD)
-            keys, _, (n,) = _summed(rows["key"], rows["n"])
-            tables.write_bucket(folder, "words", bucket, keys, n)
-        elif table > HISTORIES:
+        if table > HISTORIES:
             rows = tables.unpack(group["body"], _HISTORY)
             names = _HISTORY.names[1:]
             keys, _, sums = _summed(rows["key"], *(rows[x] for x in names))
             tables.write_bucket(folder, f"histories{table - HISTORIES}", bucket, keys, _histories(keys, *sums)[list(names)].astype(_HISTORY.descr[1:]))
         else:
             rows = tables.unpack(group["body"], _gram(table))
-            keys, at, (n,) = _summed(_fold(rows["words"]), rows["n"])
+            keys, at, (n, uses) = _summed(_fold(rows["words"]), rows["n"], rows["uses"])
             tables.write_bucket(folder, f"grams{table}", bucket, keys, n.astype(np.float32))
-            if table > 1:
+            if table == 1:
+                tables.write_bucket(folder, "words", bucket, keys, uses)
+            else:
                 words = rows["words"][at]
                 past, _, sums = _summed(_fold(words[:, :-1]), n, n == 1, n == 2, n > 2)
-                suffix, at, (ends,) = _summed(_fold(words[:, 1:]), np.ones(len(words), np.int64))
-                return pa.Table.from_batches([tables.pack(HISTORIES + table, past, _histories(past, *sums), bits), _gram_rows(suffix, words[at, 1:], ends, bits)])
+                suffix, at, (ends, uses) = _summed(_fold(words[:, 1:]), np.ones(len(words), np.int64), uses)
+                return pa.Table.from_batches([tables.pack(HISTORIES + table, past, _histories(past, *sums), bits), _gram_rows(suffix, words[at, 1:], ends, uses, bits)])
         return pa.Table.from_batches([tables.pack(0, np.zeros(0, np.uint64), np.zeros(0, np.uint64), bits)])
 
     return run
