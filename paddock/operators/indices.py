@@ -76,10 +76,6 @@ def team_race_index(race: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("points"), F.lit(0).cast("decimal(8,2)"))).alias("tp"),
     )
     n, fin_n = _d("n"), _d("finished")
-    tp100 = (F.col("tp") * 100).cast(_DEC)
-    base = _d("wins") * 25 + _d("podiums") * 10 + _d("top10") * 3
-    # index = base + 100*finished/n + tp/10 = (1000*n*base + 100000*finished + 100*tp*n) / (1000*n)
-    index_num = base * 1000 * n + fin_n * 100000 + tp100 * n
     return g.select(
         "year", "constructor",
         F.col("n").cast("long").alias("total_races"),
@@ -89,10 +85,17 @@ def team_race_index(race: DataFrame) -> DataFrame:
         F.col("top10").cast("long").alias("points_finishes"),
         round_ratio(fin_n * 100, n, 1).alias("reliability_rate"),
         F.col("tp").cast("decimal(18,2)").alias("total_points"),
-        round_ratio(index_num, n * 1000, 2).alias("car_race_index"),
+        car_race_index().alias("car_race_index"),
     )
 
 
+def car_race_index() -> F.Column:
+    """A car's index from columns n, wins, podiums, top10, finished and tp (points); NULL without entries."""
+    n, base = _d("n"), _d("wins") * 25 + _d("podiums") * 10 + _d("top10") * 3
+    # index = base + 100*finished/n + tp/10 = (1000*n*base + 100000*finished + 100*tp*n) / (1000*n)
+    return round_ratio(base * 1000 * n + _d("finished") * 100000 + (F.col("tp") * 100).cast(_DEC) * n, n * 1000, 2)
+
+
 def _collapsed_entries(quali: DataFrame) -> DataFrame:
     """Qualifying rows with a position, collapsed to distinct entries with their multiplicity.
 

@@ -1,4 +1,4 @@
-"""Repair of blind re-appends in the stored result tables."""
+"""Repair of the stored result tables: blind re-appends, and values that changed after loading."""
 
 from __future__ import annotations
 
@@ -13,3 +13,29 @@ def first_loaded(df: DataFrame, keys: tuple = ("year", "round", "driver_id")) ->
     """
     w = Window.partitionBy(*keys).orderBy("id")
     return df.withColumn("__rk", F.row_number().over(w)).filter(F.col("__rk") == 1).drop("__rk")
+
+
+RACE_VALUES = ("grid_position", "finish_position", "status", "fastest_lap_time_ms")
+QUALIFYING_VALUES = ("position", "q1_time_ms", "q2_time_ms", "q3_time_ms")
+
+
+def correct(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Stored rows with the values of their car's landed row, and ``changes``, an array of what was replaced.
+
+    ``landed`` has one row per (year, round, driver_id), mapped to the stored columns. Its
+    NULLs replace nothing. Points follow only where the finishing position was replaced.
+    """
+    keys = ["year", "round", "driver_id"]
+    is_race = "finish_position" in stored.columns
+    values = RACE_VALUES if is_race else QUALIFYING_VALUES
+    new = {c: F.col(f"__new_{c}") for c in (*values, *(["points"] if is_race else []))}
+    replaced = {c: value.isNotNull() & ~F.col(c).eqNullSafe(value) for c, value in new.items()}
+    if is_race:
+        replaced["points"] = replaced["finish_position"] & replaced["points"]
+    both = stored.join(landed.select(*keys, *[F.col(c).alias(f"__new_{c}") for c in new]), keys, "left")
+    changes = F.array(*[
+        F.when(replaced[c], F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("old_value"), value.cast("string").alias("new_value")))
+        for c, value in new.items()
+    ])
+    corrected = {c: F.when(replaced[c], value).otherwise(F.col(c)).alias(c) for c, value in new.items()}
+    return both.select(*[corrected.get(c, F.col(c)) for c in stored.columns], F.array_compact(changes).alias("changes"))

@@ -344,12 +344,10 @@ def points_progression(ledger: DataFrame) -> DataFrame:
 
 def top_progression(progression: DataFrame, k: int = 5) -> DataFrame:
     """Full progressions of the ``k`` names with the highest season total per (entity, year)."""
-    best = progression.groupBy("entity", "year", "name").agg(F.max("cumulative_points").alias("top"))
+    top = F.max("cumulative_points").over(Window.partitionBy("entity", "year", "name"))
     w = Window.partitionBy("entity", "year").orderBy(F.desc_nulls_last("top"), F.asc("name"))
-    leaders = best.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= k).select(
-        "entity", "year", "name"
-    )
-    return progression.join(leaders, ["entity", "year", "name"], "left_semi").select(*progression.columns)
+    ranked = progression.withColumn("top", top).withColumn("rk", F.dense_rank().over(w))
+    return ranked.filter(F.col("rk") <= k).select(*progression.columns)
 
 
 def season_leaderboard(winners: DataFrame, podiums: DataFrame, poles: DataFrame, k: int = 10) -> DataFrame:

@@ -110,6 +110,37 @@ def enrich_laps(laps: DataFrame, feed: DataFrame, weather: DataFrame) -> DataFra
     )
 
 
+def pit_stops(laps: DataFrame) -> DataFrame:
+    """Every pit stop: time in the pit lane, and time lost against the driver's clean laps of that session.
+
+    A stop is a lap with a pit-in time; the lap after it is its out-lap. Parts that are missing,
+    such as the out-lap of a car that retired in the pits, leave NULL. Clean laps are timed ones
+    after the first, on a clear track and without pit times; their median is the yardstick.
+    """
+    driver = ["year", "round", "session", "Driver"]
+    used = laps.select(*driver, "LapNumber", "ingested_at", "Team", "Compound", "LapTime", "PitInTime", "PitOutTime", "TrackStatus")
+    rows = latest_laps(used).withColumns({
+        "LapTime": F.when(F.col("LapTime") > 0, F.col("LapTime")),
+        "Compound": F.upper(F.regexp_replace("Compound", r"^\s+|\s+$", "")),
+    })
+    clean = F.col("PitInTime").isNull() & F.col("PitOutTime").isNull() & (F.col("TrackStatus") == "1") & (F.col("LapNumber") > 1)
+    session = Window.partitionBy(*driver)  # a driver's laps of one session
+    in_order = session.orderBy("LapNumber")
+    after = F.lead(F.struct("LapNumber", "LapTime", "PitOutTime", "Compound")).over(in_order)
+    rows = rows.withColumns({
+        "stop_number": F.count("PitInTime").over(in_order).cast("int"),
+        "typical": F.median(F.when(clean, F.col("LapTime"))).over(session),
+        "after": after,
+    }).filter(F.col("PitInTime").isNotNull())
+    out_lap = lambda name: F.when(F.col("after.LapNumber") == F.col("LapNumber") + 1, F.col(f"after.{name}"))
+    return rows.select(
+        *driver, "Team", "LapNumber", "stop_number",
+        (out_lap("PitOutTime") - F.col("PitInTime")).alias("pit_lane_ms"),
+        ((F.col("LapTime") + out_lap("LapTime")).cast("double") - 2 * F.col("typical")).alias("loss_ms"),
+        F.col("Compound").alias("compound_before"), out_lap("Compound").alias("compound_after"),
+    )
+
+
 def race_totals(laps: DataFrame) -> DataFrame:
     """Every lap with the driver's summed lap time for that session (0 when no lap has a time).
 
@@ -200,8 +231,11 @@ def race_times_from_laps(laps: DataFrame, session: str = "Race") -> DataFrame:
 
 
 def classify_race(times: DataFrame, group: tuple = ("year", "round"), driver: str = "Driver",
-                  time_col: str = "time_ms") -> DataFrame:
-    """Finishing order, race points and status from total times; cars without a time are DNF."""
+                  time_col: str = "time_ms", carried: tuple = ()) -> DataFrame:
+    """Finishing order, race points and status from total times; cars without a time are DNF.
+
+    ``carried`` names further columns to keep.
+    """
     w = Window.partitionBy(*group).orderBy(F.col(time_col).asc_nulls_last(), F.col(driver))
     rn = F.row_number().over(w)
     pos = F.when(F.col(time_col).isNotNull(), rn).cast("int")
@@ -210,6 +244,7 @@ def classify_race(times: DataFrame, group: tuple = ("year", "round"), driver: st
         *group, driver, time_col, "position",
         points_for(F.col("position"), "race").alias("points"),
         F.when(F.col(time_col).isNotNull(), F.lit("Finished")).otherwise(F.lit("DNF")).alias("status"),
+        *carried,
     )
 
 

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from paddock.plans import careers, feed, indices, modelling, reports, timing
+from paddock.plans import careers, championship, feed, indices, modelling, reports, timing
 
 
 def _jobs() -> dict:
@@ -21,10 +21,11 @@ def _jobs() -> dict:
                   "teammate_qualifying_index", "driver_race_index", "driver_season_summary"),
         timing: ("normalize_timings", "timing_sheet", "qualifying_best_time", "wet_sessions", "enrich_laps",
                  "race_totals", "dedupe_entries", "rank_grid", "grid_summary", "classify_race", "gap_to_leader",
-                 "pace_estimate"),
+                 "pace_estimate", "pit_stops"),
+        championship: ("refresh_standings", "backtest_race_forecast"),
         feed: ("load_tables", "read_session_feed", "high_water_marks", "pending_sessions", "ingest_race_results",
                "ingest_qualifying_results", "feed_validation", "dedupe_result_tables", "export_report", "run_sql",
-               "describe_tables", "table_samples", "table_stats"),
+               "describe_tables", "table_samples", "table_stats", "apply_corrections"),
         modelling: ("qualifying_features", "race_features", "training_set", "encode_categories", "impute_means",
                     "lap_model_features", "split_dataset", "standardize", "regression_metrics",
                     "blend_predictions", "fit_qualifying_ensemble", "fit_qualifying_single", "fit_lap_ensemble",

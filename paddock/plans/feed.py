@@ -126,9 +126,13 @@ def run_sql(spark: SparkSession, source: str, sql: str = WINS_SINCE_SQL, args: d
     return catalog.run_sql(spark, tables, sql, WINS_SINCE_ARGS if args is None else args)
 
 
-def describe_tables(spark: SparkSession, source: str) -> DataFrame:
-    """Columns and types of the seven stored tables (each scan checks the stored schema)."""
+def describe_tables(spark: SparkSession, source: str, samples: str | None = None) -> DataFrame:
+    """Columns and types of the seven stored tables (each scan checks the stored schema).
+
+    Three sample rows of each table are written as JSON to ``samples``, by default a new scratch folder.
+    """
     t = Catalog(spark, source)
+    sinks.export_report(table_samples(spark, source), samples or scratch_path(spark, "table-samples"), "json")
     return catalog.describe_tables({name: t.table(name) for name in schemas.STORED_TABLES})
 
 
@@ -171,3 +175,24 @@ def dedupe_result_tables(spark: SparkSession, source: str, dest: str | None = No
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def apply_corrections(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+    """Write the four result tables to ``dest`` with the values that changed since they were loaded.
+
+    Returns a row per replaced value: (target, id, column_name, old_value, new_value).
+    """
+    t, dest = Catalog(spark, source), dest or scratch_path(spark, "corrected")
+
+    def rewrite(name: str) -> DataFrame:
+        landed = ingest.ingest_session(t.session_results, t.event_schedule, name)
+        rows = repair.correct(t.table(name), landed)
+        sinks.write_result_table(rows.drop("changes"), dest, name)
+        return rows.select(F.lit(name).alias("target"), "id", F.inline("changes"))
+
+    with ThreadPoolExecutor(max_workers=len(ingest.RESULT_TARGETS)) as pool:
+        parts = list(pool.map(rewrite, ingest.RESULT_TARGETS))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

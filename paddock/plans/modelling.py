@@ -333,9 +333,8 @@ def predict_race(spark: SparkSession, source: str) -> DataFrame:
     entrants = entrants.join(upcoming, "year", "left_semi")
     paced = timing.pace_estimate(entrants)
     timed = paced.withColumn("race_time_ms", F.round(F.col("avg_lap_s") * 44 * 1000).cast("long"))
-    ranked = timing.classify_race(timed, ("year",), "driver_id", "race_time_ms")
-    out = ranked.join(entrants.select("driver_id", "driver", "team", "reliability_rate"), "driver_id")
-    return out.select(
+    ranked = timing.classify_race(timed, ("year",), "driver_id", "race_time_ms", ("driver", "team", "reliability_rate"))
+    return ranked.select(
         F.col("position").alias("finish_position"), "driver", "driver_id", F.col("team").alias("constructor"),
         "race_time_ms", "points",
         (F.lit(1.0) - F.col("reliability_rate") / F.lit(100.0)).alias("dnf_probability"),

@@ -105,6 +105,27 @@ LEFT JOIN res ON res.year = l.year AND res.round = l.round AND res.session = l.s
 LEFT JOIN wet ON wet.year = l.year AND wet.round = l.round AND wet.session = l.session
 """
 
+PIT_STOPS_SQL = """
+WITH laps AS (
+  SELECT * REPLACE (CASE WHEN LapTime > 0 THEN LapTime END AS LapTime, upper(trim(Compound)) AS Compound) FROM lap_times
+  QUALIFY row_number() OVER (
+    PARTITION BY year, round, session, Driver, LapNumber
+    ORDER BY ingested_at DESC NULLS LAST, Team DESC NULLS LAST, lap_times.Compound DESC NULLS LAST, lap_times.LapTime DESC NULLS LAST,
+             PitInTime DESC NULLS LAST, PitOutTime DESC NULLS LAST, TrackStatus DESC NULLS LAST) = 1
+), typical AS (
+  SELECT year, round, session, Driver, median(LapTime) AS t FROM laps
+  WHERE PitInTime IS NULL AND PitOutTime IS NULL AND TrackStatus = '1' AND LapNumber > 1 GROUP BY ALL
+)
+SELECT i.year, i.round, i.session, i.Driver, i.Team, i.LapNumber,
+       CAST(row_number() OVER (PARTITION BY i.year, i.round, i.session, i.Driver ORDER BY i.LapNumber) AS INTEGER) AS stop_number,
+       o.PitOutTime - i.PitInTime AS pit_lane_ms, CAST(i.LapTime + o.LapTime - 2 * t AS DOUBLE) AS loss_ms,
+       i.Compound AS compound_before, o.Compound AS compound_after
+FROM laps i
+LEFT JOIN laps o ON o.year = i.year AND o.round = i.round AND o.session = i.session AND o.Driver = i.Driver AND o.LapNumber = i.LapNumber + 1
+LEFT JOIN typical y ON y.year = i.year AND y.round = i.round AND y.session = i.session AND y.Driver = i.Driver
+WHERE i.PitInTime IS NOT NULL
+"""
+
 DEDUPE_ENTRIES_SQL = """
 WITH idx AS (
   SELECT year, driver, driver_id, constructor,
@@ -159,6 +180,11 @@ def enrich_laps(spark: SparkSession, source: str) -> DataFrame:
     return timing.enrich_laps(t.lap_times, t.session_results, t.weather_samples)
 
 
+def pit_stops(spark: SparkSession, source: str) -> DataFrame:
+    """Every pit stop with the time it cost."""
+    return timing.pit_stops(Catalog(spark, source).lap_times)
+
+
 def race_totals(spark: SparkSession, source: str) -> DataFrame:
     return timing.race_totals(Catalog(spark, source).lap_times)
 

@@ -19,6 +19,7 @@ CASES = [
     ("enrich_laps", timing.ENRICH_LAPS_SQL),
     ("dedupe_entries", timing.DEDUPE_ENTRIES_SQL),
     ("pace_estimate", timing.PACE_ESTIMATE_SQL),
+    ("pit_stops", timing.PIT_STOPS_SQL),
 ]
 
 
