@@ -169,7 +169,7 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]
     return tuple(d if 0 < d < k else k / 2 for k, d in enumerate(found, 1))
 
 
-def fit(docs: DataFrame, order: int = 2, text_column: str = "text") -> Model:
+def fit(docs: DataFrame, order: int = 3, text_column: str = "text") -> Model:
     """Count the n-grams of all texts, up to ``order`` words; a null text counts as empty."""
     spark: SparkSession = docs.sparkSession
     texts = docs.select(F.col(text_column).alias("text"))

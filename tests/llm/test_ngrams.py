@@ -70,6 +70,12 @@ def test_plain_probabilities_sum_to_one():
         assert sum(p(w, past) for w in [*vocabulary, "unknown"]) == pytest.approx(1)
 
 
+def test_two_words_of_context_count_by_default(spark):
+    model = ngrams.fit(spark.createDataFrame([(1, "a x b"), (2, "c x d")], "doc_id long, text string"))
+    seen, mixed = (r.score for r in ngrams.score(spark.createDataFrame([(1, "a x b"), (2, "a x d")], "doc_id long, text string"), model).orderBy("doc_id").collect())
+    assert seen > mixed + 0.1
+
+
 def test_empty_training_and_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, score string")
     model = ngrams.fit(none)
