@@ -16,8 +16,10 @@ anchors. Three scans follow:
    bucket, each distinct one once with its smallest document; there their suffixes are sorted;
 3. every document looks up its anchors' surroundings and removes what is covered.
 
-A passage held by a third of all documents leaves each task once, so no group
-grows with its number of copies.
+A passage held by a third of all documents leaves each task once. Anchors near its
+edges still have other surroundings in almost every document. So that no group
+grows with them, a frequent anchor has no surroundings: each string that it is the
+anchor of goes to the bucket of the string's own hash, with its smallest document.
 """
 
 from __future__ import annotations
@@ -36,9 +38,13 @@ from paddock.llm import textbatch as batches
 LENGTH = 50
 ANCHOR = 20
 SCAN_BYTES = 250_000  # arrays of this length stay in a core's cache
+FREQUENT = 10_000  # places from which on an anchor's strings are dealt out one by one
+STRING_BITS = 3  # there are up to 16 times as many strings as anchors, so they get more buckets
 NO_ID = np.iinfo(np.int64).max
 RESULT = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
 _FOUND = np.dtype([("doc", "<i8"), ("strings", "<u4")])
+_ANCHOR = np.dtype([("anchor", "<u4"), ("texts", "u1"), ("places", "<u2")])
+_STRING = np.dtype([("key", "<u8"), ("doc", "<i8"), ("shared", "u1")])
 
 
 def _around(length: int) -> np.dtype:
@@ -59,6 +65,7 @@ class Anchors:
 
     def __init__(self, body: np.ndarray, at: np.ndarray, length: int):
         width = length - ANCHOR + 1
+        self.at, self.length = at, length
         self.hash, self.start = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         if len(body) >= length:
             self.sums = batches.prefix_sums(body)
@@ -66,6 +73,7 @@ class Anchors:
             least = _slide(grams, width, np.minimum)
             for end in at[1:-1]:  # strings that would cross into the next text
                 least[max(0, end - length + 1):end] = 0
+            self.least = least
             edge = np.zeros(width - 1, np.uint64)
             self.start = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), width, np.maximum) == grams)
             self.hash = batches.mix(grams[self.start])  # anchors have the smallest hashes; mixed again, they fill all buckets alike
@@ -82,6 +90,14 @@ class Anchors:
         spans = batches.hash_spans(self.sums, self.low, self.high) if len(self.start) else self.hash
         return batches.pair(spans, (self.start - self.low).astype(np.uint64))
 
+    def strings(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the strings that have one of these anchors (ascending): hash, text number and first byte."""
+        if not len(hashes):
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        own = batches.mix(self.least)
+        start = np.flatnonzero(hashes[np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)] == own)
+        return batches.hash_spans(self.sums, start, start + self.length), np.searchsorted(self.at, start, "right") - 1, start
+
 
 def _short(hashes: np.ndarray, bits: int) -> np.ndarray:
     """The 32 bits after those that number the bucket. Anchors that clash here only cost time."""
@@ -96,39 +112,61 @@ def _anchor_rows(length: int, bits: int, at_once: int = 2_000_000):
                 a = Anchors(body, at, length)
                 order = np.lexsort((a.text, a.hash))
                 h, text = a.hash[order], a.text[order]
-                new = np.r_[True, (h[1:] != h[:-1]) | (text[1:] != text[:-1])] if len(h) else np.zeros(0, bool)
-                held.append(h[new])  # once for each text
-                size += int(new.sum())
+                new = np.flatnonzero(np.r_[True, (h[1:] != h[:-1]) | (text[1:] != text[:-1])]) if len(h) else np.zeros(0, np.int64)
+                held.append((h[new], np.diff(np.r_[new, len(h)])))  # once for each text
+                size += len(new)
                 if size >= at_once:
                     yield pack(held)
                     held, size = [], 0
         if size:
             yield pack(held)
 
-    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
-        h = np.sort(np.concatenate(held))
-        third = np.zeros(len(h), bool)
-        third[2:] = h[2:] == h[:-2]  # two copies say that it is shared
-        h = h[~third]
-        return tables.pack(0, h, _short(h, bits), bits)
+    def pack(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        h, places = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(h)
+        h, places = h[order], places[order]
+        first = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
+        rows = np.zeros(len(first), _ANCHOR)
+        rows["anchor"] = _short(h[first], bits)
+        rows["texts"] = np.minimum(np.diff(np.r_[first, len(h)]), 2)  # two say that it is shared
+        rows["places"] = np.minimum(np.add.reduceat(places, first), 2**16 - 1)
+        return tables.pack(0, h[first], rows, bits)
 
     return run
 
 
-def _shared_anchors(folder: str):
+def _shared_anchors(folder: str, frequent: int):
+    """In one bucket: the anchors that two texts or more have, and whether they are frequent."""
     def run(group: pa.Table) -> pa.Table:
-        h = np.sort(tables.unpack(group["body"], np.dtype("<u4")))
-        shared = np.unique(h[1:][h[1:] == h[:-1]])
-        tables.write_bucket(folder, "anchors", group["bucket"][0].as_py(), shared, np.zeros(len(shared), "u1"))
-        return pa.table({"n": [len(shared)]})
+        rows = tables.unpack(group["body"], _ANCHOR)
+        rows = rows[np.argsort(rows["anchor"])]
+        first = np.flatnonzero(np.r_[True, rows["anchor"][1:] != rows["anchor"][:-1]])
+        texts, places = (np.add.reduceat(rows[x].astype(np.int64), first) for x in ("texts", "places"))
+        shared = texts > 1
+        tables.write_bucket(folder, "anchors", group["bucket"][0].as_py(), rows["anchor"][first][shared], (places[shared] >= frequent).astype("u1"))
+        return pa.table({"n": [int(shared.sum())]})
 
     return run
 
 
-def _shared_only(a: Anchors, known: tables.Table, bits: int) -> None:
-    order = np.argsort(a.hash)
-    a.keep(order)
-    a.keep(known.find_sorted(a.hash, _short(a.hash, bits))[0])
+def _shared_only(a: Anchors, known: tables.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keep the shared anchors that aren't frequent; return the strings of the frequent ones."""
+    a.keep(np.argsort(a.hash))
+    shared, frequent = known.find_sorted(a.hash, _short(a.hash, bits))
+    strings = a.strings(np.unique(a.hash[frequent > 0]))
+    a.keep(shared & (frequent == 0))
+    return strings
+
+
+def _smallest(rows: np.ndarray) -> np.ndarray:
+    """Each distinct key once, with its smallest document and whether others have it."""
+    rows = rows[np.lexsort((rows["doc"], rows["key"]))]
+    first = np.flatnonzero(np.r_[True, rows["key"][1:] != rows["key"][:-1]])
+    least = np.repeat(rows["doc"][first], np.diff(np.r_[first, len(rows)]))
+    shared = np.maximum.reduceat(np.maximum(rows["shared"], rows["doc"] != least), first)
+    rows = rows[first]
+    rows["shared"] = shared
+    return rows
 
 
 def _around_rows(folder: str, length: int, bits: int, at_once: int = 250_000):
@@ -147,11 +185,23 @@ def _around_rows(folder: str, length: int, bits: int, at_once: int = 250_000):
 
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held, size = tables.Table(folder, "anchors", bits, np.uint32, np.dtype("u1")), [], 0
+        strings, n_strings = [], 0
         for batch in found:
             ids = batch.column(1).fill_null(NO_ID).to_numpy(zero_copy_only=False)
             for first, _, body, at in batches.slices(batch.column(0), SCAN_BYTES):
                 a = Anchors(body, at, length)
-                _shared_only(a, known, bits)
+                key, text, _ = _shared_only(a, known, bits)
+                if len(key):
+                    rows = np.zeros(len(key), _STRING)
+                    rows["key"], rows["doc"] = key, ids[first + text]
+                    strings.append(rows)
+                    n_strings += len(rows)
+                    if n_strings >= 4 * at_once:
+                        strings = [_smallest(np.concatenate(strings))]
+                        n_strings = len(strings[0])
+                        if n_strings >= 2 * at_once:
+                            yield tables.pack(1, strings[0]["key"], strings[0], bits + STRING_BITS)
+                            strings, n_strings = [], 0
                 if not len(a.hash):
                     continue
                 rows = np.zeros(len(a.hash), kind)
@@ -169,6 +219,9 @@ def _around_rows(folder: str, length: int, bits: int, at_once: int = 250_000):
                         held, size = [], 0
         if size:
             yield tables.pack(0, *merged(held), bits)
+        if n_strings:
+            rows = _smallest(np.concatenate(strings))
+            yield tables.pack(1, rows["key"], rows, bits + STRING_BITS)
 
     return run
 
@@ -198,14 +251,14 @@ def sort_to_depth(texts: np.ndarray, row: np.ndarray, start: np.ndarray, group:
 
 
 def _repeated_strings(folder: str, length: int):
-    """In one bucket: of each surrounding's strings, those that a smaller document has."""
+    """In one bucket: of each surrounding's strings, those that a smaller document has; or the shared ones of frequent anchors."""
     def run(group: pa.Table) -> pa.Table:
-        rows = tables.unpack(group["body"], _around(length))
-        rows = rows[np.lexsort((rows["doc"], rows["key"]))]
-        first = np.flatnonzero(np.r_[True, rows["key"][1:] != rows["key"][:-1]])
-        sizes = np.diff(np.r_[first, len(rows)])
-        shared = np.maximum.reduceat(np.maximum(rows["shared"], rows["doc"] != np.repeat(rows["doc"][first], sizes)), first)
-        rows = rows[first]
+        if group["table"][0].as_py():
+            rows = _smallest(tables.unpack(group["body"], _STRING))
+            rows = rows[rows["shared"] > 0]
+            tables.write_bucket(folder, "strings", group["bucket"][0].as_py(), rows["key"], rows["doc"])
+            return pa.table({"n": [len(rows)]})
+        rows = _smallest(tables.unpack(group["body"], _around(length)))
         strings = np.zeros(len(rows), np.uint32)
         _, anchor, uses = np.unique(rows["anchor"], return_inverse=True, return_counts=True)
         several = np.flatnonzero(uses[anchor] > 1)  # an anchor with one surrounding has nothing to sort
@@ -220,7 +273,7 @@ def _repeated_strings(folder: str, length: int):
                 np.minimum.at(least, same, rows["doc"][row[left]])
                 left = left[least[same] < rows["doc"][row[left]]]
                 np.bitwise_or.at(strings, row[left], np.uint32(1) << start[left].astype(np.uint32))
-        use = (shared > 0) | (strings > 0)
+        use = (rows["shared"] > 0) | (strings > 0)
         found = np.zeros(int(use.sum()), _FOUND)
         found["doc"], found["strings"] = rows["doc"][use], strings[use]
         tables.write_bucket(folder, "around", group["bucket"][0].as_py(), rows["key"][use], found)
@@ -244,11 +297,12 @@ def _strip(folder: str, text_at: int, id_at: int, length: int, bits: int, as_tex
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = tables.Table(folder, "anchors", bits, np.uint32, np.dtype("u1"))
         around = tables.Table(folder, "around", bits, np.uint64, _FOUND)
+        strings = tables.Table(folder, "strings", bits + STRING_BITS, np.uint64, np.dtype("<i8"))
         for batch in found:
             ids = batch.column(id_at).fill_null(NO_ID).to_numpy(zero_copy_only=False)
             sizes, removed, spans, kept = [], [], [], []
             for first, _, body, at in batches.slices(batch.column(text_at), SCAN_BYTES):
-                gone = _covered(Anchors(body, at, length), known, around, ids[first:], len(body), length, bits)
+                gone = _covered(Anchors(body, at, length), known, around, strings, ids[first:], len(body), length, bits)
                 for a, b in zip(at[:-1], at[1:], strict=True):
                     here = gone[a:b]
                     sizes.append(b - a)
@@ -262,10 +316,15 @@ def _strip(folder: str, text_at: int, id_at: int, length: int, bits: int, as_tex
     return run
 
 
-def _covered(a: Anchors, known: tables.Table, around: tables.Table, ids: np.ndarray, size: int, length: int, bits: int) -> np.ndarray:
+def _covered(a: Anchors, known: tables.Table, around: tables.Table, strings: tables.Table, ids: np.ndarray, size: int, length: int, bits: int) -> np.ndarray:
     """Which bytes of a slice lie in a string that a smaller document has."""
-    _shared_only(a, known, bits)
+    key, text, begin = _shared_only(a, known, bits)
     steps = np.zeros(size + 1, np.int32)
+    if len(key):
+        there, least = strings.find(key)
+        begin = begin[there & (least < ids[text])]
+        np.add.at(steps, begin, 1)
+        np.add.at(steps, begin + length, -1)
     if len(a.hash):
         there, found = around.find_sorted(a.hash, a.keys())
         own = ids[a.text]
@@ -280,7 +339,7 @@ def _covered(a: Anchors, known: tables.Table, around: tables.Table, ids: np.ndar
     return np.cumsum(steps[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text", as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text", as_text: bool = False, frequent: int = FREQUENT) -> DataFrame:
     """Remove from each text what a document with a smaller id already has in a string of ``length`` bytes.
 
     Returns the columns of ``docs`` with ``kept`` (the remaining bytes; with
@@ -290,7 +349,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
 
     A null text counts as empty, and texts shorter than ``length`` are kept whole.
     A null id counts as the largest. Rows with the same id don't remove anything
-    from each other. ``length`` is from 21 to 51 bytes.
+    from each other. ``length`` is from 21 to 51 bytes. ``frequent`` only says how the
+    work is dealt out: from so many places on, an anchor's strings go to several tasks.
     """
     if not ANCHOR < length <= ANCHOR + 31:
         raise ValueError(f"length must be from {ANCHOR + 1} to {ANCHOR + 31}")
@@ -299,9 +359,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
     folder, bits = tables.shared_folder(spark, "repeats"), tables.bucket_bits(docs, text_column)
     texts = docs.select(F.col(text_column).alias("text"), F.col(id_column).cast("long").alias("id"))
     (texts.select("text").mapInArrow(_anchor_rows(length, bits), tables.PACKED)
-        .groupBy("bucket").applyInArrow(_shared_anchors(folder), "n long").agg(F.sum("n")).first())
+        .groupBy("bucket").applyInArrow(_shared_anchors(folder, frequent), "n long").agg(F.sum("n")).first())
     (texts.mapInArrow(_around_rows(folder, length, bits), tables.PACKED)
-        .groupBy("bucket").applyInArrow(_repeated_strings(folder, length), "n long").agg(F.sum("n")).first())
+        .groupBy("table", "bucket").applyInArrow(_repeated_strings(folder, length), "n long").agg(F.sum("n")).first())
     out = T.StructType([*docs.schema.fields, T.StructField("kept", T.StringType() if as_text else T.BinaryType()), T.StructField("repeats", RESULT)])
     at = docs.columns.index
     return docs.mapInArrow(_strip(folder, at(text_column), at(id_column), length, bits, as_text), out)

@@ -1,7 +1,9 @@
 """Removal of repeated passages against a brute-force search over small texts."""
 
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,9 +30,9 @@ def brute(rows, length=repeats.LENGTH):
     return out
 
 
-def run(spark, rows, parts=4):
+def run(spark, rows, parts=4, **how):
     docs = spark.createDataFrame([(n, i, t) for n, (i, t) in enumerate(rows)], "n int, doc_id long, text string").repartition(parts)
-    got = repeats.remove_repeats(docs).select("n", "kept", "repeats.*").collect()
+    got = repeats.remove_repeats(docs, **how).select("n", "kept", "repeats.*").collect()
     return [tuple(bytes(x) if isinstance(x, bytearray) else x for x in r[1:]) for r in sorted(got)]
 
 
@@ -49,6 +51,27 @@ def test_equals_brute_force(spark, seed):
     assert run(spark, rows) == brute(rows)
 
 
+@pytest.mark.parametrize("frequent", [1, 12])
+def test_equals_brute_force_with_frequent_anchors(spark, frequent):
+    rows = made_rows(4)
+    assert run(spark, rows, frequent=frequent) == brute(rows)
+
+
+def test_a_passage_in_many_different_texts_is_no_large_group(tmp_path):
+    r = random.Random(6)
+    text = lambda k: "".join(r.choices("abcdefgh", k=k))
+    passage = text(100)
+    docs = pa.record_batch({"text": [text(60) + passage + text(60) for _ in range(2000)], "id": list(range(2000))})
+    for sent in repeats._anchor_rows(50, 4)([docs]):
+        for i in range(len(sent)):
+            repeats._shared_anchors(str(tmp_path), 100)(pa.Table.from_batches([sent.slice(i, 1)]))
+    sizes = Counter()
+    for sent in repeats._around_rows(str(tmp_path), 50, 4)([docs]):
+        for row in sent.to_pylist():
+            sizes[row["table"], row["bucket"]] += len(row["body"])
+    assert max(sizes.values()) < sum(sizes.values()) / 20
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, kept int, repeats string")
     assert repeats.remove_repeats(docs).columns == ["doc_id", "text", "kept", "repeats"]
