@@ -2,7 +2,9 @@
 
 A text is matched as its words in lower case with single spaces between: marks are
 gone, so version 2.0 reads "2 0". A line is label | keyword | priority | pattern. A rule only
-runs on texts that contain its keyword. Priorities: 4 identifiers, 3 passages of licence texts
+runs on texts that contain its keyword, so every text that a pattern matches must contain it.
+The one exception is "open rail": alone these are everyday words, and they only count
+in a text that also has "openrail". Priorities: 4 identifiers, 3 passages of licence texts
 and grants, 2 full names, 1 short names.
 """
 
@@ -20,7 +22,8 @@ apache-2 | apache | 3 | licensed under (?:the )?apache licen[sc]e version 2(?: 0
 apache-2 | apache | 3 | you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0
 apache-2 | apache | 2 | apache(?: software)? licen[sc]e (?:version |v ?)?2(?: 0)?
 apache-2 | apache | 2 | apache 2(?: 0)? licen[sc]e
-apache-2 | apache | 1 | (?:apache 2 0|asl 2 0|apache licen[sc]e v2)
+apache-2 | apache | 1 | (?:apache 2 0|apache licen[sc]e v2)
+apache-2 | asl 2 0 | 1 | asl 2 0
 apache-1.1 | apache | 4 | spdx license identifier apache 1 1
 apache-1.1 | apache | 2 | apache(?: software)? licen[sc]e (?:version |v ?)?1 1
 apache-1.0 | apache | 2 | apache(?: software)? licen[sc]e (?:version |v ?)?1 0
@@ -109,7 +112,8 @@ busl-1.1 | business source | 2 | business source licen[sc]e(?: (?:version |v ?)?
 zlib | zlib | 4 | spdx license identifier zlib
 zlib | as is without any express | 3 | this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software
 zlib | zlib | 2 | zlib(?: libpng)? licen[sc]e
-libpng | libpng | 2 | (?:libpng|png reference library) licen[sc]e(?: version 2)?
+libpng | libpng | 2 | libpng licen[sc]e(?: version 2)?
+libpng | png reference | 2 | png reference library licen[sc]e(?: version 2)?
 unlicense | unlicense | 4 | spdx license identifier unlicense
 unlicense | unencumbered | 3 | this is free and unencumbered software released into the public domain
 unlicense | unlicense | 1 | the unlicense
@@ -142,14 +146,16 @@ pddl-1.0 | public domain dedication | 2 | open data commons public domain dedica
 ogl-uk-3.0 | open government | 2 | open government licen[sc]e (?:version |v ?)?3(?: 0)?
 ogl-uk-2.0 | open government | 2 | open government licen[sc]e (?:version |v ?)?2(?: 0)?
 ogl | open government | 1 | open government licen[sc]e
-etalab-2.0 | etalab | 2 | (?:etalab )?(?:licence ouverte|open licence) (?:version |v ?)?2 0
+etalab-2.0 | licence ouverte | 2 | (?:etalab )?licence ouverte (?:version |v ?)?2 0
+etalab-2.0 | open licence | 2 | (?:etalab )?open licence (?:version |v ?)?2 0
 etalab | licence ouverte | 1 | licence ouverte
 dl-de-by-2.0 | datenlizenz | 2 | datenlizenz deutschland namensnennung(?: version)? 2 0
 dl-de-zero-2.0 | datenlizenz | 2 | datenlizenz deutschland zero(?: version)? 2 0
 cdla-permissive-2.0 | community data | 2 | community data licen[sc]e agreement permissive(?: version)? 2 0
 cdla-permissive-1.0 | community data | 2 | community data licen[sc]e agreement permissive(?: version 1 0)?
 cdla-sharing-1.0 | community data | 2 | community data licen[sc]e agreement sharing(?: version 1 0)?
-psf-2.0 | python software | 2 | (?:python software foundation|psf) licen[sc]e(?: (?:version|agreement) ?2?)?
+psf-2.0 | python software | 2 | python software foundation licen[sc]e(?: (?:version|agreement) ?2?)?
+psf-2.0 | psf | 2 | psf licen[sc]e(?: (?:version|agreement) ?2?)?
 python-2.0 | python | 4 | spdx license identifier python 2 0
 php-3.01 | php | 2 | php licen[sc]e (?:version |v ?)?3 01
 php-3.0 | php | 2 | php licen[sc]e(?: (?:version |v ?)?3 0)?
@@ -171,7 +177,8 @@ freetype | freetype | 2 | freetype(?: project)? licen[sc]e
 ijg | independent jpeg | 3 | this software is based in part on the work of the independent jpeg group
 icu | icu | 2 | icu licen[sc]e
 unicode | unicode | 2 | unicode (?:inc )?licen[sc]e(?: agreement)?(?: v3)?
-sleepycat | sleepycat | 2 | (?:sleepycat|berkeley database) licen[sc]e
+sleepycat | sleepycat | 2 | sleepycat licen[sc]e
+sleepycat | berkeley database | 2 | berkeley database licen[sc]e
 postgresql | postgresql | 2 | postgresql licen[sc]e
 vim | vim | 2 | vim licen[sc]e
 tcl | tcl | 2 | tcl(?: tk)? licen[sc]e
@@ -201,6 +208,7 @@ json | good not evil | 3 | the software shall be used for good not evil
 beerware | beer | 2 | beer ?ware licen[sc]e
 beerware | buy me a beer | 3 | if we meet some day and you think this stuff is worth it you can buy me a beer in return
 openrail-m | openrail | 2 | (?:creativeml |bigscience )?open ?rail(?: m)?(?: licen[sc]e)?
+openrail-m | open rail | 2 | (?:(?:creativeml |bigscience )open rail(?: m)?(?: licen[sc]e)?|open rail(?: m| licen[sc]e| m licen[sc]e))
 bloom-rail-1.0 | bigscience | 2 | bigscience (?:bloom )?rail (?:licen[sc]e )?(?:version |v ?)?1 0
 ogc-1.0 | geospatial consortium | 2 | open geospatial consortium(?: software)? licen[sc]e
 nasa-1.3 | nasa open | 2 | nasa open source agreement(?: (?:version |v ?)?1 3)?

@@ -46,3 +46,44 @@ def test_every_rule_compiles_and_can_run():
     lines = [x.split(" | ") for x in licenses.RULES.strip().splitlines()]
     assert len(lines) > 180 and all(len(x) == 4 and x[2] in "1234" for x in lines)
     assert len({(x[0], x[3]) for x in lines}) == len(lines)
+
+
+def examples(pattern):
+    """The texts that a rule's pattern matches, with one character for each open set."""
+    def choices(at):
+        done, texts = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                done, texts, at = done + texts, [""], at + 1
+                continue
+            if pattern.startswith("(?!", at):
+                at = pattern.index("))", at) + 2
+                continue
+            if pattern.startswith("(?:", at):
+                part, at = choices(at + 3)
+                at += 1
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                part, at = ["x"] if pattern[at + 1] == "^" else [c for c in pattern[at + 1:end] if c != "-"], end + 1
+            elif pattern[at] == "\\":
+                part, at = ["x"], at + 2
+            else:
+                part, at = [pattern[at]], at + 1
+            if pattern.startswith("{", at):
+                at = pattern.index("}?", at) + 2
+            elif pattern.startswith("+", at):
+                at += 1
+            elif pattern.startswith("?", at):
+                part, at = ["", *part], at + 1
+            texts = [a + b for a in texts for b in part]
+        return done + texts, at
+
+    return {" ".join(text.split()) for text in choices(0)[0]}
+
+
+def test_every_alternative_of_a_rule_is_found_alone():
+    missed = set()
+    for line in licenses.RULES.strip().splitlines():
+        label, _, _, pattern = line.split(" | ", 3)
+        missed |= {(label, text) for text in examples(pattern) if label not in [f[0] for f in licenses.find_licenses(text)[1]]}
+    assert missed == {("openrail-m", "open rail")}
