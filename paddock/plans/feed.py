@@ -59,11 +59,11 @@ TABLE_STATS_SQL = "\nUNION ALL\n".join(
     for t in schemas.STORED_TABLES
 )
 
-# A question the chat assistant asks: race wins per driver since a season, with a bound parameter.
+# A question the chat assistant asks: race wins per driver in all seasons, and how many since one that is a bound parameter.
 WINS_SINCE_SQL = """
-SELECT driver, count(*) AS wins
+SELECT driver, count(*) AS wins, count(CASE WHEN year >= :since THEN 1 END) AS wins_since
 FROM race_results
-WHERE finish_position = 1 AND year >= :since
+WHERE finish_position = 1
 GROUP BY driver
 """
 WINS_SINCE_ARGS = {"since": 2010}

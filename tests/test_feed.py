@@ -23,6 +23,12 @@ def test_feed_job_matches_sql(spark, each_source, name, sql):
     assert_same(getattr(feed, name)(spark, each_source), duck(each_source), sql)
 
 
+def test_wins_of_all_seasons_are_counted(spark, source):
+    won = load_tables(spark, source, "race_results").filter("finish_position = 1")
+    counted = feed.run_sql(spark, source).agg(F.sum("wins"), F.sum("wins_since")).first()
+    assert tuple(counted) == (won.count(), won.filter("year >= 2010").count()) and counted[0] > counted[1]
+
+
 def test_load_tables_rejects_missing_or_mistyped_columns(spark, tmp_path, source):
     race = spark.read.parquet(os.path.join(source, "race_results.parquet"))
     race.drop("status").write.parquet(str(tmp_path / "a" / "race_results.parquet"))
