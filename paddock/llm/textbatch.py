@@ -78,10 +78,10 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         first = last
 
 
-def word_bounds(body: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and how many words each text has."""
+def word_bounds(body: np.ndarray, at: np.ndarray, in_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word (a run of the bytes in ``in_word``), and how many words each text has."""
     inside = np.zeros(len(body) + 2, bool)
-    inside[1:-1] = _IS_WORD[body]
+    inside[1:-1] = in_word[body]
     starts, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     cuts = at[1:-1]
     cuts = cuts[(cuts > 0) & (cuts < len(body))]
