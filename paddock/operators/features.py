@@ -7,6 +7,8 @@ features are joined onto it by (year, driver) keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +48,17 @@ def event_rounds(results: DataFrame, circuit: str) -> DataFrame:
     return results.filter(F.col("circuit") == circuit).groupBy("year").agg(F.min("round").alias("event_round"))
 
 
+def of_events(rounds: DataFrame) -> Column:
+    """Condition on year and round that only the rows of these events meet.
+
+    ``rounds`` has one row per season of a look-back, so its few values become constants.
+    Parquet scans then skip all files and row groups without these events, before
+    anything is shuffled.
+    """
+    at_events = [(F.col("year") == r.year) & (F.col("round") == r.event_round) for r in rounds.collect()]
+    return reduce(Column.__or__, at_events, F.lit(False))
+
+
 def _no_nulls(cols: list[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -150,11 +163,10 @@ def race_features(dc: DataFrame, race: DataFrame, quali: DataFrame, laps: DataFr
         season, ["year", "driver", "team", "circuit"],
         [("driver_race_index", "desc", True), ("driver_id", "asc", False)],
     )
-    event = event_rounds(r, circuit)
+    at_event = (F.col("session") == "Race") & of_events(event_rounds(r, circuit))
     lap_rows = timing.enrich_laps(
-        timing.latest_laps(in_range(laps).filter(F.col("session") == "Race")), in_range(feed).filter(F.col("session") == "Race"),
-        in_range(weather).filter(F.col("session") == "Race"),
-    ).join(event, "year").filter(F.col("round") == F.col("event_round")).select(
+        timing.latest_laps(laps.filter(at_event)), feed.filter(at_event), weather.filter(at_event),
+    ).select(
         "year", F.col("Driver").alias("driver_id"), F.col("Team").alias("lap_team"), "LapNumber", "Stint", "Compound", "TyreLife",
         F.col("grid_position").alias("GridPosition"), "rainfall", "pit_in", "pit_out", "LapTime",
     )
@@ -260,19 +272,20 @@ def standardize(df: DataFrame, col: str | list[str], train: Column, out_col: str
     return out.drop(*[f"__mu{i}" for i in range(len(cols))], *[f"__sd{i}" for i in range(len(cols))])
 
 
-def lap_model_features(race_rows: DataFrame) -> DataFrame:
+LAP_CATEGORIES = ("driver_id", "team", "circuit", "Compound")
+
+
+def lap_model_features(race_rows: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Race feature rows with squared tyre life, the two interaction terms and category codes.
 
-    Codes for driver, team, circuit and compound are fitted on all rows.
+    ``codes`` are those of encode_categories; without them, they are made from these rows.
     Returns the 25 features plus keys and the label ``lap_time_s``.
     """
     df = race_rows.withColumn("TyreLife_squared", (F.col("TyreLife") * F.col("TyreLife")).cast("double"))
     df = df.withColumn("driver_performance_index", F.col("overall_driver_index") * F.col("reliability_rate"))
     df = df.withColumn("team_performance_index", F.col("car_race_index") * F.col("team_reliability_rate"))
-    codes = encode_categories(df, ["driver_id", "team", "circuit", "Compound"])
-    df = apply_codes(df, codes, "driver_id", "driver_encoded")
-    df = apply_codes(df, codes, "team", "team_encoded")
-    df = apply_codes(df, codes, "circuit", "circuit_encoded")
-    df = apply_codes(df, codes, "Compound", "Compound_encoded")
+    codes = encode_categories(df, list(LAP_CATEGORIES)) if codes is None else codes
+    for name in LAP_CATEGORIES:
+        df = apply_codes(df, codes, name, f"{name.removesuffix('_id')}_encoded")
     numeric = [F.col(c).cast("double").alias(c) for c in LAP_MODEL_FEATURES]
-    return df.select("year", "driver_id", "team", *numeric, "lap_time_s")
+    return df.select("year", "driver", "driver_id", "team", *numeric, "lap_time_s")

@@ -11,8 +11,9 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,41 +27,33 @@ log = logging.getLogger(__name__)
 def regression_metrics(scored: DataFrame, label: str = "y", prediction: str = "p", model: str = "model") -> DataFrame:
     """MAE, MSE, RMSE and R^2 per model; R^2 is NULL when all labels are equal.
 
-    Two passes: the label mean per model first, then the sums of squares
-    around it (no cancellation from sum-of-squares formulas).
+    One pass: the labels' variance is kept as central moments, which tasks merge
+    without the loss of digits that sums of squares would bring for large labels.
     """
-    means = scored.groupBy(model).agg(F.avg(label).alias("__ybar"))
-    rows = scored.join(F.broadcast(means), model)
     err = F.col(label) - F.col(prediction)
-    g = rows.groupBy(model).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.avg(err * err).alias("mse"),
-        F.sum(err * err).alias("sse"),
-        F.sum((F.col(label) - F.col("__ybar")) * (F.col(label) - F.col("__ybar"))).alias("sst"),
+    g = scored.groupBy(model).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"),
+        F.var_pop(label).alias("spread"), (F.min(label) < F.max(label)).alias("varies"),
     )
     return g.select(
         F.col(model).alias("model"), F.col("n").cast("long").alias("n"), "mae", "mse",
-        F.sqrt("mse").alias("rmse"),
-        F.when(F.col("sst") > 0, F.lit(1.0) - F.col("sse") / F.col("sst")).alias("r2"),
+        F.sqrt("mse").alias("rmse"), F.when(F.col("varies"), F.lit(1.0) - F.col("mse") / F.col("spread")).alias("r2"),
     )
 
 
 def blend_weights(metrics: DataFrame, mode: str = "inverse_mae") -> DataFrame:
-    """Per-model weights: inverse-MAE shares (zero-MAE models share the weight), or equal."""
-    if mode == "mean":
-        counted = attach_scalar(metrics, metrics.agg(F.count(F.lit(1)).alias("__k")))
-        return counted.select("model", (F.lit(1.0) / F.col("__k")).alias("weight"))
-    if mode != "inverse_mae":
+    """Per-model weights: inverse-MAE shares (zero-MAE models share the weight), or equal.
+
+    The metrics, a row per model, are gathered into one array, so they are computed once.
+    """
+    if mode not in ("mean", "inverse_mae"):
         raise ValueError(f"unknown blend mode {mode}")
-    totals = metrics.agg(
-        F.sum(F.when(F.col("mae") > 0, F.lit(1.0) / F.col("mae"))).alias("__inv"),
-        F.count(F.when(F.col("mae") == 0, 1)).alias("__zero"),
-    )
-    m = attach_scalar(metrics, totals)
-    w = F.when(F.col("__zero") > 0, F.when(F.col("mae") == 0, F.lit(1.0) / F.col("__zero")).otherwise(F.lit(0.0))) \
-        .otherwise((F.lit(1.0) / F.col("mae")) / F.col("__inv"))
-    return m.select("model", w.alias("weight"))
+    one = metrics.agg(F.collect_list(F.struct("model", "mae")).alias("m"))
+    best = F.exists("m", lambda x: x["mae"] == 0)
+    share = (lambda x: F.lit(1.0)) if mode == "mean" else (lambda x: F.when(best, (x["mae"] == 0).cast("double")).otherwise(1.0 / x["mae"]))
+    shares = F.transform("m", lambda x: F.struct(x["model"].alias("model"), share(x).alias("share")))
+    one = one.select(shares.alias("m")).withColumn("total", F.aggregate("m", F.lit(0.0), lambda t, x: t + x["share"]))
+    return one.select("total", F.inline("m")).select("model", (F.col("share") / F.col("total")).alias("weight"))
 
 
 def blend_predictions(scored: DataFrame, metrics: DataFrame, mode: str = "inverse_mae", key: str = "id",
@@ -147,32 +140,25 @@ def qualifying_learners(trees: int = 200, seed: int = 42) -> dict:
 def lap_learners(trees: int = 200, seed: int = 42) -> dict:
     """Three boosters that differ in seed and sampling."""
     return {
-        "booster_1": GBTRegressor(maxIter=trees, maxDepth=6, stepSize=0.1, seed=seed, maxBins=64),
-        "booster_2": GBTRegressor(maxIter=trees, maxDepth=6, stepSize=0.1, subsamplingRate=0.8,
-                                  featureSubsetStrategy="0.8", seed=seed + 1, maxBins=64),
-        "booster_3": GBTRegressor(maxIter=trees, maxDepth=6, stepSize=0.1, subsamplingRate=0.9,
-                                  featureSubsetStrategy="0.9", seed=seed + 2, maxBins=64),
+        "model_1": GBTRegressor(maxIter=trees, maxDepth=6, stepSize=0.1, seed=seed, maxBins=64),
+        "model_2": GBTRegressor(maxIter=trees, maxDepth=6, stepSize=0.1, subsamplingRate=0.8,
+                                featureSubsetStrategy="0.8", seed=seed + 1, maxBins=64),
+        "model_3": GBTRegressor(maxIter=trees, maxDepth=6, stepSize=0.1, subsamplingRate=0.9,
+                                featureSubsetStrategy="0.9", seed=seed + 2, maxBins=64),
     }
 
 
-def fit_ensemble(train: DataFrame, valid: DataFrame, features, label: str, learners: dict, key: str,
-                 blend: str = "inverse_mae", parallel: bool = True) -> Ensemble:
-    """Fit every learner on ``train``, measure it on ``valid`` and derive blend weights.
-
-    Learners are fitted concurrently (independent Spark jobs share the cluster).
-    """
-    t = training_frame(train, features, label, key)
+def fit_all(learners: dict, rows: DataFrame) -> dict:
+    """Fit every learner on (features, label) rows, concurrently, as independent Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(learners)) as pool:
+        return dict(zip(learners, pool.map(lambda x: x.setLabelCol("label").setFeaturesCol("features").fit(rows), learners.values()), strict=True))
 
-    def fit(item):
-        name, learner = item
-        return name, learner.setLabelCol("label").setFeaturesCol("features").fit(t)
 
-    if parallel:
-        with ThreadPoolExecutor(max_workers=len(learners)) as pool:
-            fitted = dict(pool.map(fit, learners.items()))
-    else:
-        fitted = dict(map(fit, learners.items()))
-    fitted = {name: fitted[name] for name in learners}
+def fit_ensemble(train: DataFrame, valid: DataFrame, features, label: str, learners: dict, key: str,
+                 blend: str = "inverse_mae") -> Ensemble:
+    """Fit every learner on ``train``, measure it on ``valid`` and derive blend weights."""
+    t = training_frame(train, features, label, key)
+    fitted = fit_all(learners, t)
     ens = Ensemble(features=tuple(features), models=fitted)
     v = valid.select(key, label, *features)
     scored = ens.score(v, key).join(v.select(key, F.col(label).alias("y")), key)
@@ -222,23 +208,28 @@ def feature_importance(model, names) -> DataFrame:
     return spark.createDataFrame(rows, "feature STRING, importance DOUBLE, rank INT")
 
 
+def first_trees(model: GBTRegressionModel, trees: int) -> GBTRegressionModel:
+    """A fitted booster cut to its first trees; boosting adds trees one by one, so it equals a shorter fit."""
+    own, jvm = model._java_obj, SparkContext._active_spark_context._jvm
+    kept = SparkContext._gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, trees)
+    weights = SparkContext._gateway.new_array(jvm.double, trees)
+    for i in range(trees):
+        kept[i], weights[i] = own.getTree(i), own.treeWeights()[i]
+    cut = GBTRegressionModel(jvm.org.apache.spark.ml.regression.GBTRegressionModel(model.uid, kept, weights))
+    return cut.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
+
+
 def early_stopped_booster(train: DataFrame, valid: DataFrame, features, label: str, max_trees: int = 200,
                           patience: int = 20, seed: int = 42, key: str | None = None):
     """A booster like 'booster_a' that stops when validation error has not improved for ``patience`` trees.
 
     The full ensemble is fitted once; the validation error after each tree
-    comes from ``evaluateEachIteration``, and the model is refitted with the
-    chosen number of trees (tree i depends only on the seed and trees < i).
+    comes from ``evaluateEachIteration``, and the trees after the best one are cut off.
     Returns (model, trees_used).
     """
     t = training_frame(train, features, label, key)
     v = training_frame(valid, features, label, key)
-
-    def learner(n):
-        return GBTRegressor(maxIter=n, maxDepth=6, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-                            seed=seed, maxBins=64)
-
-    full = learner(max_trees).fit(t)
+    full = qualifying_learners(max_trees, seed)["booster_a"].setLabelCol("label").fit(t)
     errors = full.evaluateEachIteration(v, "squared")
     best_i, best = 0, float("inf")
     for i, e in enumerate(errors):
@@ -246,8 +237,6 @@ def early_stopped_booster(train: DataFrame, valid: DataFrame, features, label: s
             best, best_i = e, i
         elif i - best_i >= patience:
             break
-    trees = best_i + 1
-    model = full if trees == max_trees else learner(trees).fit(t)
     t.unpersist()
     v.unpersist()
-    return model, trees
+    return first_trees(full, best_i + 1), best_i + 1

@@ -210,24 +210,19 @@ def grid_summary(grid: DataFrame) -> DataFrame:
 
 
 def race_times_from_laps(laps: DataFrame, session: str = "Race") -> DataFrame:
-    """Stand-in race times: a driver's summed lap times when they ran the full distance with every lap timed.
+    """Race times by the session clock: from the race's first lap start to the end of a car's last lap.
 
-    Laps are deduplicated by number, then reduced per driver; both steps are
-    partially aggregated before their shuffles.
+    NULL for cars that didn't run the full distance or whose last lap has no time. Earlier
+    laps need no time, as the clock runs on. Laps are reduced to one row per car before
+    the only shuffle; the window then sees the cars of one race.
     """
-    rows = laps.filter(F.col("session") == session)
-    per_lap = rows.groupBy("year", "round", "Driver", "LapNumber").agg(F.max("LapTime").alias("t"),
-                                                                     F.count("LapTime").alias("timed"))
-    per_driver = per_lap.groupBy("year", "round", "Driver").agg(
-        F.sum("t").alias("total"), F.max("LapNumber").alias("last_lap"),
-        F.count(F.when(F.col("timed") == 0, 1)).alias("untimed"),
-    )
-    session_laps = Window.partitionBy("year", "round")
-    full = F.col("last_lap") == F.max("last_lap").over(session_laps)
-    return per_driver.select(
-        "year", "round", "Driver",
-        F.when(full & (F.col("untimed") == 0), F.col("total")).cast("long").alias("time_ms"),
-    )
+    last = F.max(F.struct("LapNumber", "ingested_at", "LapStartDate", "LapTime"))
+    cars = laps.filter(F.col("session") == session).groupBy("year", "round", "Driver").agg(
+        last.alias("last"), F.min("LapStartDate").alias("first_start"))
+    race = Window.partitionBy("year", "round")
+    full = F.col("last.LapNumber") == F.max("last.LapNumber").over(race)
+    until_last = (F.unix_micros("last.LapStartDate") - F.unix_micros(F.min("first_start").over(race))) / F.lit(1000)
+    return cars.select("year", "round", "Driver", F.when(full, F.floor(until_last) + F.col("last.LapTime")).alias("time_ms"))
 
 
 def classify_race(times: DataFrame, group: tuple = ("year", "round"), driver: str = "Driver",

@@ -28,7 +28,7 @@ def _jobs() -> dict:
                "describe_tables", "table_samples", "table_stats", "apply_corrections"),
         modelling: ("qualifying_features", "race_features", "training_set", "encode_categories", "impute_means",
                     "lap_model_features", "split_dataset", "standardize", "regression_metrics",
-                    "blend_predictions", "fit_qualifying_ensemble", "fit_qualifying_single", "fit_lap_ensemble",
+                    "blend_predictions", "fit_qualifying_ensemble", "fit_qualifying_single", "fit_lap_ensemble", "predict_lap_times",
                     "feature_importance", "predict_qualifying", "predict_race"),
     }
     return {name: getattr(module, name) for module, names in groups.items() for name in names}

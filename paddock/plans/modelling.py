@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators import features as feat
-from paddock.operators import indices, models, season, timing
+from paddock.operators import indices, lapmodel, models, season, timing
 from paddock.plans.reports import AS_OF
 from paddock.session import ensure_checkpoint_dir, scratch_path
 from paddock.sources import sinks
@@ -108,17 +108,10 @@ def qualifying_features(spark: SparkSession, source: str, circuit: str | None =
                                     t.weather_samples, target_year, circuit, LOOKBACK)
 
 
-def training_set_full(spark: SparkSession, source: str, circuit: str | None = None,
-                      target_year: int = TARGET_YEAR) -> DataFrame:
-    return feat.training_set(qualifying_features(spark, source, circuit, target_year), target_year, LOOKBACK)
-
-
-def training_set(spark: SparkSession, source: str) -> DataFrame:
+def training_set(spark: SparkSession, source: str, circuit: str | None = None,
+                 target_year: int = TARGET_YEAR) -> DataFrame:
     """Six labelled past seasons stacked with the unlabelled target season."""
-    return training_set_full(spark, source).select(
-        "year", "driver_id", "team", "championship_position", "overall_driver_index", "car_quali_index",
-        "rainfall", "qualifying_time_s", "is_target",
-    )
+    return feat.training_set(qualifying_features(spark, source, circuit, target_year), target_year, LOOKBACK)
 
 
 def race_features(spark: SparkSession, source: str, circuit: str | None = None,
@@ -192,7 +185,7 @@ def _row_key() -> F.Column:
 def prepared_qualifying(spark: SparkSession, source: str, circuit: str | None = None,
                         target_year: int = TARGET_YEAR, fit_codes_on: str = "all") -> DataFrame:
     """Training set with codes, mean-filled features, a row key and the split column."""
-    ts = training_set_full(spark, source, circuit, target_year).withColumn("key", _row_key())
+    ts = training_set(spark, source, circuit, target_year).withColumn("key", _row_key())
     ts = feat.split_dataset(ts, F.col("key"), target_year, 0.2, SEED, scoring=F.col("is_target"))
     code_rows = ts if fit_codes_on == "all" else ts.filter(F.col("split") == "train")
     codes = feat.encode_categories(code_rows, ["driver_id", "team"])
@@ -287,21 +280,44 @@ def predict_qualifying(spark: SparkSession, source: str, out_dir: str | None = N
 
 # ------------------------------------------------------------------ lap model
 
-def fit_lap_ensemble(spark: SparkSession, source: str) -> DataFrame:
-    """Three boosters on the 25 standardized lap features, blended as a plain mean."""
-    rows = lap_model_features(spark, source).filter(F.col("lap_time_s").isNotNull())
-    key = F.concat_ws("|", *[F.col(c).cast("string") for c in ("year", "driver_id", "team", "LapNumber")])
-    rows = rows.withColumn("key", key)
-    rows = feat.split_dataset(rows, F.col("key"), TARGET_YEAR, 0.2, SEED, scoring=F.lit(False))
-    cols = list(feat.LAP_MODEL_FEATURES)
-    rows = feat.impute_means(rows, {c: c for c in cols}, "split")
-    rows = feat.standardize(rows, cols, F.col("split") == "train", cols).cache()
-    train = rows.filter(F.col("split") == "train")
-    valid = rows.filter(F.col("split") == "validation")
-    ens = models.fit_ensemble(train, valid, feat.LAP_MODEL_FEATURES, "lap_time_s", models.lap_learners(TREES, SEED),
-                              "key", blend="mean")
-    report = models.ensemble_report(ens).unionByName(models.blend_report(ens, valid, "key", "lap_time_s"))
-    return report
+def _saved_lap_model(spark: SparkSession, source: str, trees: int = TREES) -> tuple[str, DataFrame]:
+    """Fit and save the lap model; returns its folder and the labelled rows with their split.
+
+    Within a session, equal labelled rows use the saved model again.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = race_features(spark, source).checkpoint()
+    codes = feat.encode_categories(rows, list(feat.LAP_CATEGORIES))
+    laps = feat.lap_model_features(rows, codes).filter(F.col("lap_time_s").isNotNull())
+    laps = laps.withColumn("key", F.concat_ws("|", "year", "driver_id", "team", F.col("LapNumber").cast("int")))
+    laps = feat.split_dataset(laps, F.col("key"), TARGET_YEAR, 0.2, SEED, scoring=F.lit(False)).checkpoint()
+    known = F.xxhash64(*laps.columns).cast("decimal(38,0)")
+    key = ("laps", spark.sparkContext.applicationId, trees, SEED, *laps.agg(F.count("*"), F.sum(known)).first())
+    if key not in _FITS:
+        _FITS[key] = lapmodel.fit(laps, codes, models.lap_learners(trees, SEED)).save(scratch_path(spark, "lap-model"))
+    return _FITS[key], laps
+
+
+def fit_lap_ensemble(spark: SparkSession, source: str, trees: int = TREES) -> DataFrame:
+    """Held-out errors of three boosters on the 25 scaled lap features, of their plain mean and of a baseline."""
+    path, laps = _saved_lap_model(spark, source, trees)
+    return lapmodel.report(lapmodel.LapModel.load(spark, path), laps)
+
+
+def predict_lap_times(spark: SparkSession, source: str, model_path: str | None = None, trees: int = TREES) -> DataFrame:
+    """Expected race lap time of every driver of the target season at the next circuit, fastest first.
+
+    Scores with the lap model saved in ``model_path``; without one, fits and saves it first.
+    A driver with several teams is scored for the one of their latest championship row.
+    """
+    model = lapmodel.LapModel.load(spark, model_path or _saved_lap_model(spark, source, trees)[0])
+    rows = feat.lap_model_features(race_features(spark, source).filter(F.col("year") == TARGET_YEAR), model.codes)
+    entries = Catalog(spark, source).drivers_championship.filter(F.col("year") == TARGET_YEAR)
+    latest = entries.groupBy("driver_id", F.col("constructors").alias("team")).agg(F.max("id").alias("latest"))
+    one = rows.join(latest, ["driver_id", "team"]).groupBy("driver_id").agg(F.max_by(F.struct(*rows.columns), "latest").alias("r"))
+    scored = model.forecast(one.select("r.*")).withColumn("predicted_lap_ms", F.round(F.col("blend") * 1000).cast("long"))
+    order = Window.partitionBy("year").orderBy("predicted_lap_ms", "driver_id")  # one season's drivers
+    return scored.select(F.row_number().over(order).cast("int").alias("position"), "driver", "driver_id", F.col("team").alias("constructor"), "predicted_lap_ms")
 
 
 # ---------------------------------------------------------------- race forecast

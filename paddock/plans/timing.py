@@ -65,16 +65,16 @@ FROM r WHERE rk <= 5
 
 CLASSIFY_RACE_SQL = """
 WITH laps AS (
-  SELECT DISTINCT year, round, Driver, LapNumber, LapTime FROM lap_times WHERE session = 'Race'
-), d AS (
-  SELECT year, round, Driver, sum(LapTime) AS total, max(LapNumber) AS last_lap,
-         count(*) FILTER (WHERE LapTime IS NULL) AS untimed
-  FROM laps GROUP BY year, round, Driver
+  SELECT DISTINCT year, round, Driver, LapNumber, LapTime, LapStartDate FROM lap_times WHERE session = 'Race'
+), race AS (
+  SELECT year, round, min(LapStartDate) AS start, max(LapNumber) AS distance FROM laps GROUP BY year, round
+), car AS (
+  SELECT year, round, Driver, max(LapNumber) AS last_lap FROM laps GROUP BY year, round, Driver
 ), t AS (
-  SELECT year, round, Driver,
-         CASE WHEN last_lap = max(last_lap) OVER (PARTITION BY year, round) AND untimed = 0
-              THEN CAST(total AS BIGINT) END AS time_ms
-  FROM d
+  SELECT car.year, car.round, car.Driver,
+         CASE WHEN last_lap = distance THEN (epoch_us(laps.LapStartDate) - epoch_us(start)) // 1000 + laps.LapTime END AS time_ms
+  FROM car JOIN race USING (year, round)
+  JOIN laps ON laps.year = car.year AND laps.round = car.round AND laps.Driver = car.Driver AND laps.LapNumber = last_lap
 ), ranked AS (
   SELECT *, CASE WHEN time_ms IS NOT NULL THEN
            row_number() OVER (PARTITION BY year, round ORDER BY time_ms ASC NULLS LAST, Driver) END AS position
@@ -204,7 +204,7 @@ def grid_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def classify_race(spark: SparkSession, source: str) -> DataFrame:
-    """Classification of every race from stand-in total times built from the lap table."""
+    """Classification of every race from total times by the session clock."""
     return timing.classify_race(timing.race_times_from_laps(Catalog(spark, source).lap_times))
 
 

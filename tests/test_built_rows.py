@@ -205,3 +205,18 @@ def test_latest_laps_and_positions_that_are_not_numbers(spark):
     weather = spark.createDataFrame([], schemas.WEATHER_SAMPLES)
     (row,) = timing.enrich_laps(laps, feed, weather).collect()
     assert (row.LapTime, row.finish_position, row.grid_position, row.full_name) == (82_000, None, None, "Ann A")
+
+
+def test_race_times_follow_the_clock(spark):
+    at = lambda s: dt.datetime(2024, 5, 5, 15, 0, 0) + dt.timedelta(seconds=s)
+    laps = [  # Driver, LapNumber, LapStartDate, LapTime
+        ("AAA", 1, at(0), None), ("AAA", 2, at(100), 90_000), ("AAA", 3, at(190), 91_500),  # 190 s to the last lap, then 91.5 s
+        ("BBB", 1, at(0.5), 99_000), ("BBB", 2, at(99.5), 89_000), ("BBB", 3, at(188.5), 93_000),
+        ("CCC", 1, at(1), 95_000), ("CCC", 2, at(96), 95_000),  # a lap down
+        ("DDD", 1, at(1), 95_000), ("DDD", 2, at(96), 95_000), ("DDD", 3, at(191), None),  # last lap untimed
+    ]
+    rows = [(2024, 9, "Race", d, n, start, t, at(9999)) for d, n, start, t in laps + laps[4:6]]
+    rows += [(2024, 9, "Sprint", "AAA", 1, at(-500), 1, at(9999))]
+    frame = spark.createDataFrame(rows, "year int, round int, session string, Driver string, LapNumber int, LapStartDate timestamp, LapTime long, ingested_at timestamp")
+    got = {r.Driver: (r.time_ms, r.position, r.points, r.status) for r in timing.classify_race(timing.race_times_from_laps(frame)).collect()}
+    assert got == {"AAA": (281_500, 1, 25, "Finished"), "BBB": (281_500, 2, 18, "Finished"), "CCC": (None, None, 0, "DNF"), "DDD": (None, None, 0, "DNF")}

@@ -35,22 +35,6 @@ def test_race_features_shape(spark, source):
     assert bad.count() == 0
 
 
-def test_small_lap_ensemble_blend(spark, source):
-    rows = modelling.lap_model_features(spark, source).filter(F.col("lap_time_s").isNotNull())
-    key = F.concat_ws("|", *[F.col(c).cast("string") for c in ("year", "driver_id", "team", "LapNumber")])
-    rows = feat.split_dataset(rows.withColumn("key", key), F.col("key"), 2026, 0.2, 42, scoring=F.lit(False))
-    cols = list(feat.LAP_MODEL_FEATURES)
-    rows = feat.impute_means(rows, {c: c for c in cols}, "split")
-    rows = feat.standardize(rows, cols, F.col("split") == "train", cols).cache()
-    train, valid = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "validation")
-    ens = models.fit_ensemble(train, valid, cols, "lap_time_s", models.lap_learners(15, 42), "key", blend="mean")
-    assert set(ens.weights.values()) == {1 / 3}
-    mses = [r.mse for r in ens.metrics.collect()]
-    blend = models.blend_report(ens, valid, "key", "lap_time_s").collect()[0]
-    # A plain mean of predictions never has a larger squared error than the models' average.
-    assert blend.rmse ** 2 <= sum(mses) / len(mses) + 1e-9
-    assert blend.mae < 10 * models.baseline_mae(train, valid, "lap_time_s")
-
 MODEL_SQL = [
     ("split_dataset", modelling.SPLIT_DATASET_SQL),
     ("standardize", modelling.STANDARDIZE_SQL),

@@ -44,3 +44,11 @@ def test_season_filter_reaches_the_scan(spark, source):
     plan = physical(indices.team_race_index(spark, source).filter(F.col("year") == 2020))
     assert "EqualTo(year,2020)" in plan
     assert "ReadSchema: struct<year:int,constructor:string,finish_position:int,status:string,points:decimal(8,2)>" in plan
+
+
+def test_laps_of_one_circuit_are_read_alone(spark, source):
+    """The events at the circuit reach the lap scan as a pushed filter, so it is below every exchange."""
+    plan = modelling.race_features(spark, source)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan" in line and "lap_times" in line)
+    pushed = scan.split("PushedFilters: ")[1]
+    assert "(round," in pushed and "Or(" in pushed
