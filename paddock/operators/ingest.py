@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.functions.points import points_for
 from paddock.functions.timing import is_duration, is_missing_duration, parse_duration_ms, strip
-from paddock.operators.common import attach_scalar, truncated_int
+from paddock.operators.common import truncated_int
 
 DEFAULT_AS_OF = dt.date(2026, 9, 20)
 DEFAULT_SPRINT_FORMATS = ("sprint", "sprint_shootout")
@@ -47,8 +47,8 @@ def latest_copies(feed: DataFrame, session: str | Column | None = None) -> DataF
     return grouped.select("year", "round", "session", "Abbreviation", "r.*")
 
 
-def ingest_race_results(feed: DataFrame, schedule: DataFrame, sprint: bool = False) -> DataFrame:
-    """Landed race (or sprint) rows as race-result rows with points and fastest-lap columns."""
+def ingest_race_results(feed: DataFrame, schedule: DataFrame, sprint: bool = False, keep: tuple = ()) -> DataFrame:
+    """Landed race (or sprint) rows as race-result rows with points and fastest-lap columns, and the feed's columns ``keep``."""
     session = "Sprint" if sprint else "Race"
     rows = latest_copies(feed, session).join(schedule_events(schedule), ["year", "round"])
     finish = truncated_int("Position")
@@ -64,11 +64,12 @@ def ingest_race_results(feed: DataFrame, schedule: DataFrame, sprint: bool = Fal
         parse_duration_ms(F.col("FastestLapTime")).alias("fastest_lap_time_ms"),
         F.when(~F.isnan("FastestLapSpeed"), F.round(F.col("FastestLapSpeed").cast("decimal(20,10)"), 3))
         .cast("decimal(6,3)").alias("fastest_lap_speed_kph"),
+        *keep,
     ).withColumnRenamed("Status", "status")
 
 
-def ingest_qualifying_results(feed: DataFrame, schedule: DataFrame, sprint: bool = False) -> DataFrame:
-    """Landed qualifying (or sprint qualifying) rows as qualifying-result rows; one schema for both."""
+def ingest_qualifying_results(feed: DataFrame, schedule: DataFrame, sprint: bool = False, keep: tuple = ()) -> DataFrame:
+    """Landed qualifying (or sprint qualifying) rows as qualifying-result rows, and the feed's columns ``keep``; one schema for both."""
     session = "Sprint Qualifying" if sprint else "Qualifying"
     rows = latest_copies(feed, session).join(schedule_events(schedule), ["year", "round"])
     return rows.select(
@@ -79,34 +80,24 @@ def ingest_qualifying_results(feed: DataFrame, schedule: DataFrame, sprint: bool
         parse_duration_ms(F.col("Q1")).alias("q1_time_ms"),
         parse_duration_ms(F.col("Q2")).alias("q2_time_ms"),
         parse_duration_ms(F.col("Q3")).alias("q3_time_ms"),
+        *keep,
     )
 
 
-def ingest_session(feed: DataFrame, schedule: DataFrame, target: str) -> DataFrame:
+def ingest_session(feed: DataFrame, schedule: DataFrame, target: str, keep: tuple = ()) -> DataFrame:
     """Mapped rows for one target table."""
     return {
-        "race_results": lambda: ingest_race_results(feed, schedule, False),
-        "sprint_race_results": lambda: ingest_race_results(feed, schedule, True),
-        "qualifying_results": lambda: ingest_qualifying_results(feed, schedule, False),
-        "sprint_qualifying_results": lambda: ingest_qualifying_results(feed, schedule, True),
+        "race_results": lambda: ingest_race_results(feed, schedule, False, keep),
+        "sprint_race_results": lambda: ingest_race_results(feed, schedule, True, keep),
+        "qualifying_results": lambda: ingest_qualifying_results(feed, schedule, False, keep),
+        "sprint_qualifying_results": lambda: ingest_qualifying_results(feed, schedule, True, keep),
     }[target]()
 
 
-def high_water_marks(targets: dict[str, DataFrame]) -> DataFrame:
-    """Latest (year, round) of each result table; (2018, 0) when empty."""
-    parts = []
-    for name in RESULT_TARGETS:
-        df = targets[name]
-        mark = df.agg(F.max(F.struct("year", "round")).alias("m"))
-        parts.append(mark.select(
-            F.lit(name).alias("target"),
-            F.coalesce(F.col("m.year"), F.lit(EMPTY_MARK[0])).cast("int").alias("year"),
-            F.coalesce(F.col("m.round"), F.lit(EMPTY_MARK[1])).cast("int").alias("round"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def high_water_marks(spark: SparkSession, newest: dict[str, tuple[int, int] | None]) -> DataFrame:
+    """Latest (year, round) of each result table as rows; (2018, 0) for an empty one."""
+    rows = [(name, *(newest[name] or EMPTY_MARK)) for name in RESULT_TARGETS]
+    return spark.createDataFrame(rows, "target string, year int, round int")
 
 
 def pending_sessions(schedule: DataFrame, marks: DataFrame | None, feed: DataFrame,
@@ -144,7 +135,10 @@ def schema_targets():
 
 
 def feed_validation(feed: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Landed rows ingest cannot use, one row per (row, reason); exact repeats give one row."""
+    """Landed rows ingest cannot use, one row per (row, reason); exact repeats give one row.
+
+    Of a feed read from text, which has a column ``error``, broken records have that as their reason.
+    """
     known = schedule.filter(F.col("RoundNumber").isNotNull()).select(
         "year", F.col("RoundNumber").alias("round"), F.lit(True).alias("known_event")
     ).distinct()
@@ -158,6 +152,8 @@ def feed_validation(feed: DataFrame, schedule: DataFrame) -> DataFrame:
         F.when(F.col("known_event").isNull(), F.lit("unknown_event")),
         F.when(bad_time, F.lit("bad_time")),
     )
+    if "error" in feed.columns:
+        reasons = F.when(F.col("error").isNotNull(), F.array("error")).otherwise(reasons)
     flagged = rows.select(
         "year", "round", "session", "DriverNumber", "ingested_at",
         F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
@@ -183,8 +179,8 @@ def new_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
     return batch.join(stored, ["year", "round", "driver_id"], "left_anti")
 
 
-def assign_ids(rows: DataFrame, start_after: DataFrame) -> DataFrame:
-    """Give rows distinct ids above ``start_after.max_id``, deterministically.
+def assign_ids(rows: DataFrame, start_after: int | None) -> DataFrame:
+    """Give rows distinct ids above ``start_after`` (the greatest existing id), deterministically.
 
     Ids are numbered per (year, round) by driver_id; each session's offset is a
     running count over the (small) per-session counts, so no global sort or
@@ -197,6 +193,5 @@ def assign_ids(rows: DataFrame, start_after: DataFrame) -> DataFrame:
         (F.sum("__n").over(Window.orderBy("year", "round").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
     )
     out = keyed.join(offsets, ["year", "round"])
-    out = attach_scalar(out, start_after)
-    ident = F.coalesce("max_id", F.lit(0)) + F.coalesce("__off", F.lit(0)) + F.col("__local")
-    return out.withColumn("id", ident.cast("long")).drop("__local", "__off", "max_id")
+    ident = F.lit(start_after or 0) + F.coalesce("__off", F.lit(0)) + F.col("__local")
+    return out.withColumn("id", ident.cast("long")).drop("__local", "__off")

@@ -25,7 +25,7 @@ def _jobs() -> dict:
         championship: ("refresh_standings", "backtest_race_forecast"),
         feed: ("load_tables", "read_session_feed", "high_water_marks", "pending_sessions", "ingest_race_results",
                "ingest_qualifying_results", "feed_validation", "dedupe_result_tables", "export_report", "run_sql",
-               "describe_tables", "table_samples", "table_stats", "apply_corrections"),
+               "describe_tables", "table_samples", "table_stats", "apply_corrections", "live_results_sync", "read_only_sql"),
         modelling: ("qualifying_features", "race_features", "training_set", "encode_categories", "impute_means",
                     "lap_model_features", "split_dataset", "standardize", "regression_metrics",
                     "blend_predictions", "fit_qualifying_ensemble", "fit_qualifying_single", "fit_lap_ensemble", "predict_lap_times",

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.operators import catalog, ingest, repair, season
+from paddock.plans.loading import stored_marks
 from paddock.session import scratch_path
 from paddock.sources import sinks
 from paddock.sources.tables import Catalog, load_tables as scan_table, read_session_feed as scan_feed
 from paddock.sources.tables import read_table
+from paddock.sources.textfeeds import read_text_feed
+from paddock.streaming import sync
+from paddock.streaming.catchup import landed_sessions
 
 LOAD_TABLES_SQL = "SELECT * FROM race_results"
 
@@ -67,6 +71,22 @@ WHERE finish_position = 1
 GROUP BY driver
 """
 WINS_SINCE_ARGS = {"since": 2010}
+# Questions and mistakes of an assistant; the third only looks like a command.
+ASSISTANT_SCRIPT = (
+    "SELECT * FROM race_results WHERE year = :year",
+    "WITH w AS (SELECT driver_id FROM race_results WHERE finish_position = 1) SELECT DISTINCT driver_id FROM w",
+    "SELECT 'DROP TABLE race_results' AS note",
+    "DROP TABLE race_results",
+    "INSERT INTO race_results SELECT * FROM race_results",
+    "create table copied as select * from race_results",
+    "SELECT * FROM no_such_table",
+    "SELECT count(*) FROM race_results",
+)
+READ_ONLY_CHECK_SQL = """
+SELECT 1 AS number, 'answered' AS verdict, count(*) AS row_count FROM race_results WHERE year = 2025
+UNION ALL SELECT 2, 'answered', count(DISTINCT driver_id) FROM race_results WHERE finish_position = 1
+UNION ALL VALUES (3, 'answered', 1), (4, 'refused', NULL), (5, 'refused', NULL), (6, 'refused', NULL), (7, 'failed', NULL), (8, 'answered', 1)
+"""
 WINS_SINCE_CHECK_SQL = WINS_SINCE_SQL.replace(":since", "2010")
 
 
@@ -80,18 +100,31 @@ def read_session_feed(spark: SparkSession, source: str) -> DataFrame:
     return scan_feed(spark, source, "event_schedule")
 
 
+def landed_text_feeds(spark: SparkSession, folders: dict[str, str], quarantine: str | None = None) -> DataFrame:
+    """Session results from text feeds, ``{format: folder}``, with ``format`` and ``error``.
+
+    The text of every broken record is written to ``quarantine`` with its format and reason.
+    """
+    rows = None
+    for fmt, path in folders.items():
+        part = read_text_feed(spark, path, fmt).withColumn("format", F.lit(fmt))
+        rows = part if rows is None else rows.unionByName(part)
+    rows.filter(F.col("error").isNotNull()).select("format", "error", "broken_text").write.mode("append").parquet(quarantine or scratch_path(spark, "broken-records"))
+    return rows.select("format", *schemas.SESSION_RESULTS.fieldNames(), "error")
+
+
 def _targets(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     t = Catalog(spark, source)
     return {name: t.table(name) for name in ingest.RESULT_TARGETS}
 
 
 def high_water_marks(spark: SparkSession, source: str) -> DataFrame:
-    return ingest.high_water_marks(_targets(spark, source))
+    return stored_marks(spark, source)
 
 
 def pending_sessions(spark: SparkSession, source: str) -> DataFrame:
     t = Catalog(spark, source)
-    marks = ingest.high_water_marks(_targets(spark, source))
+    marks = stored_marks(spark, source)
     return ingest.pending_sessions(t.event_schedule, marks, t.session_results, ingest.DEFAULT_AS_OF)
 
 
@@ -119,11 +152,21 @@ def feed_validation(spark: SparkSession, source: str, quarantine: str | None = N
     return spark.read.schema(bad.schema).parquet(quarantine)
 
 
+def _own_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The seven stored tables in a session of their own, so that views made there don't replace the caller's."""
+    t = Catalog(spark.newSession(), source)
+    return {name: t.table(name) for name in schemas.STORED_TABLES}
+
+
 def run_sql(spark: SparkSession, source: str, sql: str = WINS_SINCE_SQL, args: dict | None = None) -> DataFrame:
-    """Ad-hoc SQL with named parameters over the seven stored tables."""
-    t = Catalog(spark, source)
-    tables = {name: t.table(name) for name in schemas.STORED_TABLES}
-    return catalog.run_sql(spark, tables, sql, WINS_SINCE_ARGS if args is None else args)
+    """Ad-hoc SQL with named parameters over the seven stored tables; it can only read."""
+    return catalog.run_sql(_own_tables(spark, source), sql, WINS_SINCE_ARGS if args is None else args)
+
+
+def read_only_sql(spark: SparkSession, source: str, statements: tuple = ASSISTANT_SCRIPT, args: dict | None = None) -> DataFrame:
+    """Verdict on each statement of a chat assistant's script, and how many rows the answered ones return."""
+    found = catalog.run_script(_own_tables(spark, source), list(statements), {"year": 2025} if args is None else args)
+    return spark.createDataFrame(found, "number int, verdict string, row_count long")
 
 
 def describe_tables(spark: SparkSession, source: str, samples: str | None = None) -> DataFrame:
@@ -196,3 +239,13 @@ def apply_corrections(spark: SparkSession, source: str, dest: str | None = None)
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def live_results_sync(spark: SparkSession, source: str, log: str | None = None, dest: str | None = None) -> DataFrame:
+    """Bring the four result tables in step with the landed sessions, read as a stream.
+
+    Writes them to ``dest`` and returns the cars added and corrected. With the ``log`` of an earlier
+    run, only files that landed since are read.
+    """
+    log, dest = log or scratch_path(spark, "results-sync"), dest or scratch_path(spark, "synced-results")
+    return sync.sync_results(spark, landed_sessions(source), Catalog(spark, source).event_schedule, _targets(spark, source), log, dest)

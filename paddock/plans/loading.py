@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.operators import ingest
+from paddock.sources.footers import newest_round
 from paddock.sources.sinks import append_results
 from paddock.sources.tables import read_table
 
@@ -18,6 +19,11 @@ def target_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, warehouse, t, schemas.STORED_TABLES[t]) for t in ingest.RESULT_TARGETS}
 
 
+def stored_marks(spark: SparkSession, source: str) -> DataFrame:
+    """High-water marks of the result tables under ``source``, from their Parquet footers."""
+    return ingest.high_water_marks(spark, {t: newest_round(spark, source, t) for t in ingest.RESULT_TARGETS})
+
+
 def incremental_load(spark: SparkSession, feed: DataFrame, schedule: DataFrame, warehouse: str,
                      as_of: dt.date = ingest.DEFAULT_AS_OF, backfill: bool = False,
                      sprint_formats: tuple = ingest.DEFAULT_SPRINT_FORMATS,
@@ -32,7 +38,7 @@ def incremental_load(spark: SparkSession, feed: DataFrame, schedule: DataFrame,
     rejects are left out; else, unreadable values of theirs become NULL.
     """
     feed = ingest.usable_feed(feed, schedule) if usable_only else feed
-    marks = None if backfill else ingest.high_water_marks(target_tables(spark, warehouse))
+    marks = None if backfill else stored_marks(spark, warehouse)
     pending = ingest.pending_sessions(schedule, marks, feed, as_of, sprint_formats, backfill).cache()
 
     def load(target: str) -> DataFrame:

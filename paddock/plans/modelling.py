@@ -100,26 +100,34 @@ def default_circuit(spark: SparkSession, source: str, target_year: int = TARGET_
     return row[0][0]
 
 
+def _entries(t: Catalog, exclusions: list | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Championship, race and qualifying rows without the excluded (driver, team) pairs."""
+    leave_out = indices.exclude_entries
+    return (leave_out(t.drivers_championship, exclusions, team_col="constructors"), leave_out(t.race_results, exclusions),
+            leave_out(t.qualifying_results, exclusions))
+
+
 def qualifying_features(spark: SparkSession, source: str, circuit: str | None = None,
-                        target_year: int = TARGET_YEAR) -> DataFrame:
+                        target_year: int = TARGET_YEAR, exclusions: list | None = None) -> DataFrame:
     t = Catalog(spark, source)
+    championship, race, quali = _entries(t, exclusions)
     circuit = circuit or default_circuit(spark, source, target_year)
-    return feat.qualifying_features(t.drivers_championship, t.qualifying_results, t.race_results,
-                                    t.weather_samples, target_year, circuit, LOOKBACK)
+    return feat.qualifying_features(championship, quali, race, t.weather_samples, target_year, circuit, LOOKBACK)
 
 
 def training_set(spark: SparkSession, source: str, circuit: str | None = None,
-                 target_year: int = TARGET_YEAR) -> DataFrame:
+                 target_year: int = TARGET_YEAR, exclusions: list | None = None) -> DataFrame:
     """Six labelled past seasons stacked with the unlabelled target season."""
-    return feat.training_set(qualifying_features(spark, source, circuit, target_year), target_year, LOOKBACK)
+    return feat.training_set(qualifying_features(spark, source, circuit, target_year, exclusions), target_year, LOOKBACK)
 
 
 def race_features(spark: SparkSession, source: str, circuit: str | None = None,
-                  target_year: int = TARGET_YEAR) -> DataFrame:
+                  target_year: int = TARGET_YEAR, exclusions: list | None = None) -> DataFrame:
     t = Catalog(spark, source)
+    championship, race, quali = _entries(t, exclusions)
     circuit = circuit or default_circuit(spark, source, target_year)
-    return feat.race_features(t.drivers_championship, t.race_results, t.qualifying_results, t.lap_times,
-                              t.session_results, t.weather_samples, target_year, circuit, LOOKBACK)
+    return feat.race_features(championship, race, quali, t.lap_times, t.session_results, t.weather_samples,
+                              target_year, circuit, LOOKBACK)
 
 
 def lap_model_features(spark: SparkSession, source: str) -> DataFrame:
@@ -183,9 +191,10 @@ def _row_key() -> F.Column:
 
 
 def prepared_qualifying(spark: SparkSession, source: str, circuit: str | None = None,
-                        target_year: int = TARGET_YEAR, fit_codes_on: str = "all") -> DataFrame:
+                        target_year: int = TARGET_YEAR, fit_codes_on: str = "all",
+                        exclusions: list | None = None) -> DataFrame:
     """Training set with codes, mean-filled features, a row key and the split column."""
-    ts = training_set(spark, source, circuit, target_year).withColumn("key", _row_key())
+    ts = training_set(spark, source, circuit, target_year, exclusions).withColumn("key", _row_key())
     ts = feat.split_dataset(ts, F.col("key"), target_year, 0.2, SEED, scoring=F.col("is_target"))
     code_rows = ts if fit_codes_on == "all" else ts.filter(F.col("split") == "train")
     codes = feat.encode_categories(code_rows, ["driver_id", "team"])
@@ -200,13 +209,13 @@ def prepared_qualifying(spark: SparkSession, source: str, circuit: str | None =
 
 
 def qualifying_ensemble(spark: SparkSession, source: str, circuit: str | None = None,
-                        target_year: int = TARGET_YEAR, trees: int = TREES):
+                        target_year: int = TARGET_YEAR, trees: int = TREES, exclusions: list | None = None):
     """(prepared rows, fitted Ensemble) for the qualifying model.
 
     A fit is reused only for training rows that are equal to those it was made from.
     """
     circuit = circuit or default_circuit(spark, source, target_year)
-    ts = prepared_qualifying(spark, source, circuit, target_year)
+    ts = prepared_qualifying(spark, source, circuit, target_year, exclusions=exclusions)
     rows = F.xxhash64(*ts.columns).cast("decimal(38,0)")
     key = (spark.sparkContext.applicationId, trees, SEED, *ts.agg(F.count("*"), F.sum(rows)).first())
     if key not in _FITS:
@@ -219,9 +228,9 @@ def qualifying_ensemble(spark: SparkSession, source: str, circuit: str | None =
     return ts, _FITS[key]
 
 
-def fit_qualifying_ensemble(spark: SparkSession, source: str) -> DataFrame:
+def fit_qualifying_ensemble(spark: SparkSession, source: str, exclusions: list | None = None) -> DataFrame:
     """Validation MAE, RMSE and blend weight of each qualifying model, and of the blend."""
-    ts, ens = qualifying_ensemble(spark, source)
+    ts, ens = qualifying_ensemble(spark, source, exclusions=exclusions)
     valid = ts.filter(F.col("split") == "validation")
     return models.ensemble_report(ens).unionByName(models.blend_report(ens, valid, "key", "qualifying_time_s"))
 
@@ -249,13 +258,13 @@ def fit_qualifying_single(spark: SparkSession, source: str) -> DataFrame:
     return m.select("model", F.lit(trees).cast("int").alias("trees"), "mae", "rmse", "r2")
 
 
-def predict_qualifying(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def predict_qualifying(spark: SparkSession, source: str, out_dir: str | None = None, exclusions: list | None = None) -> DataFrame:
     """Predicted qualifying order of the target season at the chosen circuit.
 
     One row per driver, for the team of their highest-id championship row.
     Writes the grid and the feature importances as CSV under ``out_dir``.
     """
-    ts, ens = qualifying_ensemble(spark, source)
+    ts, ens = qualifying_ensemble(spark, source, exclusions=exclusions)
     dc = Catalog(spark, source).drivers_championship.filter(F.col("year") == TARGET_YEAR)
     team_of = dc.groupBy("driver_id").agg(F.max_by("constructors", "id").alias("team"))
     rows = ts.filter(F.col("split") == "score").join(team_of, ["driver_id", "team"], "left_semi")
@@ -280,13 +289,13 @@ def predict_qualifying(spark: SparkSession, source: str, out_dir: str | None = N
 
 # ------------------------------------------------------------------ lap model
 
-def _saved_lap_model(spark: SparkSession, source: str, trees: int = TREES) -> tuple[str, DataFrame]:
+def _saved_lap_model(spark: SparkSession, source: str, trees: int = TREES, exclusions: list | None = None) -> tuple[str, DataFrame]:
     """Fit and save the lap model; returns its folder and the labelled rows with their split.
 
     Within a session, equal labelled rows use the saved model again.
     """
     ensure_checkpoint_dir(spark)
-    rows = race_features(spark, source).checkpoint()
+    rows = race_features(spark, source, exclusions=exclusions).checkpoint()
     codes = feat.encode_categories(rows, list(feat.LAP_CATEGORIES))
     laps = feat.lap_model_features(rows, codes).filter(F.col("lap_time_s").isNotNull())
     laps = laps.withColumn("key", F.concat_ws("|", "year", "driver_id", "team", F.col("LapNumber").cast("int")))
@@ -298,9 +307,9 @@ def _saved_lap_model(spark: SparkSession, source: str, trees: int = TREES) -> tu
     return _FITS[key], laps
 
 
-def fit_lap_ensemble(spark: SparkSession, source: str, trees: int = TREES) -> DataFrame:
+def fit_lap_ensemble(spark: SparkSession, source: str, trees: int = TREES, exclusions: list | None = None) -> DataFrame:
     """Held-out errors of three boosters on the 25 scaled lap features, of their plain mean and of a baseline."""
-    path, laps = _saved_lap_model(spark, source, trees)
+    path, laps = _saved_lap_model(spark, source, trees, exclusions)
     return lapmodel.report(lapmodel.LapModel.load(spark, path), laps)
 
 

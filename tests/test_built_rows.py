@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.operators import ingest, season, timing
+from paddock.plans.loading import stored_marks
 
 TS1 = dt.datetime(2024, 5, 1, 12, 0)
 TS2 = dt.datetime(2024, 5, 2, 12, 0)
@@ -160,26 +161,23 @@ def test_assign_ids(spark):
     rows = spark.createDataFrame(
         [(2024, 3, "BBB"), (2024, 3, "AAA"), (2024, 1, "CCC"), (2023, 9, "AAA"), (2024, 3, "CCC")],
         "year INT, round INT, driver_id STRING")
-    top = spark.createDataFrame([(41,)], "max_id BIGINT")
-    got = {(r.year, r.round, r.driver_id): r.id for r in ingest.assign_ids(rows, top).collect()}
+    got = {(r.year, r.round, r.driver_id): r.id for r in ingest.assign_ids(rows, 41).collect()}
     # Numbered by session in (year, round) order, then by driver code, starting after the current maximum.
     assert got == {(2023, 9, "AAA"): 42, (2024, 1, "CCC"): 43, (2024, 3, "AAA"): 44, (2024, 3, "BBB"): 45,
                    (2024, 3, "CCC"): 46}
-    again = {(r.year, r.round, r.driver_id): r.id for r in ingest.assign_ids(rows.repartition(3), top).collect()}
+    again = {(r.year, r.round, r.driver_id): r.id for r in ingest.assign_ids(rows.repartition(3), 41).collect()}
     assert again == got
-    empty = spark.createDataFrame([(None,)], "max_id BIGINT")
-    assert sorted(r.id for r in ingest.assign_ids(rows, empty).collect()) == [1, 2, 3, 4, 5]
-
-
-def test_high_water_marks_rows(spark):
-    filled = spark.createDataFrame([(1, 2025, 9), (2, 2026, 2), (3, 2026, 5), (4, 2026, 5)],
-                                   "id BIGINT, year INT, round INT")
-    empty = spark.createDataFrame([], "id BIGINT, year INT, round INT")
-    marks = {r.target: (r.year, r.round) for r in ingest.high_water_marks({
-        "race_results": filled, "qualifying_results": empty, "sprint_race_results": empty,
-        "sprint_qualifying_results": filled.filter("year = 2025")}).collect()}
-    assert marks == {"race_results": (2026, 5), "qualifying_results": (2018, 0),
-                     "sprint_race_results": (2018, 0), "sprint_qualifying_results": (2025, 9)}
+    assert sorted(r.id for r in ingest.assign_ids(rows, None).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_high_water_marks_rows(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 2025, 9), (2, 2026, 2), (3, 2026, 5), (4, 2026, 5)], "id BIGINT, year INT, round INT")
+    tables = {"race_results": rows, "qualifying_results": rows.limit(0), "sprint_race_results": rows.limit(0),
+              "sprint_qualifying_results": rows.filter("year = 2025")}
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert {r.target: (r.year, r.round) for r in stored_marks(spark, str(tmp_path)).collect()} == {
+        "race_results": (2026, 5), "qualifying_results": (2018, 0), "sprint_race_results": (2018, 0), "sprint_qualifying_results": (2025, 9)}
 
 
 def test_durations_never_fail(spark):

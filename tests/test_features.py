@@ -55,3 +55,14 @@ def test_each_lap_once_under_one_team(spark, each_source):
     rows = modelling.race_features(spark, each_source).filter("LapNumber IS NOT NULL")
     repeated = rows.groupBy("year", "driver_id", "LapNumber").count().filter("count > 1")
     assert rows.count() > 0 and repeated.count() == 0
+
+
+def test_excluded_drivers_are_in_no_training_row(spark, source):
+    rows = modelling.training_set(spark, source).cache()
+    one, other = (tuple(r) for r in rows.groupBy("driver", "team").count().orderBy(F.desc("count"), "driver").select("driver", "team").limit(2).collect())
+    out = [(one[0], None), other]
+    left = modelling.training_set(spark, source, exclusions=out)
+    assert 0 < left.count() < rows.count()
+    assert left.filter((F.col("driver") == one[0]) | (F.col("driver") == other[0]) & (F.col("team") == other[1])).count() == 0
+    laps = modelling.race_features(spark, source, exclusions=out)
+    assert laps.filter(F.col("driver") == one[0]).count() == 0 < laps.count()
