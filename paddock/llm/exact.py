@@ -4,7 +4,7 @@ Texts are range-partitioned by sampled splitters and sorted within partitions, o
 disk where memory is short, so that equal texts stand next to each other. Each
 text is then compared in full with its neighbour. The id is part of the splitters:
 a text that a third of all rows share spreads over many partitions, and runs that
-cross a border are joined by comparing the texts at the borders, two a partition.
+cross a border are joined by the lengths and SHA-256 digests of the texts at the borders, two a partition.
 """
 
 from __future__ import annotations
@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from paddock.llm.textbatch import unused_names
 from paddock.session import ensure_checkpoint_dir
 
 SPACES = " \t\n\x0b\x0c\r"
-_RUNS = pa.schema([("id", pa.int64()), ("points", pa.int32()), ("part", pa.int32()), ("place", pa.int64()), ("run", pa.int64()), ("sha", pa.string()), ("first", pa.binary()), ("last", pa.binary())])
+_RUNS = pa.schema([("id", pa.int64()), ("points", pa.int32()), ("part", pa.int32()), ("place", pa.int64()), ("run", pa.int64()), ("sha", pa.string()), ("first", pa.string()), ("last", pa.string())])
 #: Characters of a text in a splitter, so that the sample stays small; a hash orders texts that start alike.
 SPLITTER = 32
 
 
 def _number_runs(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number runs of equal neighbours; a last row holds the partition's first and last text."""
+    """Number runs of equal neighbours; a last row tells the partition's first and last text by length and digest."""
     from pyspark import TaskContext
 
     part, run, place, first, last, sha = TaskContext.get().partitionId(), -1, 0, None, None, ""
@@ -36,16 +37,16 @@ def _number_runs(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = value.as_buffer()
             if last is None or not text.equals(last):
                 run, last, sha = run + 1, text, hashlib.sha256(text).hexdigest()
-                first = text.to_pybytes() if first is None else first
+                first = f"{text.size} {sha}" if first is None else first
             runs.append(run)
             shas.append(sha)
         if n := len(batch):
             last = pa.py_buffer(last.to_pybytes())  # a copy, to let go of the batch
-            none = pa.nulls(n, pa.binary())
+            none = pa.nulls(n, pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([part] * n, pa.int32()), pa.array(range(place, place + n), pa.int64()), pa.array(runs, pa.int64()), pa.array(shas, pa.string()), none, none], schema=_RUNS)
             place += n
     if last is not None:
-        yield pa.RecordBatch.from_pylist([{"part": part, "run": run, "first": first, "last": last.to_pybytes()}], schema=_RUNS)
+        yield pa.RecordBatch.from_pylist([{"part": part, "run": run, "first": first, "last": f"{last.size} {sha}"}], schema=_RUNS)
 
 
 def equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -75,24 +76,29 @@ def equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     borders = borders.withColumn("text_run", F.last(newest, ignorenulls=True).over(by_part.rowsBetween(Window.unboundedPreceding, -1)))
     joined = borders.filter("goes_on").select("part", F.lit(0).cast("long").alias("run"), "text_run")
 
-    members = runs.filter("first IS NULL").drop("first", "last").join(joined, ["part", "run"], "left")
-    members = members.withColumn("text_run", F.coalesce("text_run", F.struct("part", "run")))
+    members = runs.filter("first IS NULL").drop("first", "last")
     order = F.struct((-F.col("points")).alias("points"), F.col("id").isNull().alias("no_id"), "id", "part", "place")
-    groups = members.groupBy("text_run").agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
+    in_part = members.groupBy("part", "run").agg(F.min(order).alias("best"), F.count("*").alias("size")).join(joined, ["part", "run"], "left")
+    in_part = in_part.withColumn("text_run", F.coalesce("text_run", F.struct("part", "run")))
+    groups = in_part.groupBy("text_run").agg(F.min("best").alias("best"), F.sum("size").alias("group_size"))
+    # Members find their group by partition and run, which no text fills, however many copies it has.
+    groups = in_part.select("part", "run", "text_run").join(groups, "text_run").drop("text_run")
     stays = (F.col("part") == F.col("best.part")) & (F.col("place") == F.col("best.place"))
-    return members.join(groups, "text_run").select(F.col("id").alias(id_column), F.col("best.id").alias("keep_id"), "group_size", stays.alias("kept"), F.col("sha").alias("text_sha256"))
+    return members.join(groups, ["part", "run"]).select(F.col("id").alias(id_column), F.col("best.id").alias("keep_id"), "group_size", stays.alias("kept"), F.col("sha").alias("text_sha256"))
 
 
 def keep_distinct(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay when each text is kept once, with all their columns.
 
     Rows are found again by id and text, so null and repeated ids are handled like others.
+    An empty table gives an empty one.
     """
     bare = F.sha2(F.translate(F.coalesce(F.col(text_column), F.lit("")), SPACES, ""), 256)
     key = lambda column: F.coalesce(F.col(column).cast("long"), F.lit(-(2**63)))
-    stay = equal_texts(docs, id_column, text_column).filter("kept").select(key(id_column).alias("_id_key"), F.col("text_sha256").alias("_text_key"))
-    keyed = docs.withColumns({"_id_key": key(id_column), "_text_key": bare})
-    return keyed.hint("merge").join(stay, ["_id_key", "_text_key"], "left_semi").dropDuplicates(["_id_key", "_text_key"]).select(docs.columns)
+    keys = unused_names(docs.columns, "id_key", "text_key")
+    stay = equal_texts(docs, id_column, text_column).filter("kept").select(key(id_column), "text_sha256").toDF(*keys)
+    keyed = docs.withColumns(dict(zip(keys, (key(id_column), bare), strict=True)))
+    return keyed.hint("merge").join(stay, keys, "left_semi").dropDuplicates(keys).select(docs.columns)
 
 
 def distinct_texts(spark: SparkSession, source: str) -> DataFrame:

@@ -46,10 +46,11 @@ def _prepared(rules: str, phrases: tuple[tuple[str, str], ...]) -> tuple[ahocora
 
 def _places(text: str, phrase: str) -> list[int]:
     """Word numbers at which a phrase starts, in a text with a space before and after each word."""
-    out, at = [], text.find(f" {phrase} ")
+    out, word, last, at = [], 0, 0, text.find(f" {phrase} ")
     while at >= 0:
-        out.append(text.count(" ", 0, at))
-        at = text.find(f" {phrase} ", at + 1)
+        word += text.count(" ", last, at)
+        out.append(word)
+        last, at = at, text.find(f" {phrase} ", at + 1)
     return out
 
 

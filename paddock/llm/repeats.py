@@ -19,7 +19,7 @@ anchors. Three scans follow:
 A passage held by a third of all documents leaves each task once. Anchors near its
 edges still have other surroundings in almost every document. So that no group
 grows with them, a frequent anchor has no surroundings: each string that it is the
-anchor of goes to the bucket of the string's own hash, with its smallest document.
+anchor of goes to the bucket of the string's own hash, with its smallest document, and is sorted there.
 """
 
 from __future__ import annotations
@@ -44,7 +44,11 @@ NO_ID = np.iinfo(np.int64).max
 RESULT = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
 _FOUND = np.dtype([("doc", "<i8"), ("strings", "<u4")])
 _ANCHOR = np.dtype([("anchor", "<u4"), ("texts", "u1"), ("places", "<u2")])
-_STRING = np.dtype([("key", "<u8"), ("doc", "<i8"), ("shared", "u1")])
+
+
+def _string(length: int) -> np.dtype:
+    """A string of a frequent anchor: its hash, smallest document, whether others have it, and the bytes."""
+    return np.dtype([("key", "<u8"), ("doc", "<i8"), ("shared", "u1"), ("text", "u1", (length,))])
 
 
 def _around(length: int) -> np.dtype:
@@ -159,9 +163,9 @@ def _shared_only(a: Anchors, known: tables.Table, bits: int) -> tuple[np.ndarray
 
 
 def _smallest(rows: np.ndarray) -> np.ndarray:
-    """Each distinct key once, with its smallest document and whether others have it."""
+    """Each distinct text with its key once, with its smallest document and whether others have it."""
     rows = rows[np.lexsort((rows["doc"], rows["key"]))]
-    first = np.flatnonzero(np.r_[True, rows["key"][1:] != rows["key"][:-1]])
+    first = np.flatnonzero(np.r_[True, (rows["key"][1:] != rows["key"][:-1]) | (rows["text"][1:] != rows["text"][:-1]).any(1)])
     least = np.repeat(rows["doc"][first], np.diff(np.r_[first, len(rows)]))
     shared = np.maximum.reduceat(np.maximum(rows["shared"], rows["doc"] != least), first)
     rows = rows[first]
@@ -190,16 +194,17 @@ def _around_rows(folder: str, length: int, bits: int, at_once: int = 250_000):
             ids = batch.column(1).fill_null(NO_ID).to_numpy(zero_copy_only=False)
             for first, _, body, at in batches.slices(batch.column(0), SCAN_BYTES):
                 a = Anchors(body, at, length)
-                key, text, _ = _shared_only(a, known, bits)
+                key, text, start = _shared_only(a, known, bits)
                 if len(key):
-                    rows = np.zeros(len(key), _STRING)
+                    rows = np.zeros(len(key), _string(length))
                     rows["key"], rows["doc"] = key, ids[first + text]
+                    rows["text"] = body[start[:, None] + np.arange(length)]
                     strings.append(rows)
                     n_strings += len(rows)
-                    if n_strings >= 4 * at_once:
+                    if n_strings >= 2 * at_once:
                         strings = [_smallest(np.concatenate(strings))]
                         n_strings = len(strings[0])
-                        if n_strings >= 2 * at_once:
+                        if n_strings >= at_once:
                             yield tables.pack(1, strings[0]["key"], strings[0], bits + STRING_BITS)
                             strings, n_strings = [], 0
                 if not len(a.hash):
@@ -250,12 +255,23 @@ def sort_to_depth(texts: np.ndarray, row: np.ndarray, start: np.ndarray, group:
     return left, group.astype(np.int64)
 
 
+def _shared_strings(rows: np.ndarray, length: int) -> np.ndarray:
+    """Of single strings, those that two documents or more have, with the smallest of these."""
+    left, same = sort_to_depth(rows["text"], np.arange(len(rows)), np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64), length)
+    if len(left):
+        least, several = np.full(same.max() + 1, NO_ID), np.zeros(same.max() + 1, np.uint8)
+        np.minimum.at(least, same, rows["doc"][left])
+        np.maximum.at(several, same, np.maximum(rows["shared"][left], rows["doc"][left] != least[same]))
+        rows["doc"][left], rows["shared"][left] = least[same], several[same]
+    rows = rows[rows["shared"] > 0]
+    return rows[np.unique(rows["key"], return_index=True)[1]]
+
+
 def _repeated_strings(folder: str, length: int):
     """In one bucket: of each surrounding's strings, those that a smaller document has; or the shared ones of frequent anchors."""
     def run(group: pa.Table) -> pa.Table:
         if group["table"][0].as_py():
-            rows = _smallest(tables.unpack(group["body"], _STRING))
-            rows = rows[rows["shared"] > 0]
+            rows = _shared_strings(tables.unpack(group["body"], _string(length)), length)
             tables.write_bucket(folder, "strings", group["bucket"][0].as_py(), rows["key"], rows["doc"])
             return pa.table({"n": [len(rows)]})
         rows = _smallest(tables.unpack(group["body"], _around(length)))
@@ -293,7 +309,7 @@ def _by_anchor(rows: np.ndarray, anchor: np.ndarray, at_once: int = 30_000) -> I
         first = last
 
 
-def _strip(folder: str, text_at: int, id_at: int, length: int, bits: int, as_text: bool):
+def _strip(folder: str, text_at: int, id_at: int, length: int, bits: int, as_text: bool, names: tuple[str, str]):
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = tables.Table(folder, "anchors", bits, np.uint32, np.dtype("u1"))
         around = tables.Table(folder, "around", bits, np.uint64, _FOUND)
@@ -311,7 +327,7 @@ def _strip(folder: str, text_at: int, id_at: int, length: int, bits: int, as_tex
                     rest = (body[a:b][~here] if removed[-1] else body[a:b]).tobytes()
                     kept.append(rest.decode("utf-8", "ignore") if as_text else rest)
             told = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (sizes, removed, spans)], ["n_bytes", "n_removed", "n_spans"])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kept, pa.string() if as_text else pa.binary()), told], [*batch.schema.names, "kept", "repeats"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kept, pa.string() if as_text else pa.binary()), told], [*batch.schema.names, *names])
 
     return run
 
@@ -339,13 +355,13 @@ def _covered(a: Anchors, known: tables.Table, around: tables.Table, strings: tab
     return np.cumsum(steps[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text", as_text: bool = False, frequent: int = FREQUENT) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text", as_text: bool = False, frequent: int = FREQUENT, names: tuple[str, str] = ("kept", "repeats")) -> DataFrame:
     """Remove from each text what a document with a smaller id already has in a string of ``length`` bytes.
 
     Returns the columns of ``docs`` with ``kept`` (the remaining bytes; with
     ``as_text`` a string, without characters of which only a part remains) and
     ``repeats`` (n_bytes, n_removed and n_spans, the number of removed runs).
-    Columns of ``docs`` with these two names are replaced.
+    ``names`` are those of the two; columns of ``docs`` that have them are replaced.
 
     A null text counts as empty, and texts shorter than ``length`` are kept whole.
     A null id counts as the largest. Rows with the same id don't remove anything
@@ -355,16 +371,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
     if not ANCHOR < length <= ANCHOR + 31:
         raise ValueError(f"length must be from {ANCHOR + 1} to {ANCHOR + 31}")
     spark: SparkSession = docs.sparkSession
-    docs = docs.drop("kept", "repeats")
+    docs = docs.drop(*names)
     folder, bits = tables.shared_folder(spark, "repeats"), tables.bucket_bits(docs, text_column)
     texts = docs.select(F.col(text_column).alias("text"), F.col(id_column).cast("long").alias("id"))
     (texts.select("text").mapInArrow(_anchor_rows(length, bits), tables.PACKED)
         .groupBy("bucket").applyInArrow(_shared_anchors(folder, frequent), "n long").agg(F.sum("n")).first())
     (texts.mapInArrow(_around_rows(folder, length, bits), tables.PACKED)
         .groupBy("table", "bucket").applyInArrow(_repeated_strings(folder, length), "n long").agg(F.sum("n")).first())
-    out = T.StructType([*docs.schema.fields, T.StructField("kept", T.StringType() if as_text else T.BinaryType()), T.StructField("repeats", RESULT)])
+    out = T.StructType([*docs.schema.fields, T.StructField(names[0], T.StringType() if as_text else T.BinaryType()), T.StructField(names[1], RESULT)])
     at = docs.columns.index
-    return docs.mapInArrow(_strip(folder, at(text_column), at(id_column), length, bits, as_text), out)
+    return docs.mapInArrow(_strip(folder, at(text_column), at(id_column), length, bits, as_text, names), out)
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,8 @@ the pairs of fingerprints within that distance.
 To spread the join, the 64 bits are cut into one block more than the budget has bits:
 two fingerprints within the budget are equal in at least one block. Each distinct
 fingerprint goes to one trie for each block, with that block's bits in front.
-Tasks return links to the smallest member of each linked set, not all pairs.
+Tasks return links to the first member of each linked set, not all pairs. Fingerprints
+themselves are what is linked, so ids may be missing or repeat.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from paddock.session import ensure_checkpoint_dir
 
 WORDS, BITS = 3, 3
 PAIRS = 500_000  # node pairs that are split at once
-NO_ID = np.iinfo(np.int64).max
 
 
 def _fingerprint(hashes: list[int]) -> int:
@@ -52,7 +52,7 @@ def _fingerprints(size: int):
                     starts = np.r_[0, ends[:-size] + 1].tolist() if words else []
                     ends = ends[size - 1:].tolist() or ends[-1:].tolist()
                     out.append(_fingerprint([xxh64(text[i:j], 42) for i, j in zip(starts, ends, strict=True)]))
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(out, pa.int64())], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(out, pa.int64())], [*batch.schema.names[1:], "fingerprint"])
 
     return run
 
@@ -108,19 +108,17 @@ def _trie_links(budget: int):
         rows = [[x.to_numpy(zero_copy_only=False) for x in batch.columns] for batch in found]
         if not rows:
             return
-        block, turned, ids = (np.concatenate(x) for x in zip(*rows, strict=True))
+        block, turned, leaves = (np.concatenate(x) for x in zip(*rows, strict=True))
         for number in np.unique(block):
             own = np.flatnonzero(block == number)
             values = turned[own].view(np.uint64)
             order = np.argsort(values)
-            values, own = values[order], ids[own[order]]
-            rank = np.argsort(np.argsort(own, kind="stable"), kind="stable")  # so that the smallest id leads
+            values, own = values[order], leaves[own[order]]
             label = np.arange(len(own))
             for i, j in linked_leaves(values, budget, _blocks(budget)[number][1]):
-                label = _join_labels(label, rank[i], rank[j])
-            by_rank = np.sort(own)
+                label = _join_labels(label, i, j)
             linked = np.flatnonzero(label != np.arange(len(own)))
-            yield pa.record_batch({"a": by_rank[linked], "b": by_rank[label[linked]]})
+            yield pa.record_batch({"a": own[linked], "b": own[label[linked]]})
 
     return run
 
@@ -131,6 +129,31 @@ def _blocks(budget: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+def _groups(docs: DataFrame, words: int, bits: int, id_column: str, text_column: str) -> DataFrame:
+    """Each row's id, text_key (a hash of its text) and fingerprint, and ``least``, the first such row of its group.
+
+    Rows are ordered by id, those without one last, then by text_key.
+    """
+    spark: SparkSession = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = docs.select(F.col(text_column).alias("text"), F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_key"))
+    prints = rows.mapInArrow(_fingerprints(words), "id long, text_key long, fingerprint long").checkpoint()
+
+    leaves = prints.groupBy("fingerprint").agg(F.min(_place()).alias("least"))
+    turned = [F.struct(F.lit(n).alias("block"), (F.shiftleft("fingerprint", first).bitwiseOR(F.shiftrightunsigned("fingerprint", 64 - first)) if first else F.col("fingerprint")).alias("turned"),
+                       F.shiftrightunsigned(F.shiftleft("fingerprint", first), 64 - size).alias("head")) for n, (first, size) in enumerate(_blocks(bits))]
+    tries = leaves.select("fingerprint", F.inline(F.array(*turned))).repartition("block", "head")
+    links = tries.select("block", "turned", "fingerprint").mapInArrow(_trie_links(bits), "a long, b long")
+
+    rooted = leaves.join(components(links).select(F.col("a").alias("fingerprint"), "b"), "fingerprint", "left").withColumn("root", F.coalesce("b", "fingerprint"))
+    least = rooted.groupBy("root").agg(F.min("least").alias("least"))
+    return prints.join(rooted.select("fingerprint", "root").join(least, "root"), "fingerprint")
+
+
+def _place() -> F.Column:
+    return F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, bits: int = BITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Fingerprint every text and group those that chains of links connect.
 
@@ -140,34 +163,22 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, bits: int = BITS, id_co
     words (or null) has fingerprint zero, linked like any other. Fingerprints link at
     ``bits`` or fewer differing bits.
 
-    Returns a row per document: the id, fingerprint (16 hex digits) and component_id,
-    the smallest id in its group. A null id counts as the largest and is returned as
-    null; repeated rows are each returned.
+    Returns a row per document: the integer id, fingerprint (16 hex digits) and component_id,
+    the smallest id in its group (null if none has one). Rows without an id, or with the id of
+    another text, belong to the group of their own text alone; repeated rows are each returned.
     """
-    spark: SparkSession = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    rows = docs.select(F.col(text_column).alias("text"), F.col(id_column).cast("long").alias("id"))
-    prints = rows.mapInArrow(_fingerprints(words), "id long, fingerprint long").checkpoint()
-
-    leaves = prints.groupBy("fingerprint").agg(F.coalesce(F.min("id"), F.lit(NO_ID)).alias("leaf"))
-    turned = [F.struct(F.lit(n).alias("block"), (F.shiftleft("fingerprint", first).bitwiseOR(F.shiftrightunsigned("fingerprint", 64 - first)) if first else F.col("fingerprint")).alias("turned"),
-                       F.shiftrightunsigned(F.shiftleft("fingerprint", first), 64 - size).alias("head")) for n, (first, size) in enumerate(_blocks(bits))]
-    tries = leaves.select("leaf", F.inline(F.array(*turned))).repartition("block", "head")
-    links = tries.select("block", "turned", "leaf").mapInArrow(_trie_links(bits), "a long, b long")
-
-    groups = leaves.join(components(links).select(F.col("a").alias("leaf"), "b"), "leaf", "left").select("fingerprint", F.coalesce("b", "leaf").alias("least"))
-    return prints.join(groups, "fingerprint").select(F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                                                     F.nullif("least", F.lit(NO_ID)).alias("component_id"))
+    found = _groups(docs, words, bits, id_column, text_column)
+    return found.select(F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("least.id").alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` without near-duplicates of a document with a smaller id.
+def keep_one_of_each(docs: DataFrame, words: int = WORDS, bits: int = BITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group, the text with the smallest id stays.
 
-    A row without an id stays. Rows that share an id stay or go together, and stay if one of them does.
+    Rows without an id come last in their group. Of texts that share the smallest id, one stays; rows equal in id
+    and text stay or go together. An empty table gives an empty one.
     """
-    found = near_duplicates(docs, id_column=id_column, text_column=text_column)
-    gone = found.filter(f"{id_column} IS NOT NULL").groupBy(id_column).agg(F.bool_and(F.col("component_id") != F.col(id_column)).alias("gone")).filter("gone").drop("gone")
-    return docs.join(gone, id_column, "left_anti").select(docs.columns)
+    gone = _groups(docs, words, bits, id_column, text_column).filter(_place() != F.col("least")).select(F.col("id").alias("gone_id"), F.col("text_key").alias("gone_text"))
+    return docs.join(gone, docs[id_column].cast("long").eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs[text_column]) == gone["gone_text"]), "left_anti")
 
 
 def near_copies(spark: SparkSession, source: str) -> DataFrame:

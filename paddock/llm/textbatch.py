@@ -7,7 +7,8 @@ so that no Python object is made per word. A null text is an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,12 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def unused_names(taken: Iterable[str], *names: str) -> list[str]:
+    """The names, each with as many underscores behind as keep it apart from the taken ones; case doesn't matter."""
+    taken = {c.lower() for c in taken}
+    return [next(x for k in count() if (x := n + "_" * k).lower() not in taken) for n in names]
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1

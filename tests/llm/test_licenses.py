@@ -87,3 +87,8 @@ def test_every_alternative_of_a_rule_is_found_alone():
         label, _, _, pattern = line.split(" | ", 3)
         missed |= {(label, text) for text in examples(pattern) if label not in [f[0] for f in licenses.find_licenses(text)[1]]}
     assert missed == {("openrail-m", "open rail")}
+
+
+def test_many_places_take_time_in_proportion():
+    phrase = "under the mit license"
+    assert licenses._places(f" {' '.join([phrase] * 50_000)} ", phrase) == list(range(0, 200_000, 4))

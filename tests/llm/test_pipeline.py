@@ -24,6 +24,15 @@ def test_stages_on_odd_rows(spark, tmp_path):
     assert [stage(spark, docs.limit(0), str(tmp_path)).count() for _, stage in pipeline.STAGES] == [0] * 5
 
 
+def test_columns_with_the_names_of_results_stay(spark, tmp_path):
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    own = {"score": 1, "kept": 2, "repeats": 3, "id_key": 4, "text_key": 5, "gone_id": 6, "fingerprint": 7, "Score_": 8}
+    docs = spark.createDataFrame([(1, "some text", 9, *own.values())], f"doc_id long, text string, n_chars long, {', '.join(f'{c} int' for c in own)}")
+    for _, stage in pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        assert docs.first().asDict() == {"doc_id": 1, "text": "some text", "n_chars": 9} | own
+
+
 def test_small_tables(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert pipeline.run(spark, source).columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]

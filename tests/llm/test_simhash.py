@@ -49,7 +49,36 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(map(str, got)) == sorted(str(type(got[0])(doc_id=i, fingerprint=f"{prints[i, t]:016x}", component_id=least[i])) for i, t in rows)
 
 
+def kept(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone_id int").repartition(3)
+    left = simhash.keep_one_of_each(docs)
+    assert left.columns == docs.columns
+    return sorted((r.doc_id or 0, r.text or "") for r in left.collect())
+
+
+def made_texts():
+    """Two texts, each with a copy in capitals."""
+    r = random.Random(4)
+    long = [" ".join(r.choices([f"w{i}" for i in range(300)], k=400)) for _ in range(2)]
+    return [(t, t.upper()) for t in long]
+
+
+def test_missing_ids_link_nothing(spark):
+    (a, near_a), (b, near_b) = made_texts()
+    rows = [(5, a, 1), (None, near_a, 1), (9, b, 1), (None, near_b, 1), (None, "alone", 1), (None, None, 1)]
+    groups = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, n int")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in groups) == [(0, 0), (0, 0), (0, 5), (0, 9), (5, 5), (9, 9)]
+    assert kept(spark, rows) == [(0, ""), (0, "alone"), (5, a), (9, b)]
+
+
+def test_an_id_on_two_texts_links_nothing(spark):
+    (a, near_a), (b, near_b) = made_texts()
+    rows = [(5, a, 1), (7, near_a, 1), (9, b, 1), (7, near_b, 1), (7, near_b, 1)]
+    assert kept(spark, rows) == sorted([(5, a), (7, near_b), (7, near_b)])
+
+
 def test_empty_table(spark):
+    assert simhash.keep_one_of_each(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string, id int, fingerprint int")).count() == 0
 
 
