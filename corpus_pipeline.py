@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import exact, packing, quality, repeats, simhash
+from paddock.llm.textbatch import unused_names
 from paddock.llm.tokens import tokenizer_file
 from paddock.session import scratch_path
 
@@ -17,7 +18,8 @@ from paddock.session import scratch_path
 def keep_good(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that a classifier, fitted on the labelled ones, finds likelier good than bad."""
     model = quality.fit(docs, spark.read.parquet(f"{source}/labels.parquet"))
-    return quality.score(docs, model, score_column="_score").filter("_score >= 0.5").select(docs.columns)
+    score, = unused_names(docs.columns, "score")
+    return quality.score(docs, model, score_column=score).filter(F.col(score) >= 0.5).select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -32,8 +34,9 @@ def keep_one_of_near(spark: SparkSession, docs: DataFrame, source: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """All documents, without passages that an earlier one has."""
-    found = repeats.remove_repeats(docs, as_text=True)
-    return found.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).select(docs.columns)
+    kept, told = unused_names(docs.columns, "kept", "repeats")
+    found = repeats.remove_repeats(docs, as_text=True, names=(kept, told))
+    return found.withColumns({"text": F.col(kept), "n_chars": F.length(kept).cast("long")}).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
