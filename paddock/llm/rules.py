@@ -15,10 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.session import scratch_path
+
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letter_words", "n_bullets", "n_ellipses")
 
 #: Rules in the order of their bits; new ones go to the end, so that stored ledgers stay valid. True: the text fails.
 RULES: dict[str, str] = {
@@ -29,7 +31,12 @@ RULES: dict[str, str] = {
     "capitals": "100 * n_capitals > 40 * word_chars",
     "long_words": "word_chars > 20 * n_words",
     "short_words": "word_chars < 2 * n_words",
+    "few_letters": "10 * n_letter_words < 8 * n_words",
+    "bullet_lines": "10 * n_bullets > 9 * n_lines",
+    "cut_off_lines": "10 * n_ellipses > 3 * n_lines",
 }
+#: Counted in the whole text: words with a letter, lines that begin with a bullet, and lines that end in an ellipsis.
+PATTERNS = {"n_letter_words": r"\p{L}[^\x20\x09-\x0D]*", "n_bullets": r"(?md)^[ \t]*[-*•‣▪●]", "n_ellipses": r"(?md)(?:\.\.\.|…)[ \t\r]*$"}
 
 
 @dataclass(frozen=True)
@@ -45,8 +52,9 @@ class Policy:
 
 
 BASE = Policy("base-1", ("few_words", "repeated_phrases"))
-PROSE = Policy("prose-1", tuple(RULES))
-POLICIES = (BASE, PROSE)
+PROSE_1 = Policy("prose-1", tuple(RULES)[:7])
+PROSE = Policy("prose-2", tuple(RULES))
+POLICIES = (BASE, PROSE_1, PROSE)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -73,7 +81,7 @@ def ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     """Measure every text and evaluate every rule: the id, the measurements and ``failures``.
 
     Words are separated by ASCII white space. n_dup_lines counts lines with a word that
-    equal an earlier one; n_lines counts all lines with a word. Runs of words are compared by a
+    equal an earlier one; n_lines counts all lines with a word; for the last three see PATTERNS. Runs of words are compared by a
     64-bit hash within their text. A null text counts as empty; ids may be null or repeat.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -84,12 +92,18 @@ def ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     counted = _let(words, lambda w: F.struct(F.size(w).alias("n_words"), _repeated(w).alias("n_repeat_words")))
     lined = _let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
-    measured = rows.select(id_column, counted.alias("words"), lined.alias("lines"), without(SPACES).alias("word_chars"), (F.length(text) - without(SYMBOLS)).alias("n_symbols"), (F.length(text) - without(CAPITALS)).alias("n_capitals"))
-    measured = measured.select(id_column, "words.*", "lines.*", "word_chars", "n_symbols", "n_capitals").select(id_column, *(F.col(m).cast("long").alias(m) for m in MEASURES))
+    measured = rows.select(id_column, counted.alias("words"), lined.alias("lines"), without(SPACES).alias("word_chars"), (F.length(text) - without(SYMBOLS)).alias("n_symbols"), (F.length(text) - without(CAPITALS)).alias("n_capitals"), *(F.regexp_count(text, F.lit(pattern)).alias(m) for m, pattern in PATTERNS.items()))
+    measured = measured.select(id_column, "words.*", "lines.*", "word_chars", "n_symbols", "n_capitals", *PATTERNS).select(id_column, *(F.col(m).cast("long").alias(m) for m in MEASURES))
     failures = " + ".join(f"CASE WHEN {rule} THEN {1 << bit}L ELSE 0L END" for bit, rule in enumerate(RULES.values()))
     return measured.withColumn("failures", F.expr(failures))
 
 
+def store(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Write the ledger of ``docs`` to a new folder and return it as read from there, so that no later step reads a text."""
+    ledger(docs, id_column, text_column).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def passes(policy: Policy) -> Column:
     """Whether a ledger's row passes a policy."""
     return F.col("failures").bitwiseAND(F.lit(policy.mask)) == 0
@@ -99,7 +113,7 @@ def ablation(records: DataFrame, policies: tuple[Policy, ...] = POLICIES) -> Dat
     """What each rule does in each policy: texts that fail it, and those that only it removes.
 
     Returns version, rule, n_texts, n_removed (by the policy), n_failed and n_only. Equal
-    failure sets are counted first, so the rest works on at most one row for each.
+    failure sets are counted first, so the rest works on at most one row for each. An empty ledger gives no rows.
     """
     sets = records.groupBy("failures").agg(F.count("*").alias("n"))
     rows = [F.struct(F.lit(p.version).alias("version"), F.lit(rule).alias("rule"), F.lit(1 << list(RULES).index(rule)).cast("long").alias("bit"), F.lit(p.mask).cast("long").alias("mask")) for p in policies for rule in p.rules]
@@ -109,7 +123,12 @@ def ablation(records: DataFrame, policies: tuple[Policy, ...] = POLICIES) -> Dat
         F.sum("n").alias("n_texts"), total(hit != 0).alias("n_removed"), total(hit.bitwiseAND(F.col("bit")) != 0).alias("n_failed"), total(hit == F.col("bit")).alias("n_only"))
 
 
-def rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Measurements of all documents, and which of them the base rules and the prose policy keep."""
-    records = ledger(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text"))
+def rule_verdicts(spark: SparkSession, source: str, path: str | None = None) -> DataFrame:
+    """Measurements of all documents, and which of them the base rules and the prose policy keep.
+
+    Writes the ledger to ``path``/ledger and what each rule does in each policy to ``path``/ablation; the verdicts are read from the ledger.
+    """
+    path = path or scratch_path(spark, "rules")
+    records = store(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text"), f"{path}/ledger")
+    ablation(records).coalesce(1).write.parquet(f"{path}/ablation")
     return records.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", (~passes(BASE)).alias("base_failed"), (passes(BASE) & passes(PROSE)).alias("kept"), "failures")

@@ -37,12 +37,22 @@ def test_ablation_counts_what_only_one_rule_removes(spark):
     assert got == {"few_words": (6, 4, 3, 2), "capitals": (6, 4, 2, 1)}
 
 
-def test_labelled_documents(spark):
+def test_letters_bullets_and_ellipses(spark):
+    text = "- one\n • 2 | three...\n* x4 5é --\nlast… \n9-\n"
+    row = rules.ledger(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_letter_words, row.n_bullets, row.n_ellipses, row.n_lines) == (5, 3, 2, 5)
+
+
+def test_labelled_documents(spark, tmp_path):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    found = rules.rule_verdicts(spark, source).join(spark.read.parquet(f"{source}/labels.parquet"), "doc_id").filter("NOT base_failed").toPandas()
-    good, bad = found[found.quality == 1].kept.mean(), found[found.quality == 0].kept.mean()
-    print("good kept", good, "bad kept", bad, found[found.quality == 0].failures.value_counts().to_dict(), found[found.quality == 1].failures.value_counts().to_dict())
-    assert good > 0.99 and bad < 0.5
+    verdicts = rules.rule_verdicts(spark, source, str(tmp_path))
+    assert {os.path.basename(os.path.dirname(f)) for f in verdicts.inputFiles()} == {"ledger"}
+    found = verdicts.join(spark.read.parquet(f"{source}/labels.parquet"), "doc_id").filter("NOT base_failed").toPandas()
+    assert found[found.quality == 1].kept.mean() > 0.99 and found[found.quality == 0].kept.mean() < 0.02
+    rows = {(r.version, r.rule): r for r in spark.read.parquet(f"{tmp_path}/ablation").collect()}
+    removed = {r.version: r.n_removed for r in rows.values()}
+    assert removed["prose-2"] - removed["prose-1"] == rows["prose-2", "few_letters"].n_only + sum(rows["prose-2", x].n_only for x in ("bullet_lines", "cut_off_lines")) > 0
+    assert removed["base-1"] == verdicts.filter("base_failed").count()
 
 
 def test_runs_without_python(spark):
