@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.points import points_for
@@ -110,6 +110,11 @@ def enrich_laps(laps: DataFrame, feed: DataFrame, weather: DataFrame) -> DataFra
     )
 
 
+def clean_lap() -> Column:
+    """Laps after the first, on a clear track and without pit times."""
+    return F.col("PitInTime").isNull() & F.col("PitOutTime").isNull() & (F.col("TrackStatus") == "1") & (F.col("LapNumber") > 1)
+
+
 def pit_stops(laps: DataFrame) -> DataFrame:
     """Every pit stop: time in the pit lane, and time lost against the driver's clean laps of that session.
 
@@ -123,13 +128,12 @@ def pit_stops(laps: DataFrame) -> DataFrame:
         "LapTime": F.when(F.col("LapTime") > 0, F.col("LapTime")),
         "Compound": F.upper(F.regexp_replace("Compound", r"^\s+|\s+$", "")),
     })
-    clean = F.col("PitInTime").isNull() & F.col("PitOutTime").isNull() & (F.col("TrackStatus") == "1") & (F.col("LapNumber") > 1)
     session = Window.partitionBy(*driver)  # a driver's laps of one session
     in_order = session.orderBy("LapNumber")
     after = F.lead(F.struct("LapNumber", "LapTime", "PitOutTime", "Compound")).over(in_order)
     rows = rows.withColumns({
         "stop_number": F.count("PitInTime").over(in_order).cast("int"),
-        "typical": F.median(F.when(clean, F.col("LapTime"))).over(session),
+        "typical": F.median(F.when(clean_lap(), F.col("LapTime"))).over(session),
         "after": after,
     }).filter(F.col("PitInTime").isNotNull())
     out_lap = lambda name: F.when(F.col("after.LapNumber") == F.col("LapNumber") + 1, F.col(f"after.{name}"))
@@ -141,6 +145,55 @@ def pit_stops(laps: DataFrame) -> DataFrame:
     )
 
 
+def lap_chart(laps: DataFrame) -> DataFrame:
+    """Running order, gaps and places gained after every lap, by the moment at which a lap ended.
+
+    A lap without a time ends when the driver's next one starts; without that lap its end is
+    unknown, and so are its position and gaps. Cars are compared on the same lap number, so a
+    lapped car is placed by when it got there. Rows are dealt once by session, which holds
+    the laps of one field of cars; every later step finds its rows together.
+    """
+    session = ["year", "round", "session"]
+    used = laps.select(*session, "Driver", "LapNumber", "ingested_at", "Team", "LapTime", "LapStartDate")
+    rows = latest_laps(used.repartition(*session))
+    driver = Window.partitionBy(*session, "Driver").orderBy("LapNumber")
+    lap = Window.partitionBy(*session, "LapNumber").orderBy(F.col("end").asc_nulls_last(), "Driver")
+    start = F.unix_micros("LapStartDate")
+    after = F.lead(F.struct("LapNumber", start.alias("start"))).over(driver)
+    timed = rows.withColumn("after", after).withColumn("end", F.floor(
+        F.when(F.col("LapTime") > 0, start + F.col("LapTime") * 1000)
+        .when(F.col("after.LapNumber") == F.col("LapNumber") + 1, F.col("after.start")) / 1000))
+    placed = timed.withColumns({
+        "position": F.when(F.col("end").isNotNull(), F.row_number().over(lap)).cast("int"),
+        "gap_leader_ms": F.col("end") - F.first("end").over(lap),
+        "gap_ahead_ms": F.col("end") - F.lag("end").over(lap),
+    })
+    before = F.lag(F.struct("LapNumber", "position")).over(driver)
+    gained = F.when(F.col("before.LapNumber") == F.col("LapNumber") - 1, F.col("before.position") - F.col("position"))
+    return placed.withColumn("before", before).select(
+        *session, "Driver", "Team", "LapNumber", "position", "gap_leader_ms", "gap_ahead_ms", gained.alias("places_gained"))
+
+
+def tyre_wear(laps: DataFrame) -> DataFrame:
+    """Lap time that each compound loses per lap of its age, in every race.
+
+    The least-squares slope of lap time on tyre age over clean laps, with a level of its own for
+    each stint, so that fuel, traffic and pace of a driver don't count. A stint is reduced to its
+    central moments before the shuffle. NULL where no stint has laps of different age.
+    """
+    used = laps.filter(F.col("session") == "Race").select(
+        "year", "round", "session", "Driver", "LapNumber", "ingested_at", "Compound", "LapTime", "PitInTime", "PitOutTime", "TrackStatus", "Stint", "TyreLife")
+    compound = F.upper(F.regexp_replace("Compound", r"^\s+|\s+$", ""))
+    kept = latest_laps(used).withColumn("compound", compound).filter(
+        (F.col("LapTime") > 0) & clean_lap() & F.col("Stint").isNotNull() & F.col("TyreLife").isNotNull() & ~F.col("compound").isin("", "UNKNOWN"))
+    n = F.count(F.lit(1))
+    stints = kept.groupBy("year", "round", "compound", "Driver", "Stint").agg(
+        n.alias("laps"), (F.covar_pop("TyreLife", "LapTime") * n).alias("together"), (F.var_pop("TyreLife") * n).alias("spread"))
+    return stints.groupBy("year", "round", "compound").agg(
+        F.count(F.lit(1)).alias("stints"), F.sum("laps").alias("laps"),
+        F.try_divide(F.sum("together"), F.sum("spread")).alias("wear_ms"))
+
+
 def race_totals(laps: DataFrame) -> DataFrame:
     """Every lap with the driver's summed lap time for that session (0 when no lap has a time).
 

@@ -21,7 +21,7 @@ def _jobs() -> dict:
                   "teammate_qualifying_index", "driver_race_index", "driver_season_summary"),
         timing: ("normalize_timings", "timing_sheet", "qualifying_best_time", "wet_sessions", "enrich_laps",
                  "race_totals", "dedupe_entries", "rank_grid", "grid_summary", "classify_race", "gap_to_leader",
-                 "pace_estimate", "pit_stops"),
+                 "pace_estimate", "pit_stops", "lap_chart", "tyre_wear"),
         championship: ("refresh_standings", "backtest_race_forecast"),
         feed: ("load_tables", "read_session_feed", "high_water_marks", "pending_sessions", "ingest_race_results",
                "ingest_qualifying_results", "feed_validation", "dedupe_result_tables", "export_report", "run_sql",

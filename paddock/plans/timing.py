@@ -126,6 +126,43 @@ LEFT JOIN typical y ON y.year = i.year AND y.round = i.round AND y.session = i.s
 WHERE i.PitInTime IS NOT NULL
 """
 
+LAP_CHART_SQL = """
+WITH laps AS (
+  SELECT year, round, session, Driver, Team, LapNumber, LapTime, epoch_us(LapStartDate) AS start FROM lap_times
+  QUALIFY row_number() OVER (PARTITION BY year, round, session, Driver, LapNumber
+                             ORDER BY ingested_at DESC NULLS LAST, Team DESC NULLS LAST, LapTime DESC NULLS LAST, LapStartDate DESC NULLS LAST) = 1
+), ended AS (
+  SELECT l.*, CASE WHEN l.LapTime > 0 THEN l.start + l.LapTime * 1000 ELSE n.start END // 1000 AS e
+  FROM laps l LEFT JOIN laps n
+    ON n.year = l.year AND n.round = l.round AND n.session = l.session AND n.Driver = l.Driver AND n.LapNumber = l.LapNumber + 1
+), placed AS (
+  SELECT *, CAST(row_number() OVER w AS INTEGER) AS position, e - min(e) OVER w AS gap_leader_ms, e - lag(e) OVER w AS gap_ahead_ms
+  FROM ended WHERE e IS NOT NULL WINDOW w AS (PARTITION BY year, round, session, LapNumber ORDER BY e, Driver)
+)
+SELECT l.year, l.round, l.session, l.Driver, l.Team, l.LapNumber, p.position, p.gap_leader_ms, p.gap_ahead_ms, b.position - p.position AS places_gained
+FROM laps l
+LEFT JOIN placed p ON p.year = l.year AND p.round = l.round AND p.session = l.session AND p.Driver = l.Driver AND p.LapNumber = l.LapNumber
+LEFT JOIN placed b ON b.year = l.year AND b.round = l.round AND b.session = l.session AND b.Driver = l.Driver AND b.LapNumber = l.LapNumber - 1
+"""
+
+TYRE_WEAR_SQL = """
+WITH laps AS (
+  SELECT *, upper(trim(Compound)) AS tyre FROM lap_times WHERE session = 'Race'
+  QUALIFY row_number() OVER (
+    PARTITION BY year, round, Driver, LapNumber
+    ORDER BY ingested_at DESC NULLS LAST, Compound DESC NULLS LAST, LapTime DESC NULLS LAST, PitInTime DESC NULLS LAST,
+             PitOutTime DESC NULLS LAST, TrackStatus DESC NULLS LAST, Stint DESC NULLS LAST, TyreLife DESC NULLS LAST) = 1
+), clean AS (
+  SELECT year, round, tyre, Driver, Stint, LapTime - avg(LapTime) OVER s AS t, TyreLife - avg(TyreLife) OVER s AS age
+  FROM laps
+  WHERE LapTime > 0 AND PitInTime IS NULL AND PitOutTime IS NULL AND TrackStatus = '1' AND LapNumber > 1
+    AND Stint IS NOT NULL AND TyreLife IS NOT NULL AND tyre NOT IN ('', 'UNKNOWN')
+  WINDOW s AS (PARTITION BY year, round, tyre, Driver, Stint)
+)
+SELECT year, round, tyre AS compound, count(DISTINCT (Driver, Stint)) AS stints, count(*) AS laps, sum(age * t) / nullif(sum(age * age), 0) AS wear_ms
+FROM clean GROUP BY year, round, tyre
+"""
+
 DEDUPE_ENTRIES_SQL = """
 WITH idx AS (
   SELECT year, driver, driver_id, constructor,
@@ -185,6 +222,16 @@ def pit_stops(spark: SparkSession, source: str) -> DataFrame:
     return timing.pit_stops(Catalog(spark, source).lap_times)
 
 
+def lap_chart(spark: SparkSession, source: str) -> DataFrame:
+    """Running order and gaps after every lap."""
+    return timing.lap_chart(Catalog(spark, source).lap_times)
+
+
+def tyre_wear(spark: SparkSession, source: str) -> DataFrame:
+    """Lap time lost per lap of tyre age, by race and compound."""
+    return timing.tyre_wear(Catalog(spark, source).lap_times)
+
+
 def race_totals(spark: SparkSession, source: str) -> DataFrame:
     return timing.race_totals(Catalog(spark, source).lap_times)
 

@@ -20,6 +20,8 @@ CASES = [
     ("dedupe_entries", timing.DEDUPE_ENTRIES_SQL),
     ("pace_estimate", timing.PACE_ESTIMATE_SQL),
     ("pit_stops", timing.PIT_STOPS_SQL),
+    ("lap_chart", timing.LAP_CHART_SQL),
+    ("tyre_wear", timing.TYRE_WEAR_SQL),
 ]
 
 
