@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.points import points_for
 from paddock.operators.common import count_if
 from paddock.operators.indices import car_race_index
 from paddock.operators.repair import first_loaded
@@ -39,6 +40,20 @@ def standings(race: DataFrame, sprint: DataFrame) -> DataFrame:
         F.col("points").cast("decimal(18,2)").alias("points"), F.col("wins").cast("long").alias("wins"))
 
 
+def season_totals(rows: DataFrame) -> DataFrame:
+    """Standings with one row per name: a driver's teams are summed."""
+    name = F.when(F.col("entity") == "team", F.col("constructor")).otherwise(F.col("driver_id"))
+    return rows.groupBy("entity", "year", name.alias("name")).agg(
+        F.min("position").alias("position"), F.sum("points").cast("decimal(18,2)").alias("points"), F.sum("wins").alias("wins"))
+
+
+def movements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Position and points of every driver and team in ``after``, beside those they had in ``before``."""
+    old = season_totals(before).select("entity", "year", "name", F.col("position").alias("position_before"), F.col("points").alias("points_before"))
+    return season_totals(after).join(old, ["entity", "year", "name"], "left").select(
+        "entity", "year", "name", "position_before", "position", "points_before", "points", "wins")
+
+
 def championship_rows(rows: DataFrame, entity: str) -> DataFrame:
     """Standings of one entity in the columns of its championship table.
 
@@ -90,3 +105,41 @@ def forecast_accuracy(tested: DataFrame) -> DataFrame:
     return tested.groupBy("year").agg(
         F.avg(F.abs("position_error")).alias("mean_position_error"),
         F.avg(F.when(winner, (F.col("predicted_position") == 1).cast("double"))).alias("winners_forecast"))
+
+
+def _draw(*what) -> Column:
+    """An even draw from 0 up to 1 that depends only on the values given, so a repeated task draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(*what), 11) / F.lit(float(2**53))
+
+
+def simulate(entrants: DataFrame, rounds: DataFrame, runs: int, seed: int, laps: int = 44) -> DataFrame:
+    """Chances of every entrant over the rest of a season, from ``runs`` simulated ones.
+
+    ``entrants`` has driver_id, avg_lap_s, dnf_probability and points_now; ``rounds`` has a column round. In each
+    race a car retires by its probability, or takes its laps and one or two stops. One field of cars
+    is an array, so a race is drawn and sorted within a row; only the runs' sums are shuffled.
+    Without rounds the points of now decide, and shares per race are NULL.
+    """
+    field = entrants.agg(F.sort_array(F.collect_list(F.struct("driver_id", "avg_lap_s", "dnf_probability", "points_now"))).alias("c")).scalar()
+    left = rounds.agg(F.sort_array(F.collect_set("round")).alias("r")).scalar()
+    spark = entrants.sparkSession
+    races = spark.range(runs).select(F.col("id").alias("run"), field.alias("cars"), left.alias("left")).select("run", "cars", F.explode_outer("left").alias("round"))
+
+    def drive(car: Column) -> Column:
+        draw = lambda what: _draw(F.lit(seed), F.col("run"), F.col("round"), car["driver_id"], F.lit(what))
+        stops = F.when(draw("stops") < 0.3, 1).otherwise(2)
+        return F.struct(
+            (draw("retires") < F.coalesce(car["dnf_probability"], F.lit(0.0))).alias("retired"),
+            (car["avg_lap_s"] * laps + stops * (20 + 5 * draw("stop length"))).alias("time"), car["driver_id"].alias("driver_id"), car["points_now"].alias("points_now"))
+
+    order = races.select("run", "round", F.posexplode(F.array_sort(F.transform("cars", drive))).alias("place", "car"))
+    place = F.when(F.col("round").isNotNull() & ~F.col("car.retired"), F.col("place") + 1)
+    seasons = order.groupBy("run", "car.driver_id").agg(
+        (F.first("car.points_now") + F.sum(points_for(place))).alias("final"), F.count("round").alias("races"),
+        count_if(place == 1).alias("wins"), count_if(place <= 3).alias("podiums"), count_if(F.col("round").isNotNull() & F.col("car.retired")).alias("dnfs"))
+    run = Window.partitionBy("run")
+    first = seasons.withColumn("first", F.col("final") == F.max("final").over(run))
+    title = F.when(F.col("first"), 1 / count_if(F.col("first")).over(run)).otherwise(0.0)
+    share = lambda c: F.try_divide(F.sum(c), F.sum("races")).alias(f"{c[:-1]}_share")
+    return first.withColumn("title", title).groupBy("driver_id").agg(
+        F.avg("final").cast("double").alias("mean_final_points"), share("wins"), share("podiums"), share("dnfs"), F.avg("title").alias("title_share"))

@@ -5,11 +5,16 @@ Written tables and reports go to the given folder, by default a new one under th
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import championship
+from paddock.operators.ingest import DEFAULT_AS_OF
+from paddock.plans.feed import apply_corrections, dedupe_result_tables
+from paddock.plans.loading import incremental_load
+from paddock.plans.reports import season_charts_refresh
 from paddock.sources import sinks
 from paddock.sources.tables import Catalog, table_path
 from paddock.session import scratch_path
@@ -58,3 +63,20 @@ def backtest_race_forecast(spark: SparkSession, source: str, dest: str | None =
     rows = spark.read.parquet(kept)
     sinks.export_report(championship.forecast_accuracy(rows), os.path.join(dest, "accuracy"), "csv")
     return rows
+
+
+def weekend_update(spark: SparkSession, source: str, dest: str | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The whole update after a race weekend, from the stored tables and the feed in ``source`` to new tables in ``dest``.
+
+    Repeated rows are dropped, pending sessions loaded and changed results corrected; then both championship
+    tables and the chart data (``charts``) are rebuilt. Returns how every driver and team moved.
+    A failed run leaves ``source`` as it was and is repeated with another ``dest``.
+    """
+    feed, dest = Catalog(spark, source), dest or scratch_path(spark, "weekend")
+    loaded = scratch_path(spark, "weekend-loaded")
+    dedupe_result_tables(spark, source, loaded)
+    incremental_load(spark, feed.session_results, feed.event_schedule, loaded, as_of)
+    apply_corrections(spark, loaded, dest, landed=source)
+    after = refresh_standings(spark, dest, dest)
+    season_charts_refresh(spark, dest).write.parquet(os.path.join(dest, "charts"))
+    return championship.movements(championship.standings(feed.race_results, feed.sprint_race_results), after)

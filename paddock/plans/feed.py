@@ -18,7 +18,7 @@ from paddock.plans.loading import stored_marks
 from paddock.session import scratch_path
 from paddock.sources import sinks
 from paddock.sources.tables import Catalog, load_tables as scan_table, read_session_feed as scan_feed
-from paddock.sources.tables import read_table
+from paddock.sources.tables import read_table, table_path
 from paddock.sources.textfeeds import read_text_feed
 from paddock.streaming import sync
 from paddock.streaming.catchup import landed_sessions
@@ -82,6 +82,28 @@ ASSISTANT_SCRIPT = (
     "SELECT * FROM no_such_table",
     "SELECT count(*) FROM race_results",
 )
+REPAIR_FEED_NAMES_SQL = r"""
+WITH feed AS (
+  SELECT DISTINCT *, lower(trim(regexp_replace(FullName, '[\s\p{Z}]+', ' ', 'g'))) AS name_key,
+         lower(trim(regexp_replace(TeamName, '[\s\p{Z}]+', ' ', 'g'))) AS team_key,
+         CASE WHEN regexp_matches(Abbreviation, '[^\s\p{Z}]') THEN Abbreviation END AS code
+  FROM session_results
+), names AS (
+  SELECT lower(trim(regexp_replace(driver, '[\s\p{Z}]+', ' ', 'g'))) AS key, driver AS stored FROM race_results GROUP BY driver
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY count(*) DESC, driver) = 1
+), teams AS (
+  SELECT lower(trim(regexp_replace(constructor, '[\s\p{Z}]+', ' ', 'g'))) AS key, constructor AS stored FROM race_results GROUP BY constructor
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY count(*) DESC, constructor) = 1
+), codes AS (
+  SELECT year, name_key, min(code) AS only_code FROM feed GROUP BY ALL HAVING count(DISTINCT code) = 1
+), changes AS (
+  SELECT year, round, session, DriverNumber, ingested_at, 'Abbreviation' AS column_name, Abbreviation AS old_value, only_code AS new_value
+  FROM feed JOIN codes USING (year, name_key) WHERE code IS NULL
+  UNION ALL SELECT year, round, session, DriverNumber, ingested_at, 'FullName', FullName, stored FROM feed JOIN names ON key = name_key
+  UNION ALL SELECT year, round, session, DriverNumber, ingested_at, 'TeamName', TeamName, stored FROM feed JOIN teams ON key = team_key
+)
+SELECT * FROM changes WHERE old_value IS DISTINCT FROM new_value
+"""
 READ_ONLY_CHECK_SQL = """
 SELECT 1 AS number, 'answered' AS verdict, count(*) AS row_count FROM race_results WHERE year = 2025
 UNION ALL SELECT 2, 'answered', count(DISTINCT driver_id) FROM race_results WHERE finish_position = 1
@@ -113,6 +135,17 @@ def landed_text_feeds(spark: SparkSession, folders: dict[str, str], quarantine:
     return rows.select("format", *schemas.SESSION_RESULTS.fieldNames(), "error")
 
 
+def repair_feed_names(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+    """Write the landed results to ``dest`` with names as stored and missing driver codes filled in.
+
+    Returns a row per changed value. The landed feed stays as it is.
+    """
+    t, dest = Catalog(spark, source), dest or scratch_path(spark, "repaired-feed")
+    rows = repair.match_names(t.session_results, t.race_results)
+    rows.drop("changes").write.parquet(table_path(dest, "session_results"))
+    return rows.select("year", "round", "session", "DriverNumber", "ingested_at", F.inline("changes"))
+
+
 def _targets(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     t = Catalog(spark, source)
     return {name: t.table(name) for name in ingest.RESULT_TARGETS}
@@ -220,16 +253,16 @@ def dedupe_result_tables(spark: SparkSession, source: str, dest: str | None = No
     return out
 
 
-def apply_corrections(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+def apply_corrections(spark: SparkSession, source: str, dest: str | None = None, landed: str | None = None) -> DataFrame:
     """Write the four result tables to ``dest`` with the values that changed since they were loaded.
 
+    The feed is read from ``landed``, by default the folder of the tables.
     Returns a row per replaced value: (target, id, column_name, old_value, new_value).
     """
-    t, dest = Catalog(spark, source), dest or scratch_path(spark, "corrected")
+    t, feed, dest = Catalog(spark, source), Catalog(spark, landed or source), dest or scratch_path(spark, "corrected")
 
     def rewrite(name: str) -> DataFrame:
-        landed = ingest.ingest_session(t.session_results, t.event_schedule, name)
-        rows = repair.correct(t.table(name), landed)
+        rows = repair.correct(t.table(name), ingest.ingest_session(feed.session_results, feed.event_schedule, name))
         sinks.write_result_table(rows.drop("changes"), dest, name)
         return rows.select(F.lit(name).alias("target"), "id", F.inline("changes"))
 

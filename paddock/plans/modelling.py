@@ -6,13 +6,14 @@ session a fit is reused by the jobs that need the same fitted ensemble.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators import features as feat
-from paddock.operators import indices, lapmodel, models, season, timing
+from paddock.operators import championship, indices, lapmodel, models, season, timing
 from paddock.plans.reports import AS_OF
 from paddock.session import ensure_checkpoint_dir, scratch_path
 from paddock.sources import sinks
@@ -331,13 +332,14 @@ def predict_lap_times(spark: SparkSession, source: str, model_path: str | None =
 
 # ---------------------------------------------------------------- race forecast
 
-def predict_race(spark: SparkSession, source: str) -> DataFrame:
-    """Deterministic forecast of the target season's next race: time, order and points per entrant."""
-    t = Catalog(spark, source)
-    y = TARGET_YEAR
-    dc = t.drivers_championship.filter(F.col("year") == y)
-    race = t.race_results.filter(F.col("year") == y)
-    summary = indices.driver_season_summary(dc, t.qualifying_results.filter(F.col("year") == y), race).filter(
+def race_entrants(t: Catalog, year: int = TARGET_YEAR) -> DataFrame:
+    """Drivers of a season whose form is known, with the pace of their car and how often they retire.
+
+    A driver's team is that of their latest championship row; without index rows for it they are left out.
+    """
+    dc = t.drivers_championship.filter(F.col("year") == year)
+    race = t.race_results.filter(F.col("year") == year)
+    summary = indices.driver_season_summary(dc, t.qualifying_results.filter(F.col("year") == year), race).filter(
         F.col("overall_driver_index").isNotNull()
     )
     indexed = summary.select("year", "driver_id").distinct()
@@ -352,15 +354,33 @@ def predict_race(spark: SparkSession, source: str) -> DataFrame:
         F.min("reliability_rate").alias("reliability_rate")
     )
     tri = indices.team_race_index(race).select(F.col("constructor").alias("team"), "car_race_index")
-    entrants = chosen.join(dri, ["driver_id", "team"], "left").join(tri, "team", "left")
+    paced = timing.pace_estimate(chosen.join(dri, ["driver_id", "team"]).join(tri, "team"))
+    return paced.withColumn("dnf_probability", F.lit(1.0) - F.col("reliability_rate") / F.lit(100.0))
+
+
+def predict_race(spark: SparkSession, source: str) -> DataFrame:
+    """Deterministic forecast of the target season's next race: time, order and points per entrant."""
+    t = Catalog(spark, source)
     # The forecast is for the season's next race; a season without one gets no rows.
-    upcoming = season.next_race(t.race_calendar, AS_OF).filter(F.col("year") == y).select("year")
-    entrants = entrants.join(upcoming, "year", "left_semi")
-    paced = timing.pace_estimate(entrants)
-    timed = paced.withColumn("race_time_ms", F.round(F.col("avg_lap_s") * 44 * 1000).cast("long"))
-    ranked = timing.classify_race(timed, ("year",), "driver_id", "race_time_ms", ("driver", "team", "reliability_rate"))
+    upcoming = season.next_race(t.race_calendar, AS_OF).filter(F.col("year") == TARGET_YEAR).select("year")
+    entrants = race_entrants(t).join(upcoming, "year", "left_semi")
+    timed = entrants.withColumn("race_time_ms", F.round(F.col("avg_lap_s") * 44 * 1000).cast("long"))
+    ranked = timing.classify_race(timed, ("year",), "driver_id", "race_time_ms", ("driver", "team", "dnf_probability"))
     return ranked.select(
         F.col("position").alias("finish_position"), "driver", "driver_id", F.col("team").alias("constructor"),
-        "race_time_ms", "points",
-        (F.lit(1.0) - F.col("reliability_rate") / F.lit(100.0)).alias("dnf_probability"),
+        "race_time_ms", "points", "dnf_probability",
     )
+
+
+def championship_odds(spark: SparkSession, source: str, as_of: dt.date = AS_OF, year: int = TARGET_YEAR, runs: int = 10_000, seed: int = SEED) -> DataFrame:
+    """Each driver's chances of wins and the title, from simulations of the rounds that are left."""
+    t = Catalog(spark, source)
+    of_year = lambda table: table.filter(F.col("year") == year)
+    now = championship.season_totals(championship.standings(of_year(t.race_results), of_year(t.sprint_race_results))).filter("entity = 'driver'")
+    entrants = race_entrants(t, year).join(now.select(F.col("name").alias("driver_id"), "points"), "driver_id", "left").withColumn(
+        "points_now", F.coalesce("points", F.lit(0)).cast("decimal(18,2)")).drop("points").checkpoint()
+    left = of_year(t.race_calendar).filter((F.col("date") > F.lit(as_of)) & ~F.col("status").eqNullSafe("Cancelled"))
+    chances = championship.simulate(entrants, left, runs, seed)
+    return entrants.join(chances, "driver_id").select(
+        "driver", "driver_id", F.col("team").alias("constructor"), "points_now", "mean_final_points",
+        "win_share", "podium_share", "dnf_share", "title_share")

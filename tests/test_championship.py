@@ -3,14 +3,15 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.operators import championship, repair, timing
 from paddock.plans import championship as jobs
-from paddock.plans import feed
+from paddock.plans import feed, modelling
 from paddock.sources.tables import read_table
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, rows_of_spark
 
 
 def results(spark, rows):
@@ -83,3 +84,68 @@ def test_corrected_tables_need_no_more_corrections(spark, source, tmp_path):
     for name in ("session_results", "event_schedule"):
         os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(first, f"{name}.parquet"))
     assert feed.apply_corrections(spark, first, second).count() == 0
+
+
+def test_names_take_the_usual_stored_spelling(spark):
+    race = results(spark, [(1, 1, "A", "Team  X", 1, 25), (2, 2, "A", "Team X", 1, 25), (3, 3, "A", "Team X", 1, 25)]).withColumn("driver", F.lit("Zoé Öst"))
+    landed = spark.createDataFrame([
+        (2024, 1, "A", "Zoé Öst", "Team X"), (2024, 2, " ", "  ZOÉ   öst ", "TEAM x"), (2024, 2, " ", "  ZOÉ   öst ", "TEAM x"), (2023, 2, None, "Zoé Öst", "Team X"),
+        (2024, 3, "B", "Zoe Öst", "New"), (2024, 4, "C", "Zoe Öst", "New"), (2024, 5, None, "Zoe Öst", None),
+    ], "year int, round int, Abbreviation string, FullName string, TeamName string")
+    rows = repair.match_names(landed, race)
+    changed = sorted((r["round"], r.column_name, r.old_value, r.new_value) for r in rows.select("round", F.inline("changes")).collect())
+    assert changed == [(2, "Abbreviation", " ", "A"), (2, "FullName", "  ZOÉ   öst ", "Zoé Öst"), (2, "TeamName", "TEAM x", "Team X")]
+    assert rows.count() == 6
+
+
+def entrants(spark, *rows):
+    return spark.createDataFrame(rows, "driver_id string, avg_lap_s double, dnf_probability double, points_now int").withColumn("points_now", F.col("points_now").cast("decimal(18,2)"))
+
+
+def test_simulated_chances_are_near_the_exact_ones(spark):
+    # Equal cars, of which B retires in half of all races: A wins three races of four.
+    cars = entrants(spark, ("A", 100.0, 0.0, 0), ("B", 100.0, 0.5, 0), ("C", 200.0, None, 10))
+    got = {r.driver_id: r for r in championship.simulate(cars, spark.range(1, 3).toDF("round"), 10_000, 1).collect()}
+    assert got["A"].win_share == pytest.approx(0.75, abs=0.02) and got["B"].win_share == pytest.approx(0.25, abs=0.02)
+    assert (got["A"].podium_share, got["A"].dnf_share, got["C"].win_share) == (1, 0, 0)
+    assert got["B"].dnf_share == pytest.approx(0.5, abs=0.02)
+    assert got["A"].mean_final_points == pytest.approx(2 * (0.75 * 25 + 0.25 * 18), abs=1)
+    assert got["C"].mean_final_points == pytest.approx(10 + 2 * (0.5 * 15 + 0.5 * 18), abs=1)
+    # A wins both races in 9 of 16 seasons and B in 1. In the other 6, A's 43 points are level with C's in 4 and with B's in 2.
+    assert [got[d].title_share for d in "ABC"] == pytest.approx([12 / 16, 2 / 16, 2 / 16], abs=0.02)
+
+
+def test_length_and_number_of_stops_decide_between_near_cars(spark):
+    # The slower car needs 22 s more: it must stop once, the other twice, and both stops together last longer.
+    cars = entrants(spark, ("A", 100.0, 0.0, 0), ("B", 100.5, 0.0, 0))
+    got = {r.driver_id: r.win_share for r in championship.simulate(cars, spark.range(1).toDF("round"), 20_000, 2).collect()}
+    # 2a - b > 22 for a and b even in 20 to 25: with u = a - 20 and v = b - 20, 2u - v > 2, which has a share of 11/20.
+    assert got["B"] == pytest.approx(0.3 * 0.7 * 0.55, abs=0.02)
+
+
+def test_a_finished_season_has_its_champions(spark):
+    cars = entrants(spark, ("A", 100.0, 0.1, 30), ("B", 100.0, 0.1, 30), ("C", 100.0, 0.1, 10))
+    got = {r.driver_id: tuple(r)[1:] for r in championship.simulate(cars, spark.range(0).toDF("round"), 100, 1).collect()}
+    assert got == {"A": (30, None, None, None, 0.5), "B": (30, None, None, None, 0.5), "C": (10, None, None, None, 0)}
+
+
+def test_odds_are_those_of_the_forecast_drivers(spark, source):
+    odds = modelling.championship_odds(spark, source, runs=500)
+    again = modelling.championship_odds(spark, source, runs=500)
+    assert rows_of_spark(odds) == rows_of_spark(again)
+    assert {r.driver_id for r in odds.collect()} == {r.driver_id for r in modelling.predict_race(spark, source).collect()}
+    assert odds.agg(F.sum("title_share")).first()[0] == pytest.approx(1)
+
+
+def test_a_second_weekend_update_changes_nothing(spark, each_source, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    moved = jobs.weekend_update(spark, each_source, first)
+    assert moved.filter("not points_before <=> points").count() > 0
+    for name in ("session_results", "event_schedule"):
+        os.symlink(os.path.join(each_source, f"{name}.parquet"), os.path.join(first, f"{name}.parquet"))
+    again = jobs.weekend_update(spark, first, second)
+    assert again.filter("not (points_before <=> points and position_before <=> position)").count() == 0 < again.count()
+    for name in ("race_results", "qualifying_results", "sprint_race_results", "sprint_qualifying_results", "drivers_championship", "constructors_championship"):
+        old, new = (read_table(spark, folder, name, schemas.STORED_TABLES[name]) for folder in (first, second))
+        assert old.exceptAll(new).count() == new.exceptAll(old).count() == 0
+    assert spark.read.parquet(os.path.join(second, "charts")).count() > 0

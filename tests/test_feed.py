@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.plans import feed, reports
-from paddock.sources.tables import SchemaMismatch, load_tables
+from paddock.sources.tables import Catalog, SchemaMismatch, load_tables
 from tests.oracle import assert_same, duck, rows_of_spark
 
 CASES = [
@@ -15,6 +15,7 @@ CASES = [
     ("pending_sessions", feed.PENDING_SESSIONS_SQL),
     ("table_stats", feed.TABLE_STATS_SQL),
     ("run_sql", feed.WINS_SINCE_CHECK_SQL),
+    ("repair_feed_names", feed.REPAIR_FEED_NAMES_SQL),
 ]
 
 
@@ -91,3 +92,13 @@ def test_dedupe_result_tables_keeps_lowest_id(spark, source, tmp_path):
         assert got == want
     again = feed.dedupe_result_tables(spark, str(tmp_path / "w"), str(tmp_path / "w2"))
     assert rows_of_spark(again) == rows_of_spark(kept)
+
+
+def test_a_repaired_feed_needs_no_repair(spark, each_source, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    assert feed.repair_feed_names(spark, each_source, first).count() > 0
+    os.symlink(os.path.join(each_source, "race_results.parquet"), os.path.join(first, "race_results.parquet"))
+    assert feed.repair_feed_names(spark, first, second).count() == 0
+    landed = Catalog(spark, each_source).session_results
+    repaired = Catalog(spark, first).session_results
+    assert repaired.count() == landed.distinct().count() and repaired.columns == landed.columns
