@@ -105,19 +105,22 @@ class Table:
 
     def bucket(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         if number not in self.open:
-            key, value = self.kinds
+            key = self.kinds[0]
             path = f"{self.path}/{number}"
             if os.path.exists(path):
                 data = np.memmap(path, np.uint8, "r")
                 n = int(data[:8].view(np.int64)[0])
                 split = 8 + n * key.itemsize
-                self.open[number] = data[8:split].view(key), data[split:split + n * value.itemsize].view(value)
+                self.open[number] = data[8:split].view(key), self.values(data[split:], n)
             else:
                 self.open[number] = np.zeros(0, key), np.zeros(0, value)
             if len(self.open) > 4096:
                 self.open.pop(next(iter(self.open)))
         return self.open[number]
 
+    def values(self, data: np.ndarray, n: int) -> np.ndarray:
+        return data[:n * self.kinds[1].itemsize].view(self.kinds[1])
+
     def find_sorted(self, hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For ascending hashes: which of them the table has (by ``keys``, in the table's key type), and their values."""
         found, values = np.zeros(len(hashes), bool), np.zeros(len(hashes), self.kinds[1])
@@ -139,3 +142,27 @@ class Table:
         found, values = np.empty(len(hashes), bool), np.empty(len(hashes), self.kinds[1])
         found[order], values[order] = self.find_sorted(ascending, ascending)
         return found, values
+
+
+def write_coded(folder: str, table: str, bucket: int, keys: np.ndarray, values: np.ndarray, same: np.ndarray) -> None:
+    """As write_bucket, for a CodedTable: few distinct values, told apart by the numbers in ``same``."""
+    _, first, codes = np.unique(same, return_index=True, return_inverse=True)
+    parts = np.int64(len(first)), values[first], codes.astype(np.min_scalar_type(len(first)))
+    write_bucket(folder, table, bucket, keys, np.frombuffer(b"".join(x.tobytes() for x in parts), np.uint8))
+
+
+class _Coded:
+    def __init__(self, distinct: np.ndarray, codes: np.ndarray):
+        self.distinct, self.codes = distinct, codes
+
+    def __getitem__(self, at) -> np.ndarray:
+        return self.distinct[self.codes[at]]
+
+
+class CodedTable(Table):
+    """A table that keeps each distinct value of a bucket once, and a short number of it for every key."""
+
+    def values(self, data: np.ndarray, n: int) -> _Coded:
+        size, kind = int(data[:8].view(np.int64)[0]), self.kinds[1]
+        code, split = np.min_scalar_type(size), 8 + size * kind.itemsize
+        return _Coded(data[8:split].view(kind), data[split:split + n * code.itemsize].view(code))

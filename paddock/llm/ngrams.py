@@ -1,10 +1,11 @@
 """Interpolated modified Kneser-Ney language model over words.
 
-Tasks hash the words of their texts, count n-grams locally and send them to the
-bucket of the n-gram's hash, so a frequent n-gram leaves each task once. A bucket
-writes its counts as a sorted hash array and passes on what the next shorter
-order needs: the distinct continuations of each history, and of each suffix the
-number of distinct words before it. Workers memory-map the arrays to score texts.
+Words are counted and numbered first, frequent ones low. Tasks then count n-grams of
+word numbers locally and send them to the bucket of the n-gram's hash, so a frequent
+n-gram leaves each task once. A bucket writes its counts as a sorted hash array and
+passes on what the next shorter order needs: the distinct continuations of each
+history, and of each suffix the number of distinct words before it. Workers
+memory-map the arrays to score texts.
 
 A text's tokens are its words, with A-Z in lower case, and one end.
 """
@@ -22,16 +23,24 @@ from pyspark.sql import functions as F
 from paddock.llm import hashtables as tables
 from paddock.llm import textbatch as batches
 
-END, BEGIN = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+END = np.uint64(0x5851F42D4C957F2D)
+BEGIN, UNKNOWN = np.uint64(0), np.uint64(2**63)  # in place of word numbers
 AT_ONCE = 1_000_000  # tokens that a task counts or scores at once
 HISTORIES = 50  # tables of n-grams are numbered by order, those of their histories from here on
-_HISTORY = np.dtype([("key", "<u8"), ("total", "<u8"), ("ones", "<u4"), ("twos", "<u4"), ("more", "<u4")])
+_USES = np.dtype([("key", "<u8"), ("uses", "<u8")])
+_WORD = np.dtype([("rank", "<u4"), ("uses", "<i8")])  # ranks count from 1 within a bucket, the most frequent word first
+_HISTORY = np.dtype([("total", "<u8"), ("ones", "<u8"), ("twos", "<u8"), ("more", "<u8")])
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
 def _gram(order: int) -> np.dtype:
-    """An n-gram, its count or number of distinct words before it, and how often it occurs."""
-    return np.dtype([("words", "<u8", (order,)), ("n", "<u4"), ("uses", "<i8")])
+    """An n-gram of word numbers, and its count or number of distinct words before it."""
+    return np.dtype([("words", "<u8", (order,)), ("n", "<u8")])
+
+
+def _past(order: int) -> np.dtype:
+    """The words before an n-gram's last, how often they occur, and with how many words after them by count."""
+    return np.dtype([("words", "<u8", (order - 1,)), *_HISTORY.descr])
 
 
 @dataclass(frozen=True)
@@ -77,7 +86,7 @@ def _with_history(tokens: np.ndarray, counts: np.ndarray, order: int) -> np.ndar
 
 
 def _fold(words: np.ndarray) -> np.ndarray:
-    key = words[:, 0]
+    key = batches.mix(words[:, 0])
     for i in range(1, words.shape[1]):
         key = batches.pair(key, words[:, i])
     return key
@@ -91,25 +100,70 @@ def _summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[first], order[first], [np.add.reduceat(c[order].astype(np.int64), first) if len(first) else c[:0].astype(np.int64) for c in columns]
 
 
-def _packed(table: int, keys: np.ndarray, rows: np.ndarray, bits: int, by: np.ndarray) -> pa.RecordBatch:
-    """As tables.pack; within a bucket equal values of ``by`` stand together, which Spark's compression uses."""
-    order = np.lexsort((by, tables.bucket_of(keys, bits)))
-    return tables.pack(table, keys[order], rows[order], bits)
+def _packed(table: int, keys: np.ndarray, kind: np.dtype, bits: int, *columns: np.ndarray) -> pa.RecordBatch:
+    """Rows for the buckets of their keys, by first word and byte by byte: small numbers then compress to few bytes."""
+    rows = np.zeros(len(keys), kind)
+    for name, column in zip(kind.names, columns, strict=True):
+        rows[name] = column
+    order = np.lexsort((rows["words"][:, 0], tables.bucket_of(keys, bits)))
+    return tables.pack(table, keys[order], rows[order].view(np.uint8).reshape(-1, kind.itemsize).view(_bytes(kind))[:, 0], bits)
+
+
+def _bytes(kind: np.dtype) -> np.dtype:
+    return np.dtype([(f"b{i}", "u1") for i in range(kind.itemsize)])
+
+
+def _unpacked(bodies: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(kind.itemsize, -1).T for chunk in bodies.chunks for x in chunk]
+    return np.concatenate([np.ascontiguousarray(x) for x in parts]).view(kind)[:, 0]
+
+
+def _count_words(bits: int):
+    def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in found:
+            for tokens, _ in token_runs(batch.column(0), 2 * AT_ONCE):
+                keys, _, (uses,) = _summed(tokens, np.ones(len(tokens), np.int64))
+                rows = np.zeros(len(keys), _USES)
+                rows["key"], rows["uses"] = keys, uses
+                yield tables.pack(0, keys, rows, bits)
+
+    return run
+
+
+def _number_words(folder: str):
+    """Write a bucket of words with their counts and ranks."""
+    def run(group: pa.Table) -> pa.Table:
+        rows = tables.unpack(group["body"], _USES)
+        keys, _, (uses,) = _summed(rows["key"], rows["uses"])
+        words = np.zeros(len(keys), _WORD)
+        words["uses"] = uses
+        words["rank"][np.argsort(-uses, kind="stable")] = np.arange(1, len(keys) + 1)
+        tables.write_bucket(folder, "words", group["bucket"][0].as_py(), keys, words)
+        return pa.table({"words": [len(keys)]})
+
+    return run
+
 
+class Words:
+    """Numbers and counts of words, by their hashes."""
 
-def _gram_rows(keys: np.ndarray, words: np.ndarray, n: np.ndarray, uses: np.ndarray, bits: int) -> pa.RecordBatch:
-    rows = np.zeros(len(keys), _gram(words.shape[1]))
-    rows["words"], rows["n"], rows["uses"] = words, np.minimum(n, 2**32 - 1), uses
-    return _packed(words.shape[1], keys, rows, bits, words[:, 0])
+    def __init__(self, folder: str, bits: int):
+        self.table, self.bits = tables.Table(folder, "words", bits, np.uint64, _WORD), bits
 
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        seen, values = self.table.find(hashes)
+        number = values["rank"].astype(np.uint64) << np.uint64(self.bits) | tables.bucket_of(hashes, self.bits).astype(np.uint64)
+        return np.where(seen, number, UNKNOWN), values["uses"]
 
-def _count(order: int, bits: int):
+
+def _count(folder: str, order: int, bits: int):
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Words(folder, bits)
         for batch in found:
             for tokens, counts in token_runs(batch.column(0), 2 * AT_ONCE):
-                grams, one = _with_history(tokens, counts, order), np.ones(len(tokens), np.int64)
-                keys, at, (n,) = _summed(_fold(grams), one)
-                yield _gram_rows(keys, grams[at], n, n, bits)
+                grams = _with_history(words.find(tokens)[0], counts, order)
+                keys, at, (n,) = _summed(_fold(grams), np.ones(len(tokens), np.int64))
+                yield _packed(order, keys, _gram(order), bits, grams[at], n)
 
     return run
 
@@ -119,32 +173,30 @@ def _merge(folder: str, bits: int):
     def run(group: pa.Table) -> pa.Table:
         table, bucket = group["table"][0].as_py(), group["bucket"][0].as_py()
         if table > HISTORIES:
-            rows = tables.unpack(group["body"], _HISTORY)
-            names = _HISTORY.names[1:]
-            keys, _, sums = _summed(rows["key"], *(rows[x] for x in names))
-            tables.write_bucket(folder, f"histories{table - HISTORIES}", bucket, keys, _histories(keys, *sums)[list(names)].astype(_HISTORY.descr[1:]))
+            rows = _unpacked(group["body"], _past(table - HISTORIES))
+            keys, _, sums = _summed(_fold(rows["words"]), *(rows[x] for x in _HISTORY.names))
+            past = np.zeros(len(keys), _HISTORY)
+            for name, n in zip(_HISTORY.names, sums, strict=True):
+                past[name] = n
+            same = _fold(np.stack(sums, 1).astype(np.uint64))
+            tables.write_coded(folder, f"histories{table - HISTORIES}", bucket, keys, past, same)
         else:
-            rows = tables.unpack(group["body"], _gram(table))
-            keys, at, (n, uses) = _summed(_fold(rows["words"]), rows["n"], rows["uses"])
-            tables.write_bucket(folder, f"grams{table}", bucket, keys, n.astype(np.float32))
-            if table == 1:
-                tables.write_bucket(folder, "words", bucket, keys, uses)
-            else:
+            rows = _unpacked(group["body"], _gram(table))
+            keys, at, (n,) = _summed(_fold(rows["words"]), rows["n"])
+            tables.write_coded(folder, f"grams{table}", bucket, keys, n, n)
+            if table > 1:
                 words = rows["words"][at]
-                past, _, sums = _summed(_fold(words[:, :-1]), n, n == 1, n == 2, n > 2)
-                suffix, at, (ends, uses) = _summed(_fold(words[:, 1:]), np.ones(len(words), np.int64), uses)
-                return pa.Table.from_batches([tables.pack(HISTORIES + table, past, _histories(past, *sums), bits), _gram_rows(suffix, words[at, 1:], ends, uses, bits)])
+                past, first, sums = _summed(_fold(words[:, :-1]), n, n == 1, n == 2, n > 2)
+                suffix, last, (ends,) = _summed(_fold(words[:, 1:]), np.ones(len(words), np.int64))
+                return pa.Table.from_batches([_packed(HISTORIES + table, past, _past(table), bits, words[first, :-1], *sums),
+                                              _packed(table - 1, suffix, _gram(table - 1), bits, words[last, 1:], ends)])
         return pa.Table.from_batches([tables.pack(0, np.zeros(0, np.uint64), np.zeros(0, np.uint64), bits)])
 
     return run
 
 
-def _histories(keys: np.ndarray, total: np.ndarray, *by_count: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(keys), _HISTORY)
-    out["key"], out["total"] = keys, total
-    for name, n in zip(("ones", "twos", "more"), by_count, strict=True):
-        out[name] = np.minimum(n, 2**32 - 1)
-    return out
+def _counts(folder: str, order: int, bits: int) -> tables.Table:
+    return tables.CodedTable(folder, f"grams{order}", bits, np.uint64, np.dtype("<i8"))
 
 
 def _counts_of_counts(folder: str, order: int, bits: int):
@@ -152,8 +204,7 @@ def _counts_of_counts(folder: str, order: int, bits: int):
         for batch in found:
             for bucket in batch.column(0).to_pylist():
                 for k in range(order + 1):
-                    name, kind = (f"grams{k}", "<f4") if k else ("words", "<i8")
-                    _, n = tables.Table(folder, name, bits, np.uint64, np.dtype(kind)).bucket(bucket)
+                    n = _counts(folder, k, bits).bucket(bucket)[1][:] if k else Words(folder, bits).table.bucket(bucket)[1]["uses"]
                     few = np.bincount(np.minimum(n, 5).astype(np.int64), minlength=6)
                     yield pa.record_batch({"k": pa.array([k], pa.int32()), "total": [float(n.sum(dtype=np.float64))], "size": [len(n)]} | {f"n{i}": [int(few[i])] for i in range(1, 5)})
 
@@ -174,8 +225,9 @@ def fit(docs: DataFrame, order: int = 3, text_column: str = "text") -> Model:
     spark: SparkSession = docs.sparkSession
     texts = docs.select(F.col(text_column).alias("text"))
     folder, bits = tables.shared_folder(spark, "ngrams"), tables.bucket_bits(texts, "text")
-    rows = texts.mapInArrow(_count(order, bits), tables.PACKED)
-    for _ in range(order + 1):
+    texts.mapInArrow(_count_words(bits), tables.PACKED).groupBy("bucket").applyInArrow(_number_words(folder), "words long").agg(F.sum("words")).first()
+    rows = texts.mapInArrow(_count(folder, order, bits), tables.PACKED)
+    for _ in range(order):
         rows = rows.groupBy("table", "bucket").applyInArrow(_merge(folder, bits), tables.PACKED)
     rows.agg(F.count("*")).first()
     stats = spark.range(0, 2**bits, 1, min(2**bits, spark.sparkContext.defaultParallelism * 4)).mapInArrow(
@@ -190,17 +242,16 @@ class Scorer:
     """Token probabilities from a model's memory-mapped tables."""
 
     def __init__(self, model: Model):
-        table = lambda name, kind: tables.Table(model.folder, name, model.bits, np.uint64, np.dtype(kind))
-        self.model, self.words = model, table("words", "<i8")
-        self.grams = {k: table(f"grams{k}", "<f4") for k in range(1, model.order + 1)}
-        self.histories = {k: table(f"histories{k}", _HISTORY.descr[1:]) for k in range(2, model.order + 1)}
+        self.model, self.words = model, Words(model.folder, model.bits)
+        self.grams = {k: _counts(model.folder, k, model.bits) for k in range(1, model.order + 1)}
+        self.histories = {k: tables.CodedTable(model.folder, f"histories{k}", model.bits, np.uint64, _HISTORY) for k in range(2, model.order + 1)}
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Of each row's last word after the others."""
         m = self.model
         total, *by_count = m.first
         less = sum(d * n for d, n in zip(m.discounts[1], by_count, strict=True))
-        found = self._discounted(1, grams[:, -1])
+        found = self._discounted(1, _fold(grams[:, -1:]))
         p = (found + less / (m.words + 1)) / total if total else np.full(len(grams), 1 / (m.words + 1))
         for k in range(2, m.order + 1):
             past = _fold(grams[:, -k:-1])
@@ -221,9 +272,9 @@ def _score(model: Model):
             out: list[list[np.ndarray]] = [[], [], [], []]
             for tokens, counts in token_runs(batch.column(0)):
                 first = np.cumsum(counts) - counts
-                c = scorer.words.find(tokens)[1]
+                numbers, c = scorer.words.find(tokens)
                 base = np.log10((c + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
-                p = np.log10(scorer.probabilities(_with_history(tokens, counts, model.order)))
+                p = np.log10(scorer.probabilities(_with_history(numbers, counts, model.order)))
                 for column, value in zip(out, (counts, np.add.reduceat((c > 0).astype(np.int64), first), np.add.reduceat(base, first), np.add.reduceat(p, first)), strict=True):
                     column.append(value)
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *(pa.array(np.concatenate(x) if x else np.zeros(0)) for x in out)],
