@@ -113,7 +113,7 @@ class Table:
                 split = 8 + n * key.itemsize
                 self.open[number] = data[8:split].view(key), self.values(data[split:], n)
             else:
-                self.open[number] = np.zeros(0, key), np.zeros(0, value)
+                self.open[number] = np.zeros(0, key), np.zeros(0, self.kinds[1])
             if len(self.open) > 4096:
                 self.open.pop(next(iter(self.open)))
         return self.open[number]
@@ -121,6 +121,11 @@ class Table:
     def values(self, data: np.ndarray, n: int) -> np.ndarray:
         return data[:n * self.kinds[1].itemsize].view(self.kinds[1])
 
+    def look_up(self, there: np.ndarray, value: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys a bucket has, and where."""
+        at = np.minimum(np.searchsorted(there, keys), len(there) - 1)
+        return there[at] == keys, at
+
     def find_sorted(self, hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For ascending hashes: which of them the table has (by ``keys``, in the table's key type), and their values."""
         found, values = np.zeros(len(hashes), bool), np.zeros(len(hashes), self.kinds[1])
@@ -129,8 +134,7 @@ class Table:
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             there, value = self.bucket(int(buckets[a]))
             if len(there):
-                at = np.minimum(np.searchsorted(there, keys[a:b]), len(there) - 1)
-                found[a:b] = there[at] == keys[a:b]
+                found[a:b], at = self.look_up(there, value, keys[a:b])
                 values[a:b] = value[at]
         values[~found] = np.zeros(1, self.kinds[1])[0]
         return found, values
@@ -144,25 +148,54 @@ class Table:
         return found, values
 
 
-def write_coded(folder: str, table: str, bucket: int, keys: np.ndarray, values: np.ndarray, same: np.ndarray) -> None:
+def _split(keys: np.ndarray, bits: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key's slot in a bucket of n keys, with some ten keys a slot, and the 32 bits that follow."""
+    slots = max(1, n.bit_length() - 3)
+    rest = keys << np.uint64(bits)
+    return (rest >> np.uint64(64 - slots)).astype(np.int64), ((rest << np.uint64(slots)) >> np.uint64(32)).astype(np.uint32)
+
+
+def write_coded(folder: str, table: str, bucket: int, keys: np.ndarray, values: np.ndarray, same: np.ndarray, bits: int) -> None:
     """As write_bucket, for a CodedTable: few distinct values, told apart by the numbers in ``same``."""
     _, first, codes = np.unique(same, return_index=True, return_inverse=True)
-    parts = np.int64(len(first)), values[first], codes.astype(np.min_scalar_type(len(first)))
-    write_bucket(folder, table, bucket, keys, np.frombuffer(b"".join(x.tobytes() for x in parts), np.uint8))
+    slot, rest = _split(keys, bits, len(keys))
+    starts = np.searchsorted(slot, np.arange(2 ** max(1, len(keys).bit_length() - 3) + 1)).astype(np.uint32)
+    parts = np.array([len(first), len(starts)]), values[first], starts, codes.astype(np.min_scalar_type(len(first)))
+    write_bucket(folder, table, bucket, rest, np.frombuffer(b"".join(x.tobytes() for x in parts), np.uint8))
 
 
 class _Coded:
-    def __init__(self, distinct: np.ndarray, codes: np.ndarray):
-        self.distinct, self.codes = distinct, codes
+    def __init__(self, distinct: np.ndarray, starts: np.ndarray, codes: np.ndarray):
+        self.distinct, self.starts, self.codes = distinct, starts, codes
 
     def __getitem__(self, at) -> np.ndarray:
         return self.distinct[self.codes[at]]
 
 
 class CodedTable(Table):
-    """A table that keeps each distinct value of a bucket once, and a short number of it for every key."""
+    """A smaller table of full 64-bit keys with few distinct values.
+
+    A bucket keeps each distinct value once and a short number of it for every key. Of a key it keeps
+    the 32 bits after those that its bucket and slot tell, so some three look-ups in a
+    billion take an unknown key for a known one.
+    """
+
+    def __init__(self, folder: str, table: str, bits: int, values: np.dtype):
+        super().__init__(folder, table, bits, np.uint32, values)
 
     def values(self, data: np.ndarray, n: int) -> _Coded:
-        size, kind = int(data[:8].view(np.int64)[0]), self.kinds[1]
-        code, split = np.min_scalar_type(size), 8 + size * kind.itemsize
-        return _Coded(data[8:split].view(kind), data[split:split + n * code.itemsize].view(code))
+        size, slots = data[:16].view(np.int64).tolist()
+        a = 16 + size * self.kinds[1].itemsize
+        b, code = a + 4 * slots, np.min_scalar_type(size)
+        return _Coded(data[16:a].view(self.kinds[1]), data[a:b].view(np.uint32), data[b:b + n * code.itemsize].view(code))
+
+    def look_up(self, there: np.ndarray, value: _Coded, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slot, rest = _split(keys, self.bits, len(there))
+        low, end = value.starts[slot].astype(np.int64), value.starts[slot + 1].astype(np.int64)
+        high, last = end, len(there) - 1
+        for _ in range(int((end - low).max()).bit_length()):
+            middle = (low + high) >> 1
+            less = (low < high) & (there[np.minimum(middle, last)] < rest)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        at = np.minimum(low, last)
+        return (low < end) & (there[at] == rest), at

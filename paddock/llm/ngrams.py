@@ -179,11 +179,11 @@ def _merge(folder: str, bits: int):
             for name, n in zip(_HISTORY.names, sums, strict=True):
                 past[name] = n
             same = _fold(np.stack(sums, 1).astype(np.uint64))
-            tables.write_coded(folder, f"histories{table - HISTORIES}", bucket, keys, past, same)
+            tables.write_coded(folder, f"histories{table - HISTORIES}", bucket, keys, past, same, bits)
         else:
             rows = _unpacked(group["body"], _gram(table))
             keys, at, (n,) = _summed(_fold(rows["words"]), rows["n"])
-            tables.write_coded(folder, f"grams{table}", bucket, keys, n, n)
+            tables.write_coded(folder, f"grams{table}", bucket, keys, n, n, bits)
             if table > 1:
                 words = rows["words"][at]
                 past, first, sums = _summed(_fold(words[:, :-1]), n, n == 1, n == 2, n > 2)
@@ -196,7 +196,7 @@ def _merge(folder: str, bits: int):
 
 
 def _counts(folder: str, order: int, bits: int) -> tables.Table:
-    return tables.CodedTable(folder, f"grams{order}", bits, np.uint64, np.dtype("<i8"))
+    return tables.CodedTable(folder, f"grams{order}", bits, np.dtype("<i8"))
 
 
 def _counts_of_counts(folder: str, order: int, bits: int):
@@ -244,7 +244,7 @@ class Scorer:
     def __init__(self, model: Model):
         self.model, self.words = model, Words(model.folder, model.bits)
         self.grams = {k: _counts(model.folder, k, model.bits) for k in range(1, model.order + 1)}
-        self.histories = {k: tables.CodedTable(model.folder, f"histories{k}", model.bits, np.uint64, _HISTORY) for k in range(2, model.order + 1)}
+        self.histories = {k: tables.CodedTable(model.folder, f"histories{k}", model.bits, _HISTORY) for k in range(2, model.order + 1)}
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Of each row's last word after the others."""
