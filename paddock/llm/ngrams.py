@@ -121,7 +121,7 @@ def _unpacked(bodies: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
 def _count_words(bits: int):
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
-            for tokens, _ in token_runs(batch.column(0), 2 * AT_ONCE):
+            for tokens, _ in token_runs(batch.column(0)):
                 keys, _, (uses,) = _summed(tokens, np.ones(len(tokens), np.int64))
                 rows = np.zeros(len(keys), _USES)
                 rows["key"], rows["uses"] = keys, uses
@@ -160,7 +160,7 @@ def _count(folder: str, order: int, bits: int):
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(folder, bits)
         for batch in found:
-            for tokens, counts in token_runs(batch.column(0), 2 * AT_ONCE):
+            for tokens, counts in token_runs(batch.column(0)):
                 grams = _with_history(words.find(tokens)[0], counts, order)
                 keys, at, (n,) = _summed(_fold(grams), np.ones(len(tokens), np.int64))
                 yield _packed(order, keys, _gram(order), bits, grams[at], n)
