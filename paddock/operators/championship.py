@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.points import points_for
+from paddock.functions.points import RACE_SCALE
 from paddock.operators.common import count_if
 from paddock.operators.indices import car_race_index
 from paddock.operators.repair import first_loaded
@@ -107,39 +111,64 @@ def forecast_accuracy(tested: DataFrame) -> DataFrame:
         F.avg(F.when(winner, (F.col("predicted_position") == 1).cast("double"))).alias("winners_forecast"))
 
 
-def _draw(*what) -> Column:
-    """An even draw from 0 up to 1 that depends only on the values given, so a repeated task draws the same."""
-    return F.shiftrightunsigned(F.xxhash64(*what), 11) / F.lit(float(2**53))
+SEASONS_AT_ONCE = 50
+CARS_AT_ONCE = 100_000  # arrays of this length stay in a core's cache
+_CHANCES = "driver_id string, runs long, races long, final long, wins long, podiums long, dnfs long, title double"
+
+
+def _seasons(seed: int, laps: int):
+    """Simulate each row's seasons and return every car's sums over them."""
+    scoring = np.array(RACE_SCALE) * 100
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["cars"]:
+                    yield sums(**row)
+
+    def sums(block: int, runs: int, races: int, cars: list[dict]) -> pa.RecordBatch:
+        random = np.random.Generator(np.random.SFC64([seed % 2**64, block]))  # a repeated task draws the same
+        base, retires, now = (np.array([car[x] for car in cars]) for x in ("avg_lap_s", "dnf_probability", "cents"))
+        n, base = len(cars), base * laps
+        final, wins, podiums, dnfs = np.tile(now, runs), np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.int64)
+        step, paid = max(1, CARS_AT_ONCE // n), min(n, len(scoring))
+        for first in range(0, runs * races, step):
+            of_run = np.arange(first, min(first + step, runs * races)) // races
+            draw = lambda: random.random((len(of_run), n), np.float32)
+            time = base + np.where(draw() < 0.3, 1, 2) * (20 + 5 * draw())
+            retired = draw() < retires
+            np.copyto(time, np.inf, where=retired)
+            ahead = np.argpartition(time, paid - 1, 1)[:, :paid]
+            ahead = np.take_along_axis(ahead, np.argsort(np.take_along_axis(time, ahead, 1), 1), 1)
+            there = ~np.take_along_axis(retired, ahead, 1)
+            np.add.at(final, (of_run[:, None] * n + ahead)[there], np.broadcast_to(scoring[:paid], ahead.shape)[there])
+            wins += np.bincount(ahead[:, 0][there[:, 0]], minlength=n)
+            podiums += np.bincount(ahead[:, :3][there[:, :3]], minlength=n)
+            dnfs += retired.sum(0)
+        final = final.reshape(runs, n)
+        champions = final == final.max(1, keepdims=True)
+        title = (champions / champions.sum(1, keepdims=True)).sum(0)
+        return pa.record_batch({
+            "driver_id": pa.array([car["driver_id"] for car in cars], pa.string()), "runs": np.full(n, runs), "races": np.full(n, runs * races),
+            "final": final.sum(0), "wins": wins, "podiums": podiums, "dnfs": dnfs, "title": title})
+
+    return run
 
 
 def simulate(entrants: DataFrame, rounds: DataFrame, runs: int, seed: int, laps: int = 44) -> DataFrame:
     """Chances of every entrant over the rest of a season, from ``runs`` simulated ones.
 
     ``entrants`` has driver_id, avg_lap_s, dnf_probability and points_now; ``rounds`` has a column round. In each
-    race a car retires by its probability, or takes its laps and one or two stops. One field of cars
-    is an array, so a race is drawn and sorted within a row; only the runs' sums are shuffled.
+    race a car retires by its probability, or takes its laps and one or two stops. Tasks simulate
+    whole seasons, some races at once as arrays; only the sums of each block of seasons are shuffled.
     Without rounds the points of now decide, and shares per race are NULL.
     """
-    field = entrants.agg(F.sort_array(F.collect_list(F.struct("driver_id", "avg_lap_s", "dnf_probability", "points_now"))).alias("c")).scalar()
-    left = rounds.agg(F.sort_array(F.collect_set("round")).alias("r")).scalar()
-    spark = entrants.sparkSession
-    races = spark.range(runs).select(F.col("id").alias("run"), field.alias("cars"), left.alias("left")).select("run", "cars", F.explode_outer("left").alias("round"))
-
-    def drive(car: Column) -> Column:
-        draw = lambda what: _draw(F.lit(seed), F.col("run"), F.col("round"), car["driver_id"], F.lit(what))
-        stops = F.when(draw("stops") < 0.3, 1).otherwise(2)
-        return F.struct(
-            (draw("retires") < F.coalesce(car["dnf_probability"], F.lit(0.0))).alias("retired"),
-            (car["avg_lap_s"] * laps + stops * (20 + 5 * draw("stop length"))).alias("time"), car["driver_id"].alias("driver_id"), car["points_now"].alias("points_now"))
-
-    order = races.select("run", "round", F.posexplode(F.array_sort(F.transform("cars", drive))).alias("place", "car"))
-    place = F.when(F.col("round").isNotNull() & ~F.col("car.retired"), F.col("place") + 1)
-    seasons = order.groupBy("run", "car.driver_id").agg(
-        (F.first("car.points_now") + F.sum(points_for(place))).alias("final"), F.count("round").alias("races"),
-        count_if(place == 1).alias("wins"), count_if(place <= 3).alias("podiums"), count_if(F.col("round").isNotNull() & F.col("car.retired")).alias("dnfs"))
-    run = Window.partitionBy("run")
-    first = seasons.withColumn("first", F.col("final") == F.max("final").over(run))
-    title = F.when(F.col("first"), 1 / count_if(F.col("first")).over(run)).otherwise(0.0)
+    pace = F.coalesce("avg_lap_s", F.lit(float("-inf")))  # NULL sorts first
+    car = F.struct("driver_id", pace.alias("avg_lap_s"), F.coalesce("dnf_probability", F.lit(0.0)).alias("dnf_probability"), (F.col("points_now") * 100).cast("long").alias("cents"))
+    field, left = entrants.agg(F.sort_array(F.collect_list(car))).scalar(), rounds.agg(F.count_distinct("round")).scalar()
+    size = F.least(F.lit(SEASONS_AT_ONCE), F.lit(runs) - F.col("id") * SEASONS_AT_ONCE)
+    blocks = entrants.sparkSession.range(-(-runs // SEASONS_AT_ONCE)).select(F.col("id").alias("block"), size.alias("runs"), left.alias("races"), field.alias("cars"))
     share = lambda c: F.try_divide(F.sum(c), F.sum("races")).alias(f"{c[:-1]}_share")
-    return first.withColumn("title", title).groupBy("driver_id").agg(
-        F.avg("final").cast("double").alias("mean_final_points"), share("wins"), share("podiums"), share("dnfs"), F.avg("title").alias("title_share"))
+    return blocks.mapInArrow(_seasons(seed, laps), _CHANCES).groupBy("driver_id").agg(
+        (F.sum("final") / F.sum("runs") / 100).alias("mean_final_points"), share("wins"), share("podiums"), share("dnfs"),
+        (F.sum("title") / F.sum("runs")).alias("title_share"))

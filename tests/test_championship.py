@@ -129,6 +129,15 @@ def test_a_finished_season_has_its_champions(spark):
     assert got == {"A": (30, None, None, None, 0.5), "B": (30, None, None, None, 0.5), "C": (10, None, None, None, 0)}
 
 
+def test_races_are_drawn_within_a_row(spark):
+    """A long season with many cars makes no rows for its races or their cars, only sums for each block of seasons."""
+    cars = entrants(spark, *[(f"D{n}", 100.0, 0.1, 0) for n in range(200)])
+    odds = championship.simulate(cars, spark.range(500).toDF("round"), 60, 3)
+    assert "Generate" not in odds._jdf.queryExecution().executedPlan().toString()
+    total = odds.agg(F.sum("win_share"), F.sum("podium_share"), F.sum("title_share"), F.sum("mean_final_points")).first()
+    assert tuple(total) == pytest.approx((1, 3, 1, 500 * 101))
+
+
 def test_odds_are_those_of_the_forecast_drivers(spark, source):
     odds = modelling.championship_odds(spark, source, runs=500)
     again = modelling.championship_odds(spark, source, runs=500)
