@@ -45,3 +45,12 @@ def truncated_int(column: str) -> Column:
     """A DOUBLE position truncated to INT; NULL, NaN or out of range give NULL."""
     v = F.col(column)
     return F.when(v.isNotNull() & ~F.isnan(v), v.try_cast("int"))
+
+
+def deal_out(rows: DataFrame, *keys: str, at_once: int = 100_000) -> DataFrame:
+    """Rows with equal keys together, in partitions of about ``at_once`` rows, or fewer to use all cores.
+
+    Later windows and groups by these keys need no other shuffle, and the memory that a task
+    sorts in stays the same as the table grows. Rows of a stored table are counted from its footers.
+    """
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // at_once)), *keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.points import points_for
 from paddock.functions.timing import STYLES, format_gap, format_h_mm_ss, format_mm_ss, parse_duration_ms
-from paddock.operators.common import truncated_int
+from paddock.operators.common import deal_out, truncated_int
 
 FEED_DURATIONS = {"Q1": "q1_ms", "Q2": "q2_ms", "Q3": "q3_ms", "Time": "time_ms", "FastestLapTime": "fastest_lap_ms"}
 
@@ -83,12 +83,16 @@ def latest_results(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_laps(laps: DataFrame) -> DataFrame:
-    """One row per (year, round, session, Driver, LapNumber): the latest landing."""
+def latest_laps(laps: DataFrame, *together: str) -> DataFrame:
+    """One row per (year, round, session, Driver, LapNumber): the latest landing.
+
+    With ``together``, some of these keys, rows are dealt out once by them.
+    """
     keys = ["year", "round", "session", "Driver", "LapNumber"]
     rest = [c for c in laps.columns if c not in keys]
     latest = F.max(F.struct("ingested_at", *[c for c in rest if c != "ingested_at"])).alias("r")
-    return laps.groupBy(*keys).agg(latest).select(*keys, "r.*").select(laps.columns)
+    dealt = deal_out(laps, *together) if together else laps
+    return dealt.groupBy(*keys).agg(latest).select(*keys, "r.*").select(laps.columns)
 
 
 def enrich_laps(laps: DataFrame, feed: DataFrame, weather: DataFrame) -> DataFrame:
@@ -155,7 +159,7 @@ def lap_chart(laps: DataFrame) -> DataFrame:
     """
     session = ["year", "round", "session"]
     used = laps.select(*session, "Driver", "LapNumber", "ingested_at", "Team", "LapTime", "LapStartDate")
-    rows = latest_laps(used.repartition(*session))
+    rows = latest_laps(used, *session)
     driver = Window.partitionBy(*session, "Driver").orderBy("LapNumber")
     lap = Window.partitionBy(*session, "LapNumber").orderBy(F.col("end").asc_nulls_last(), "Driver")
     start = F.unix_micros("LapStartDate")
