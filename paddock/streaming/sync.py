@@ -70,7 +70,7 @@ def start_sync(spark: SparkSession, landing: str, schedule: DataFrame, stored: d
         batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch").parquet(copies)
         logged = spark.read.schema(LOGGED).parquet(copies).filter(F.col("batch") == batch_id)
         noticed = result_changes(stored, logged.drop("batch"), schedule, as_of).withColumn("batch", F.lit(batch_id))
-        noticed.coalesce(1).write.mode("append").parquet(os.path.join(log, "changes"))
+        noticed.write.mode("append").parquet(os.path.join(log, "changes"))
 
     writer = latest.writeStream.outputMode("update").foreachBatch(record).option("checkpointLocation", os.path.join(log, "progress"))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
