@@ -104,19 +104,19 @@ class Table:
         self.open: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def bucket(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        if number not in self.open:
-            key = self.kinds[0]
-            path = f"{self.path}/{number}"
-            if os.path.exists(path):
-                data = np.memmap(path, np.uint8, "r")
-                n = int(data[:8].view(np.int64)[0])
-                split = 8 + n * key.itemsize
-                self.open[number] = data[8:split].view(key), self.values(data[split:], n)
-            else:
-                self.open[number] = np.zeros(0, key), np.zeros(0, self.kinds[1])
-            if len(self.open) > 4096:
-                self.open.pop(next(iter(self.open)))
-        return self.open[number]
+        if number in self.open:
+            return self.open[number]
+        key, path = self.kinds[0], f"{self.path}/{number}"
+        if os.path.exists(path):
+            data = np.memmap(path, np.uint8, "r").view(np.ndarray)  # plain arrays are cut and read faster
+            n = int(data[:8].view(np.int64)[0])
+            split = 8 + n * key.itemsize
+            found = data[8:split].view(key), self.values(data[split:], n)
+        else:
+            found = np.zeros(0, key), np.zeros(0, self.kinds[1])
+        if len(self.open) < 4096:  # look-ups pass through all buckets in order, so the first ones are as good to keep as the last
+            self.open[number] = found
+        return found
 
     def values(self, data: np.ndarray, n: int) -> np.ndarray:
         return data[:n * self.kinds[1].itemsize].view(self.kinds[1])

@@ -38,6 +38,7 @@ from paddock.llm import textbatch as batches
 LENGTH = 50
 ANCHOR = 20
 SCAN_BYTES = 250_000  # arrays of this length stay in a core's cache
+LOOK_UP_BYTES = 8_000_000  # text whose anchors are looked up together, since each look-up goes through all buckets
 FREQUENT = 10_000  # places from which on an anchor's strings are dealt out one by one
 STRING_BITS = 3  # there are up to 16 times as many strings as anchors, so they get more buckets
 NO_ID = np.iinfo(np.int64).max
@@ -99,7 +100,7 @@ class Anchors:
         if not len(hashes):
             return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         own = batches.mix(self.least)
-        start = np.flatnonzero(hashes[np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)] == own)
+        start = np.flatnonzero(_among(hashes, own))
         return batches.hash_spans(self.sums, start, start + self.length), np.searchsorted(self.at, start, "right") - 1, start
 
 
@@ -140,26 +141,52 @@ def _anchor_rows(length: int, bits: int, at_once: int = 2_000_000):
 
 
 def _shared_anchors(folder: str, frequent: int):
-    """In one bucket: the anchors that two texts or more have, and whether they are frequent."""
+    """In one bucket: the anchors that two texts or more have, the frequent ones in a table of their own."""
     def run(group: pa.Table) -> pa.Table:
         rows = tables.unpack(group["body"], _ANCHOR)
         rows = rows[np.argsort(rows["anchor"])]
         first = np.flatnonzero(np.r_[True, rows["anchor"][1:] != rows["anchor"][:-1]])
         texts, places = (np.add.reduceat(rows[x].astype(np.int64), first) for x in ("texts", "places"))
-        shared = texts > 1
-        tables.write_bucket(folder, "anchors", group["bucket"][0].as_py(), rows["anchor"][first][shared], (places[shared] >= frequent).astype("u1"))
+        shared, often = texts > 1, places >= frequent
+        for name, kept in ("anchors", shared & ~often), ("frequent", shared & often):
+            if kept.any():
+                tables.write_bucket(folder, name, group["bucket"][0].as_py(), rows["anchor"][first][kept], np.zeros(int(kept.sum()), "u1"))
         return pa.table({"n": [int(shared.sum())]})
 
     return run
 
 
-def _shared_only(a: Anchors, known: tables.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keep the shared anchors that aren't frequent; return the strings of the frequent ones."""
-    a.keep(np.argsort(a.hash))
-    shared, frequent = known.find_sorted(a.hash, _short(a.hash, bits))
-    strings = a.strings(np.unique(a.hash[frequent > 0]))
-    a.keep(shared & (frequent == 0))
-    return strings
+def _frequent(folder: str, bits: int) -> np.ndarray:
+    """Bucket and short hash of all frequent anchors, ascending; there is at most one for ``frequent`` places."""
+    known = tables.Table(folder, "frequent", bits, np.uint32, np.dtype("u1"))
+    return np.concatenate([known.bucket(b)[0].astype(np.uint64) | np.uint64(b << 32) for b in range(2**bits)])
+
+
+class Places:
+    """The shared anchors of a run of texts that aren't frequent, by hash, and the strings of the frequent ones."""
+
+    def __init__(self, body: np.ndarray, at: np.ndarray, length: int, bits: int, known: tables.Table, frequent: np.ndarray):
+        anchors, strings = [], []
+        for first, _, part, part_at in batches.runs(body, at, SCAN_BYTES):
+            a = Anchors(part, part_at, length)
+            often = _among(frequent, a.hash >> np.uint64(32 - bits))
+            key, text, start = a.strings(np.unique(a.hash[often]))
+            strings.append((key, text + first, start + at[first]))
+            a.keep(~often)
+            anchors.append((a.hash, a.keys(), a.text + first, a.start + at[first], a.low + at[first], a.high + at[first]))
+        self.string, self.string_text, self.string_start = (np.concatenate(x) for x in zip(*strings, strict=True))
+        hashes = np.concatenate([x[0] for x in anchors])
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        shared = known.find_sorted(hashes, _short(hashes, bits))[0]
+        order, self.hash = order[shared], hashes[shared]
+        self.key, self.text, self.start, self.low, self.high = (np.concatenate(x)[order] for x in list(zip(*anchors, strict=True))[1:])
+
+
+def _among(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending[np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)] == values
 
 
 def _smallest(rows: np.ndarray) -> np.ndarray:
@@ -188,17 +215,17 @@ def _around_rows(folder: str, length: int, bits: int, at_once: int = 250_000):
         return hashes, rows
 
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held, size = tables.Table(folder, "anchors", bits, np.uint32, np.dtype("u1")), [], 0
-        strings, n_strings = [], 0
+        known, often = tables.Table(folder, "anchors", bits, np.uint32, np.dtype("u1")), _frequent(folder, bits)
+        held, size, strings, n_strings = [], 0, [], 0
         for batch in found:
             ids = batch.column(1).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-            for first, _, body, at in batches.slices(batch.column(0), SCAN_BYTES):
-                a = Anchors(body, at, length)
-                key, text, start = _shared_only(a, known, bits)
-                if len(key):
-                    rows = np.zeros(len(key), _string(length))
-                    rows["key"], rows["doc"] = key, ids[first + text]
-                    rows["text"] = body[start[:, None] + np.arange(length)]
+            for first, _, body, at in batches.slices(batch.column(0), LOOK_UP_BYTES):
+                p = Places(body, at, length, bits, known, often)
+                for i in range(0, len(p.string), at_once):
+                    part = slice(i, i + at_once)
+                    rows = np.zeros(len(p.string[part]), _string(length))
+                    rows["key"], rows["doc"] = p.string[part], ids[first + p.string_text[part]]
+                    rows["text"] = np.lib.stride_tricks.sliding_window_view(body, length)[p.string_start[part]]
                     strings.append(rows)
                     n_strings += len(rows)
                     if n_strings >= 2 * at_once:
@@ -207,21 +234,22 @@ def _around_rows(folder: str, length: int, bits: int, at_once: int = 250_000):
                         if n_strings >= at_once:
                             yield tables.pack(1, strings[0]["key"], strings[0], bits + STRING_BITS)
                             strings, n_strings = [], 0
-                if not len(a.hash):
-                    continue
-                rows = np.zeros(len(a.hash), kind)
-                rows["key"], rows["doc"], rows["anchor"] = a.keys(), ids[first + a.text], _short(a.hash, bits)
-                rows["left"], rows["size"] = a.start - a.low, a.high - a.low
-                place = a.low[:, None] + np.arange(kind["text"].shape[0])
-                rows["text"] = np.where(place < a.high[:, None], body[np.minimum(place, len(body) - 1)], 0)
-                held.append((a.hash, rows))
-                size += len(rows)
-                if size >= at_once:
-                    held = [merged(held)]
-                    size = len(held[0][0])
-                    if size >= at_once // 2:
-                        yield tables.pack(0, *held[0], bits)
-                        held, size = [], 0
+                for i in range(0, len(p.hash), at_once // 4):
+                    part = slice(i, i + at_once // 4)
+                    start, low, high = p.start[part], p.low[part], p.high[part]
+                    rows = np.zeros(len(start), kind)
+                    rows["key"], rows["doc"], rows["anchor"] = p.key[part], ids[first + p.text[part]], _short(p.hash[part], bits)
+                    rows["left"], rows["size"] = start - low, high - low
+                    place = low[:, None] + np.arange(kind["text"].shape[0])
+                    rows["text"] = np.where(place < high[:, None], body[np.minimum(place, len(body) - 1)], 0)
+                    held.append((p.hash[part], rows))
+                    size += len(rows)
+                    if size >= at_once:
+                        held = [merged(held)]
+                        size = len(held[0][0])
+                        if size >= at_once // 2:
+                            yield tables.pack(0, *held[0], bits)
+                            held, size = [], 0
         if size:
             yield tables.pack(0, *merged(held), bits)
         if n_strings:
@@ -311,14 +339,14 @@ def _by_anchor(rows: np.ndarray, anchor: np.ndarray, at_once: int = 30_000) -> I
 
 def _strip(folder: str, text_at: int, id_at: int, length: int, bits: int, as_text: bool, names: tuple[str, str]):
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = tables.Table(folder, "anchors", bits, np.uint32, np.dtype("u1"))
+        known, often = tables.Table(folder, "anchors", bits, np.uint32, np.dtype("u1")), _frequent(folder, bits)
         around = tables.Table(folder, "around", bits, np.uint64, _FOUND)
         strings = tables.Table(folder, "strings", bits + STRING_BITS, np.uint64, np.dtype("<i8"))
         for batch in found:
             ids = batch.column(id_at).fill_null(NO_ID).to_numpy(zero_copy_only=False)
             sizes, removed, spans, kept = [], [], [], []
-            for first, _, body, at in batches.slices(batch.column(text_at), SCAN_BYTES):
-                gone = _covered(Anchors(body, at, length), known, around, strings, ids[first:], len(body), length, bits)
+            for first, _, body, at in batches.slices(batch.column(text_at), LOOK_UP_BYTES):
+                gone = _covered(Places(body, at, length, bits, known, often), around, strings, ids[first:], len(body), length)
                 for a, b in zip(at[:-1], at[1:], strict=True):
                     here = gone[a:b]
                     sizes.append(b - a)
@@ -332,27 +360,26 @@ def _strip(folder: str, text_at: int, id_at: int, length: int, bits: int, as_tex
     return run
 
 
-def _covered(a: Anchors, known: tables.Table, around: tables.Table, strings: tables.Table, ids: np.ndarray, size: int, length: int, bits: int) -> np.ndarray:
-    """Which bytes of a slice lie in a string that a smaller document has."""
-    key, text, begin = _shared_only(a, known, bits)
+def _covered(p: Places, around: tables.Table, strings: tables.Table, ids: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Which bytes of a run of texts lie in a string that a smaller document has."""
     steps = np.zeros(size + 1, np.int32)
-    if len(key):
-        there, least = strings.find(key)
-        begin = begin[there & (least < ids[text])]
+    if len(p.string):
+        there, least = strings.find(p.string)
+        begin = p.string_start[there & (least < ids[p.string_text])]
         np.add.at(steps, begin, 1)
         np.add.at(steps, begin + length, -1)
-    if len(a.hash):
-        there, found = around.find_sorted(a.hash, a.keys())
-        own = ids[a.text]
+    if len(p.hash):
+        there, found = around.find_sorted(p.hash, p.key)
+        own = ids[p.text]
         whole = there & (found["doc"] < own)
-        np.add.at(steps, a.low[whole], 1)
-        np.add.at(steps, a.high[whole], -1)
+        np.add.at(steps, p.low[whole], 1)
+        np.add.at(steps, p.high[whole], -1)
         some = np.flatnonzero(there & (found["doc"] == own) & (found["strings"] > 0))
         which, start = np.nonzero(found["strings"][some][:, None] >> np.arange(length - ANCHOR + 1, dtype=np.uint32) & np.uint32(1))
-        begin = a.low[some][which] + start
+        begin = p.low[some][which] + start
         np.add.at(steps, begin, 1)
         np.add.at(steps, begin + length, -1)
-    return np.cumsum(steps[:-1]) > 0
+    return np.cumsum(steps[:-1], out=steps[:-1]) > 0
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text", as_text: bool = False, frequent: int = FREQUENT, names: tuple[str, str] = ("kept", "repeats")) -> DataFrame:

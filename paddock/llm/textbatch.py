@@ -75,9 +75,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body, at - at[0]
 
 
-def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a column into runs of whole texts of about ``size`` bytes: first and last row, bytes, offsets."""
-    body, at = text_bytes(column)
+def runs(body: np.ndarray, at: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut texts into runs of whole ones of about ``size`` bytes: first and last row, bytes, offsets."""
     first = 0
     while first < len(at) - 1:
         last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
@@ -85,6 +84,11 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         first = last
 
 
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """As runs, for a column of texts."""
+    yield from runs(*text_bytes(column), size)
+
+
 def word_bounds(body: np.ndarray, at: np.ndarray, in_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word (a run of the bytes in ``in_word``), and how many words each text has."""
     inside = np.zeros(len(body) + 2, bool)

@@ -72,6 +72,20 @@ def test_a_passage_in_many_different_texts_is_no_large_group(tmp_path):
     assert max(sizes.values()) < sum(sizes.values()) / 20
 
 
+def test_many_texts_are_looked_up_together(tmp_path, monkeypatch):
+    """A look-up goes through every bucket, and buckets grow in number with the corpus."""
+    r = random.Random(7)
+    texts = ["".join(r.choices("abcdefgh ", k=1000)) for _ in range(1500)]
+    docs = pa.record_batch({"text": texts + texts, "id": list(range(3000))})
+    for sent in repeats._anchor_rows(50, 4)([docs]):
+        for i in range(len(sent)):
+            repeats._shared_anchors(str(tmp_path), 10_000)(pa.Table.from_batches([sent.slice(i, 1)]))
+    looked, find = [], repeats.tables.Table.find_sorted
+    monkeypatch.setattr(repeats.tables.Table, "find_sorted", lambda self, hashes, keys: looked.append(len(hashes)) or find(self, hashes, keys))
+    assert sum(len(sent) for sent in repeats._around_rows(str(tmp_path), 50, 4)([docs])) >= 16
+    assert len(looked) == 1
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, kept int, repeats string")
     assert repeats.remove_repeats(docs).columns == ["doc_id", "text", "kept", "repeats"]
