@@ -125,10 +125,11 @@ def pit_stops(laps: DataFrame) -> DataFrame:
     A stop is a lap with a pit-in time; the lap after it is its out-lap. Parts that are missing,
     such as the out-lap of a car that retired in the pits, leave NULL. Clean laps are timed ones
     after the first, on a clear track and without pit times; their median is the yardstick.
+    Rows are dealt once by driver and session; every later step finds its rows together.
     """
     driver = ["year", "round", "session", "Driver"]
     used = laps.select(*driver, "LapNumber", "ingested_at", "Team", "Compound", "LapTime", "PitInTime", "PitOutTime", "TrackStatus")
-    rows = latest_laps(used).withColumns({
+    rows = latest_laps(used, *driver).withColumns({
         "LapTime": F.when(F.col("LapTime") > 0, F.col("LapTime")),
         "Compound": F.upper(F.regexp_replace("Compound", r"^\s+|\s+$", "")),
     })

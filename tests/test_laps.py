@@ -44,6 +44,14 @@ def test_tasks_hold_no_more_laps_as_the_table_grows(spark):
     assert ", 20), REPARTITION_BY_NUM" in plan
 
 
+def test_tasks_hold_no_more_laps_of_pit_stops_as_the_table_grows(spark):
+    races = spark.range(2_000_000).select((F.col("id") / 1000).cast("int").alias("round"), (F.col("id") % 1000).cast("int").alias("LapNumber"))
+    table = races.join(F.broadcast(laps(spark, lap("A", 1, 0, 90_000)).drop("round", "LapNumber"))).select(*schemas.LAP_TIMES.fieldNames())
+    plan = timing.pit_stops(table)._jdf.queryExecution().executedPlan().toString()
+    assert ", 20), REPARTITION_BY_NUM" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def stint(driver, number, compound, times, level=0):
     return [{"Driver": driver, "Stint": number, "Compound": compound, "LapNumber": 10 * number + age, "TyreLife": age, "LapTime": t + level} for age, t in enumerate(times, 1)]
 
