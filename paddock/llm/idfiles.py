@@ -22,7 +22,7 @@ from paddock.llm.tokens import encoded, encoder, tokenizer_file
 from paddock.session import scratch_path
 
 END = 2
-SEGMENT = 2_000_000  # ids; a longer document has a segment of its own
+SEGMENT = 4_000_000  # ids; a longer document has a segment of its own
 SCHEMA = "part int, segment long, before long, n_ids long, doc_ids array<long>, sizes array<long>, coded binary"
 DECODED = "part int, doc_id long, start long, n_tokens long, ids_crc32 long"
 

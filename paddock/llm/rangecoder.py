@@ -5,184 +5,229 @@ model and with its own checksum. For each id three models are mixed:
 
 - order 2: the id that last followed the two ids before, weighted by how often such
   predictions came true at this confidence;
-- order 1: the same for the one id before;
-- order 0: the block's own frequencies, renewed whenever its coded part has doubled;
-  ids that are new to them are coded by their value.
-
-Blocks take their steps together, as arrays with one element for each block. The
-coder is carryless, with 64-bit bounds and 16-bit words of output.
+- order 1: the same for the one id before, where order 2 was wrong;
+- order 0: the block's own frequencies; ids that are new to them are stored by their value.
+
+Frequencies are renewed whenever a block's coded part has doubled, and weights at least
+every 128 ids. Between two renewals they stay, so that an id takes one step of the coder, and
+the writer finds the shares of a whole stretch of ids at once. Blocks take their steps
+together, as arrays with one element for each block. The coder has 64-bit bounds and
+32-bit words of output.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
-MAGIC = 0x31534449  # "IDS1"
+MAGIC = 0x32534449  # "IDS2"
 LONG_BLOCK, SHORT_BLOCK, WIDE = 2048, 512, 256
-FIRST_COUNT = 16  # ids of a block before its frequencies are used
-SLOTS = 1024
-SCALE = 16  # bits of an event's probability
+FIRST_COUNT = 4  # ids of a block before its frequencies are used
+STRETCH, COUNTED = 128, 2  # steps between two renewals of the weights; every second one is counted for them
+SLOTS = 9  # bits that number a block's guesses of one order
+SCALE, FINE = 16, 12  # bits of a guess's probability, and those that shares have on top
+SURE = 64512  # the largest probability of a guess
+NEW = 2**31 - 1  # in place of an id
 U = np.uint64
-_TOP, _BOTTOM = U(48), U(2**32)
+_WHOLE, _WORD, _FULL = U(1 << SCALE + FINE), U(32), U(2**64 - 1)
+_LOW_WORD, _FIRST, _SIZE = U(2**32 - 1), U(16), U(2**16 - 1)
+_TO_SLOT, _PART = np.uint32(32 - SLOTS), U(SCALE + FINE)
+_HASH_LAST, _HASH_BEFORE = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 
 
 class Checksum(ValueError):
     """A block's ids differ from those that were written."""
 
 
-class Coder:
-    """Bounds of many blocks' range coders; ``data`` is what they write, or read if ``sizes`` is given."""
-
-    def __init__(self, blocks: int, data: np.ndarray, reads: bool):
-        self.low, self.range, self.at = np.zeros(blocks, U), np.full(blocks, 2**64 - 1, U), np.zeros(blocks, np.int64)
-        self.data, self.reads, self.code = data, reads, np.zeros(blocks, U)
-        if reads:
-            for _ in range(4):
-                self._read(np.arange(blocks))
-
-    def _read(self, rows: np.ndarray) -> None:
-        self.code[rows] = self.code[rows] << U(16) | self.data[self.at[rows], rows]
-        self.at[rows] += 1
-
-    def value(self, rows: np.ndarray | slice, total: np.ndarray | np.uint64) -> np.ndarray:
-        """Where in 0 ... total - 1 the next symbol lies."""
-        return np.minimum((self.code[rows] - self.low[rows]) // (self.range[rows] // total), total - U(1))
-
-    def step(self, rows: np.ndarray | slice, first: np.ndarray, size: np.ndarray | np.uint64, total: np.ndarray | np.uint64) -> None:
-        """Narrow the bounds to the symbol's share, and move out the words that are settled."""
-        part = self.range[rows] // total
-        low, width = self.low[rows] + first * part, part * size
-        self.low[rows], self.range[rows] = low, width
-        while True:
-            settled = (low ^ (low + width)) >> _TOP == 0
-            moves = np.flatnonzero(settled | (width < _BOTTOM))
-            if not len(moves):
-                return
-            cut = ~settled[moves]
-            lows, widths = low[moves], width[moves]
-            if cut.any():
-                widths[cut] = -lows[cut] & (_BOTTOM - U(1))
-            own = moves if isinstance(rows, slice) else rows[moves]
-            if self.reads:
-                self._read(own)
-            else:
-                self.data[self.at[own], own] = (lows >> _TOP).astype(np.uint16)
-                self.at[own] += 1
-            low[moves], width[moves] = lows << U(16), widths << U(16)
-            self.low[own], self.range[own] = low[moves], width[moves]
-
-    def finish(self) -> None:
-        for _ in range(4):
-            self.data[self.at, np.arange(len(self.at))] = (self.low >> _TOP).astype(np.uint16)
-            self.low <<= U(16)
-            self.at += 1
-
-
-class Guesses:
-    """For each block, the id that last followed a context, and how far it can be trusted."""
+def _slots(last: np.ndarray, before: np.ndarray, base: np.ndarray) -> np.ndarray:
+    """Where each block keeps its guesses after these ids: of order 2, then of order 1."""
+    hashes = np.empty((*last.shape[:-1], 2, last.shape[-1]), np.uint32)
+    one = np.multiply(last, _HASH_LAST, out=hashes[..., 1, :])
+    np.add(one, before * _HASH_BEFORE, out=hashes[..., 0, :])
+    hashes >>= _TO_SLOT
+    hashes += base
+    return hashes.astype(np.int64)
 
-    def __init__(self, blocks: int):
-        self.base, self.row = np.arange(blocks) * SLOTS, np.arange(blocks) * 4
-        self.known = np.zeros(blocks * SLOTS, np.int32)  # four times the id, plus the level of trust
-        self.rates = np.tile(np.array([0, 2000, 12000, 30000], np.int64), blocks)
 
-    def look(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        self.slot = self.base + (context * 0x9E3779B1 >> 15 & SLOTS - 1)
-        known = self.known[self.slot]
-        self.guess, self.level = known >> 2, known & 3
-        self.rate = self.row + self.level
-        return self.guess, self.rates[self.rate]
+def _learned(known: np.ndarray, now: np.ndarray) -> np.ndarray:
+    """Guesses after the id that came; both are four times the id, and a guess has its level of trust (1 to 3) on top."""
+    change = known ^ now  # the level, if the guess was right
+    return np.where(change < 4, np.minimum(change, 2), 0) + (now | 1)
 
-    def learn(self, ids: np.ndarray) -> None:
-        hit, old = self.guess == ids, self.rates[self.rate]
-        self.rates[self.rate] = (old + ((hit * 65535 - old) >> 5)) * (self.level > 0)
-        level = np.where(hit & (self.level > 0), np.minimum(self.level + 1, 3), self.level - 1)
-        self.known[self.slot] = np.where(level > 0, self.guess << 2 | level, ids << 2 | 1)
+
+class Weights:
+    """Probabilities of a block's guesses by order and level of trust."""
+
+    def __init__(self, blocks: int):
+        self.row = np.arange(blocks) * 16
+        self.tried, self.right = np.full((2, blocks, 4), 2), np.ones((2, blocks, 4), np.int64)
+        self._weigh(np.tile(np.array([0, 2000, 12000, 30000]), (2, blocks, 1)))
+
+    def _weigh(self, rates: np.ndarray) -> None:
+        """Keep the shares for each pair of levels: one look-up gets both."""
+        two, one = rates[0, :, :, None], rates[1, :, None]
+        self.pairs = (two << 32 + FINE | (two + ((65536 - two) * one >> SCALE)) << FINE).astype(U).ravel()
+
+    def renew(self, known: np.ndarray, now: np.ndarray) -> None:
+        """Take in the guesses (at most 255 steps x 2 x blocks) for the ids that came."""
+        level, hit = (known & 3).astype(np.uint8), (known ^ now[:, None]) < 4
+        level[:, 1] *= ~(hit[:, 0] | ((known[:, 0] ^ known[:, 1]) < 4))  # order 1 counts where order 2 is wrong
+        for k in (1, 2, 3):
+            tried = level == k
+            self.tried[..., k] += np.add.reduce(tried.view(np.uint8), 0, np.uint8)
+            self.right[..., k] += np.add.reduce((tried & hit).view(np.uint8), 0, np.uint8)
+        rates = np.clip((self.right << SCALE) // self.tried, 64, SURE)
+        rates[..., 0] = 0
+        self._weigh(rates)
+
+    def shares(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of order 2, and of both orders together."""
+        level = known & 3
+        differ = (known[..., 0, :] ^ known[..., 1, :]) > 3
+        found = self.pairs.take((level[..., 0, :] << 2) + level[..., 1, :] * differ + self.row, mode="wrap")
+        return found >> _WORD, found & _LOW_WORD
 
 
 class Frequencies:
-    """The sorted ids of each block's coded part: an id's share is its stretch in it."""
+    """The sorted ids of each block's coded part: an id's share is its stretch in it. One more stretch is for new ids."""
 
     def __init__(self, coded: np.ndarray):
-        ids, self.size = np.sort(coded.T, axis=1), len(coded)
-        place = np.arange(self.size)
+        self.size, blocks = coded.shape
+        ids = np.sort(np.ascontiguousarray(coded.T), axis=1)
         new = np.ones(ids.shape, bool)
-        new[:, 1:] = ids[:, 1:] != ids[:, :-1]
-        first = np.maximum.accumulate(np.where(new, place, 0), axis=1)
-        ends = np.roll(new, -1, axis=1)
-        ends[:, -1] = True
-        end = np.minimum.accumulate(np.where(ends, place + 1, self.size)[:, ::-1], axis=1)[:, ::-1]
-        self.packed = (ids << 32 | first << 16 | end - first).ravel()  # one look-up gets all three
-        self.row = np.arange(len(ids)) * self.size
-        self.unseen = new.sum(axis=1).astype(U)  # as likely as ids were new so far
-        self.total = self.unseen + U(self.size)
-
-    def at(self, blocks: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Id, first place and length of the stretch at a place."""
-        found = self.packed[self.row[blocks] + place]
-        return found >> 32, (found >> 16 & 0xFFFF).astype(U), (found & 0xFFFF).astype(U)
-
-    def stretches(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First place and length of each id's stretch; length 0 for ids that aren't there."""
-        first, size = np.zeros(ids.shape, U), np.zeros(ids.shape, U)
-        for block, row in enumerate(self.row.tolist()):
-            own = self.packed[row:row + self.size]
-            found = own[np.minimum(np.searchsorted(own, ids[:, block] << 32), self.size - 1)]
-            first[:, block], size[:, block] = found >> 16 & 0xFFFF, (found & 0xFFFF) * (found >> 32 == ids[:, block])
-        return first, size
-
-
-def _run(coder: Coder, ids: np.ndarray, largest: int) -> None:
-    """Code ``ids`` (steps x blocks), or fill them in when the coder reads."""
+        np.not_equal(ids[:, 1:], ids[:, :-1], out=new[:, 1:])
+        starts = np.flatnonzero(new)
+        counts = np.diff(starts, append=ids.size)
+        self.distinct = new.sum(axis=1)
+        unseen = np.maximum(self.distinct, 1)  # as likely as ids were new so far
+        #: One look-up gets id, first place and length.
+        self.known = ids.ravel()[starts].astype(U) << _WORD | (starts % max(self.size, 1) << 16 | counts).astype(U)
+        self.new = (NEW << 32 | self.size << 16 | unseen).astype(U)
+        self.packed = np.empty((blocks, self.size + 1), U)
+        self.packed[:, :-1] = np.repeat(self.known, counts).reshape(ids.shape)
+        self.packed[:, -1] = self.new
+        self.row = np.arange(blocks) * (self.size + 1)
+        self.part = ((1 << SCALE + FINE) // (self.size + unseen)).astype(U)
+
+    def unit(self, both: np.ndarray) -> np.ndarray:
+        """The share of one place, of what the guesses leave."""
+        return (_WHOLE - both) * self.part >> _PART
+
+    def find(self, ids: np.ndarray) -> np.ndarray:
+        """The stretches of ids (steps x blocks)."""
+        first = np.cumsum(self.distinct) - self.distinct
+        known, names = np.insert(self.known, first, self.new), (self.known >> _WORD).astype(np.int64)
+        found, numbers = np.empty(ids.shape[::-1], U), np.arange(1, self.size + 1)
+        place = np.zeros(int(max(ids.max(initial=0), names.max(initial=0))) + 1, np.int64)  # behind the block's entry for new ids
+        for block, (wanted, a, n) in enumerate(zip(np.ascontiguousarray(ids.T, np.int64), first.tolist(), self.distinct.tolist(), strict=True)):
+            own = names[a:a + n]
+            place[own] = numbers[:n]
+            known[a + block:a + block + n + 1].take(place.take(wanted), out=found[block], mode="wrap")
+            place[own] = 0
+        return np.ascontiguousarray(found.T)
+
+
+def _stretches(steps: int) -> Iterator[tuple[int, int, bool]]:
+    """First and last step between two renewals, and whether the frequencies are renewed before them."""
+    begin, renew = 0, 0
+    while begin < steps:
+        renews = begin == renew
+        if renews:
+            renew = max(FIRST_COUNT, 2 * begin)
+        end = min(steps, renew, begin + STRETCH)
+        yield begin, end, renews
+        begin = end
+
+
+def _write(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code ids (steps x blocks): words (rows x blocks) and how many each block has, and which ids are stored by value."""
     steps, blocks = ids.shape
-    one, two = Guesses(blocks), Guesses(blocks)
-    before, last, every = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64), slice(None)
-    whole, values, known, renew = U(1 << SCALE), U(largest + 1), None, FIRST_COUNT
-    for t in range(steps):
-        if t == renew:
-            known, renew = Frequencies(ids[:t]), 2 * t
-            if not coder.reads:
-                firsts, sizes = known.stretches(ids[t:renew])
-            since = t
-        guess2, share2 = two.look(last * 31 + before * 0x2545F491)
-        guess1, share1 = one.look(last)
-        share1 = np.where((guess1 == guess2) & (share2 > 0), 0, (65536 - share2) * share1 >> 16)
-        both = share2 + share1
-        if coder.reads:
-            value = coder.value(every, whole).astype(np.int64)
-            hit2 = value < share2
-            hit1 = ~hit2 & (value < both)
-            now = np.where(hit2, guess2, guess1).astype(np.int64)
-        else:
-            now = ids[t]
-            hit2 = (now == guess2) & (share2 > 0)
-            hit1 = ~hit2 & (now == guess1) & (share1 > 0)
-        first = np.where(hit2, 0, np.where(hit1, share2, both))
-        size = np.where(hit2, share2, np.where(hit1, share1, 65536 - both))
-        coder.step(every, first.astype(U), size.astype(U), whole)
-        rest = np.flatnonzero(~(hit2 | hit1))
-        if known is not None and len(rest):
-            total, new = known.total[rest], known.unseen[rest]
-            if coder.reads:
-                value = coder.value(rest, total).astype(np.int64)
-                seen = value < known.size
-                now[rest], first, size = known.at(rest, np.minimum(value, known.size - 1))
-            else:
-                first, size = firsts[t - since, rest], sizes[t - since, rest]
-                seen = size > 0
-            coder.step(rest, np.where(seen, first, U(known.size)), np.where(seen, size, new), total)
-            rest = rest[~seen]
-        if len(rest):
-            if coder.reads:
-                now[rest] = coder.value(rest, values).astype(np.int64)
-            coder.step(rest, now[rest].astype(U), U(1), values)
-        if coder.reads:
-            ids[t] = now
-        two.learn(now)
-        one.learn(now)
-        before, last = last, now
+    ids = ids.astype(np.uint32)
+    before = np.zeros((steps + 2, blocks), np.uint32)
+    before[2:] = ids
+    table, base = np.zeros(2 * blocks << SLOTS, np.uint32), np.arange(2 * blocks, dtype=np.uint32).reshape(2, blocks) << SLOTS
+    weights, by_value = Weights(blocks), np.zeros(ids.shape, bool)
+    low, width, at = np.zeros(blocks, U), np.full(blocks, _FULL), np.arange(blocks) + blocks
+    words = np.zeros((steps + 4) * blocks, U)  # the first row stays empty
+    for begin, end, renews in _stretches(steps):
+        if renews:
+            frequencies, since = Frequencies(ids[:begin]), begin
+            stretches = frequencies.find(ids[begin:max(FIRST_COUNT, 2 * begin)])
+        now, known = ids[begin:end] << np.uint32(2), np.empty((end - begin, 2, blocks), np.uint32)
+        slots = _slots(before[begin + 1:end + 1], before[begin:end], base)
+        for t, slot in enumerate(slots):
+            known[t] = table.take(slot, mode="wrap")
+            table[slot] = _learned(known[t], now[t])
+        two, both = weights.shares(known)
+        hit2 = ((known[:, 0] ^ now) < 4) & (two > 0)
+        hit1 = ((known[:, 1] ^ now) < 4) & (both > two) & ~hit2
+        found, unit = stretches[begin - since:end - since], frequencies.unit(both)
+        by_value[begin:end] = (found >> _WORD == NEW) & ~(hit1 | hit2)
+        first = np.where(hit2, U(0), np.where(hit1, two, both + (found >> _FIRST & _SIZE) * unit))
+        share = np.where(hit2, two, np.where(hit1, both - two, (found & _SIZE) * unit))
+        for t in range(end - begin):
+            part = width >> _PART
+            move = first[t] * part
+            low += move
+            if len(over := np.flatnonzero(low < move)):
+                words[at[over] - blocks] += U(1)
+            width = share[t] * part
+            rows = np.flatnonzero(width <= _LOW_WORD)
+            settled = low[rows]
+            words[at[rows]] = settled >> _WORD
+            at[rows] += blocks
+            low[rows], width[rows] = settled << _WORD, width[rows] << _WORD
+        weights.renew(known[::COUNTED], now[::COUNTED])
+    for _ in range(2):
+        words[at] = low >> _WORD
+        low <<= _WORD
+        at += blocks
+    words = words.reshape(-1, blocks)
+    for row in range(int(at.max()) // blocks - 1, 0, -1):
+        words[row - 1] += words[row] >> _WORD
+    return words[1:].astype(np.uint32), at // blocks - 1, by_value
+
+
+def _read(words: np.ndarray, at: np.ndarray, values: np.ndarray, value_at: np.ndarray, steps: int) -> np.ndarray:
+    """Ids (steps x blocks) from all blocks' words and the ids stored by value, and where each block's begin."""
+    blocks = len(at)
+    ids = np.zeros((steps, blocks), np.uint32)
+    table, base = np.zeros(2 * blocks << SLOTS, np.uint32), np.arange(2 * blocks, dtype=np.uint32).reshape(2, blocks) << SLOTS
+    weights, last, before = Weights(blocks), np.zeros(blocks, np.uint32), np.zeros(blocks, np.uint32)
+    code, width = words[at] << _WORD | words[at + 1], np.full(blocks, _FULL)
+    at, value_at = at + 2, value_at.copy()
+    for begin, end, renews in _stretches(steps):
+        if renews:
+            frequencies = Frequencies(ids[:begin])
+            packed, size = frequencies.packed.ravel(), U(frequencies.size)
+        known = np.empty((end - begin, 2, blocks), np.uint32)
+        for t in range(end - begin):
+            slot = _slots(last, before, base)
+            guess = known[t] = table.take(slot, mode="wrap")
+            two, both = weights.shares(guess)
+            part = width >> _PART
+            end2, end1 = two * part, both * part
+            hit2, miss = code < end2, code >= end1
+            unit = frequencies.unit(both) * part
+            place = np.minimum((code - end1) // unit, size)
+            found = packed.take(frequencies.row + place.view(np.int64), mode="wrap")
+            now = np.where(miss, found >> _WORD, np.where(hit2, guess[0], guess[1]) >> 2).astype(np.uint32)
+            code -= np.where(miss, end1 + (found >> _FIRST & _SIZE) * unit, np.where(hit2, U(0), end2))
+            width = np.where(miss, (found & _SIZE) * unit, np.where(hit2, end2, end1 - end2))
+            rows = np.flatnonzero(width <= _LOW_WORD)
+            code[rows] = code[rows] << _WORD | words[at[rows]]
+            width[rows] <<= _WORD
+            at[rows] += 1
+            rows = np.flatnonzero(miss & (place == size))
+            now[rows] = values[value_at[rows]]
+            value_at[rows] += 1
+            table[slot] = _learned(guess, now << np.uint32(2))
+            ids[begin + t] = now
+            before, last = last, now
+        weights.renew(known[::COUNTED], ids[begin:end:COUNTED] << np.uint32(2))
+    return ids
 
 
 def _shape(n: int) -> tuple[int, int]:
@@ -192,21 +237,24 @@ def _shape(n: int) -> tuple[int, int]:
     return blocks, -(-n // blocks)
 
 
+def _value_type(largest: int) -> str:
+    return "<u2" if largest < 2**16 else "<u4"
+
+
 def compress(ids: np.ndarray) -> bytes:
     """Code a segment of ids under 2**24."""
     n, largest = len(ids), int(ids.max(initial=0))
     if largest >= 2**24:
         raise ValueError("ids must be under 2**24")
     blocks, length = _shape(n)
-    filled = np.zeros(blocks * length, np.int64)
+    filled = np.zeros(blocks * length, "<u4")
     filled[:n] = ids
-    filled = np.ascontiguousarray(filled.reshape(blocks, length).T)
-    coder = Coder(blocks, np.zeros((4 * length + 8, blocks), np.uint16), False)
-    _run(coder, filled, largest)
-    coder.finish()
-    sums = np.array([zlib.crc32(row) for row in np.ascontiguousarray(filled.T, "<u4")], "<u4")
+    filled = filled.reshape(blocks, length)
+    words, sizes, by_value = _write(np.ascontiguousarray(filled.T))
     head = np.array([MAGIC, n, blocks, length, largest], "<u4")
-    return b"".join([head.tobytes(), coder.at.astype("<u4").tobytes(), sums.tobytes(), *(coder.data[:k, i].astype("<u2").tobytes() for i, k in enumerate(coder.at.tolist()))])
+    sums = [zlib.crc32(row) for row in filled]
+    return b"".join([head.tobytes(), np.array([sizes, by_value.sum(0)], "<u2").tobytes(), np.array(sums, "<u4").tobytes(), *(words[:k, i].astype("<u4").tobytes() for i, k in enumerate(sizes.tolist())),
+                     filled[by_value.T].astype(_value_type(largest)).tobytes()])
 
 
 def decompress(data: bytes) -> np.ndarray:
@@ -214,15 +262,12 @@ def decompress(data: bytes) -> np.ndarray:
     magic, n, blocks, length, largest = np.frombuffer(data, "<u4", 5).tolist()
     if magic != MAGIC:
         raise Checksum("not a segment of ids")
-    words, sums = np.frombuffer(data, "<u4", 2 * blocks, 20).reshape(2, blocks)
-    flat = np.frombuffer(data, "<u2", offset=20 + 8 * blocks)
-    rows, at = np.zeros((int(words.max()) + 8, blocks), np.uint16), 0
-    for i, k in enumerate(words.tolist()):
-        rows[:k, i] = flat[at:at + k]
-        at += k
-    ids = np.zeros((length, blocks), np.int64)
+    sizes, stored = np.frombuffer(data, "<u2", 2 * blocks, 20).reshape(2, blocks).astype(np.int64)
+    sums, start = np.frombuffer(data, "<u4", blocks, 20 + 4 * blocks), 20 + 8 * blocks
+    words = np.frombuffer(data, "<u4", int(sizes.sum()), start).astype(U)
+    values = np.frombuffer(data, _value_type(largest), offset=start + 4 * len(words))
     try:
-        _run(Coder(blocks, rows, True), ids, largest)
+        ids = _read(words, np.cumsum(sizes) - sizes, values, np.cumsum(stored) - stored, length)
     except IndexError as error:
         raise Checksum("a block ends too late") from error
     out = np.ascontiguousarray(ids.T, "<u4")

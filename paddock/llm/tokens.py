@@ -19,10 +19,7 @@ from paddock.llm import textbatch as batches
 
 KNOWN_PIECES = 3_000_000
 TEXT_AT_ONCE = 3_000_000
-#: Bytes that may begin white space: ASCII, and the first ones of U+0085, U+00A0, U+1680, U+2000 and so on, U+3000.
-_MAY_BE_SPACE = np.zeros(256, bool)
-_MAY_BE_SPACE[[*batches.SPACES, 0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
-
+RECENT_BITS = 18
 #: A word of Latin letters and the punctuation after it, which both kinds of tokenizer take apart.
 _PLAIN = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -40,9 +37,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
-_LETTER[[*range(65, 91), *range(97, 123)]] = True
-_MARK[[b for b in range(33, 127) if not chr(b).isalnum() and b != 39]] = True  # an apostrophe can begin a token like 's
+_LETTER, _MARK, _MAY_BE_SPACE = 1, 2, 4
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[*range(65, 91), *range(97, 123)]] = _LETTER
+_KINDS[[b for b in range(33, 127) if not chr(b).isalnum() and b != 39]] = _MARK  # an apostrophe can begin a token like 's
+#: Bytes that may begin white space: ASCII, and the first ones of U+0085, U+00A0, U+1680, U+2000 and so on, U+3000.
+_KINDS[[*batches.SPACES, 0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = _MAY_BE_SPACE
 
 
 def piece_starts(body: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -52,10 +52,11 @@ def piece_starts(body: np.ndarray, at: np.ndarray) -> np.ndarray:
     letter, and a line break between two characters that aren't white space, on both sides.
     """
     cut = np.zeros(len(body) + 1, bool)
-    cut[:-2] = (body[:-1] == 32) & ~_MAY_BE_SPACE[body[1:]]
+    kinds = np.frombuffer(body.tobytes().translate(_KINDS.tobytes()), np.uint8)
+    cut[:-2] = (body[:-1] == 32) & (kinds[1:] != _MAY_BE_SPACE)
     if len(body) > 2:
-        cut[1:-1] |= _LETTER[body[:-1]] & _MARK[body[1:]]
-        visible = _LETTER[body] | _MARK[body]
+        cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+        visible = (kinds == _LETTER) | (kinds == _MARK)
         alone = (body[1:-1] == 10) & visible[:-2] & visible[2:]
         cut[1:-2] |= alone
         cut[2:-1] |= alone
@@ -83,24 +84,31 @@ class PieceEncoder:
         self.tails = {"": []}
         self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        #: One known piece for each start of a hash, to find most pieces without a sort.
+        self.recent, self.recent_numbers = np.zeros(2**RECENT_BITS, np.uint64), np.zeros(2**RECENT_BITS, np.int32)
+        self.recent[0] = 2**63  # a hash that belongs elsewhere
 
     def _piece_ids(self, piece: str) -> list[int]:
         """Ids of a piece; a plain word goes straight to the tokenizer's model, as most new pieces are such."""
         if not (plain := _PLAIN.fullmatch(piece)):
             return self.tokenizer.encode(piece, add_special_tokens=False).ids
         space, word, tail = plain.groups()
-        word = space + word if self.spaces else word.lower()
+        if not self.spaces:
+            space, word = "", word.lower()
         if tail not in self.tails:
             self.tails[tail] = self.tokenizer.encode(tail, add_special_tokens=False).ids
-        letters = word.encode().decode("latin-1").translate(self.letters)
-        return [x.id for x in self.model.tokenize(letters)] + self.tails[tail]
+        if not word.isascii():  # ASCII letters stand for themselves
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return [x.id for x in self.model.tokenize(self.letters[32] + word if space else word)] + self.tails[tail]
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = [*map(self._piece_ids, pieces)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))])
-        numbers = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(found), dtype=np.int32)
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        ids, ends = [], []
+        for piece in pieces:
+            ids += self._piece_ids(piece)
+            ends.append(len(ids))
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
+        numbers = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(pieces), dtype=np.int32)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.array(ends, np.int64)])
         place = np.searchsorted(self.hashes, hashes)
         self.hashes, self.numbers = np.insert(self.hashes, place, hashes), np.insert(self.numbers, place, numbers)
 
@@ -116,18 +124,23 @@ class PieceEncoder:
             counts.append(np.diff(np.searchsorted(starts, at)))
             spans.append((starts, ends))
         sizes = np.cumsum([0, *map(len, hashes)])
-        distinct, where, inverse = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        every = np.concatenate(hashes)
+        slots = (every >> np.uint64(64 - RECENT_BITS)).astype(np.int64)
+        numbers, others = self.recent_numbers[slots], np.flatnonzero(self.recent[slots] != every)
+        distinct, where, inverse = np.unique(every[others], return_index=True, return_inverse=True)
+        where = others[where]
         at = np.searchsorted(self.hashes, distinct)
         new = np.ones(len(distinct), bool)
         new[at < len(self.hashes)] = self.hashes[at[at < len(self.hashes)]] != distinct[at < len(self.hashes)]
         if new.any():
-            pieces = []
-            part = np.searchsorted(sizes, where[new], "right") - 1
-            for p, i in zip(part.tolist(), (where[new] - sizes[part]).tolist(), strict=True):
-                pieces.append(parts[p][0][spans[p][0][i]:spans[p][1][i]].tobytes().decode())
-            self._learn(distinct[new], pieces)
-        numbers = self.numbers[np.searchsorted(self.hashes, distinct)]
-        numbers = numbers[inverse]
+            texts, part = [body.tobytes() for body, _ in parts], np.searchsorted(sizes, where[new], "right") - 1
+            starts, ends = (np.concatenate(x)[where[new]].tolist() for x in zip(*spans, strict=True))
+            self._learn(distinct[new], [texts[p][a:b].decode() for p, a, b in zip(part.tolist(), starts, ends, strict=True)])
+        found = self.numbers[np.searchsorted(self.hashes, distinct)]
+        numbers[others] = found[inverse]
+        slots = (distinct >> np.uint64(64 - RECENT_BITS)).astype(np.int64)
+        slots, last = np.unique(slots, return_index=True)
+        self.recent[slots], self.recent_numbers[slots] = distinct[last], found[last]
         first = self.ends[numbers]
         sizes = self.ends[numbers + 1] - first
         total = np.r_[0, np.cumsum(sizes)]

@@ -30,6 +30,13 @@ def test_frequent_ids_take_less_room_and_damage_is_found():
         rangecoder.decompress(bytes(damaged))
 
 
+def test_blocks_of_new_and_of_repeated_ids():
+    new, one = np.arange(700_000, dtype=np.uint32), np.full(700_000, 2**24 - 1, np.uint32)
+    for ids in (new, one, np.r_[new[:5000], one[:5000]]):
+        assert (rangecoder.decompress(rangecoder.compress(ids)) == ids).all()
+    assert len(rangecoder.compress(one)) < 700_000 * 0.05
+
+
 def test_dataset(spark):
     content = tokens.tokenizer_file("word_bpe_49k.json")
     texts = {9: "Some Words, été", 2: None, 4: "", 1: "word " * 3000, 3: "a b", 7: "x"}
