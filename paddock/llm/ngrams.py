@@ -26,6 +26,7 @@ from paddock.llm import textbatch as batches
 END = np.uint64(0x5851F42D4C957F2D)
 BEGIN, UNKNOWN = np.uint64(0), np.uint64(2**63)  # in place of word numbers
 AT_ONCE = 1_000_000  # tokens that a task counts or scores at once
+BUCKET_BYTES = 8_000_000  # of text whose n-grams a task merges at once
 HISTORIES = 50  # tables of n-grams are numbered by order, those of their histories from here on
 _USES = np.dtype([("key", "<u8"), ("uses", "<u8")])
 _WORD = np.dtype([("rank", "<u4"), ("uses", "<i8")])  # ranks count from 1 within a bucket, the most frequent word first
@@ -106,7 +107,8 @@ def _packed(table: int, keys: np.ndarray, kind: np.dtype, bits: int, *columns: n
     for name, column in zip(kind.names, columns, strict=True):
         rows[name] = column
     order = np.lexsort((rows["words"][:, 0], tables.bucket_of(keys, bits)))
-    return tables.pack(table, keys[order], rows[order].view(np.uint8).reshape(-1, kind.itemsize).view(_bytes(kind))[:, 0], bits)
+    rows = rows[order]
+    return tables.pack(table, keys[order], rows.view(np.uint8).reshape(-1, kind.itemsize).view(_bytes(kind))[:, 0], bits)
 
 
 def _bytes(kind: np.dtype) -> np.dtype:
@@ -115,7 +117,7 @@ def _bytes(kind: np.dtype) -> np.dtype:
 
 def _unpacked(bodies: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
     parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(kind.itemsize, -1).T for chunk in bodies.chunks for x in chunk]
-    return np.concatenate([np.ascontiguousarray(x) for x in parts]).view(kind)[:, 0]
+    return np.concatenate(parts, out=np.empty((sum(map(len, parts)), kind.itemsize), np.uint8)).view(kind)[:, 0]
 
 
 def _count_words(bits: int):
@@ -186,10 +188,12 @@ def _merge(folder: str, bits: int):
             tables.write_coded(folder, f"grams{table}", bucket, keys, n, n, bits)
             if table > 1:
                 words = rows["words"][at]
+                del rows, keys, at  # a bucket's rows are most of what a task holds
                 past, first, sums = _summed(_fold(words[:, :-1]), n, n == 1, n == 2, n > 2)
+                histories = _packed(HISTORIES + table, past, _past(table), bits, words[first, :-1], *sums)
+                del past, first, sums, n
                 suffix, last, (ends,) = _summed(_fold(words[:, 1:]), np.ones(len(words), np.int64))
-                return pa.Table.from_batches([_packed(HISTORIES + table, past, _past(table), bits, words[first, :-1], *sums),
-                                              _packed(table - 1, suffix, _gram(table - 1), bits, words[last, 1:], ends)])
+                return pa.Table.from_batches([histories, _packed(table - 1, suffix, _gram(table - 1), bits, words[last, 1:], ends)])
         return pa.Table.from_batches([tables.pack(0, np.zeros(0, np.uint64), np.zeros(0, np.uint64), bits)])
 
     return run
@@ -224,7 +228,7 @@ def fit(docs: DataFrame, order: int = 3, text_column: str = "text") -> Model:
     """Count the n-grams of all texts, up to ``order`` words; a null text counts as empty."""
     spark: SparkSession = docs.sparkSession
     texts = docs.select(F.col(text_column).alias("text"))
-    folder, bits = tables.shared_folder(spark, "ngrams"), tables.bucket_bits(texts, "text")
+    folder, bits = tables.shared_folder(spark, "ngrams"), tables.bucket_bits(texts, "text", BUCKET_BYTES)
     texts.mapInArrow(_count_words(bits), tables.PACKED).groupBy("bucket").applyInArrow(_number_words(folder), "words long").agg(F.sum("words")).first()
     rows = texts.mapInArrow(_count(folder, order, bits), tables.PACKED)
     for _ in range(order):

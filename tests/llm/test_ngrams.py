@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from paddock.llm import ngrams
@@ -82,3 +84,16 @@ def test_empty_training_and_empty_table(spark):
     assert ngrams.score(none, model).count() == 0
     one = ngrams.score(spark.createDataFrame([(None, "new words")], "doc_id long, text string"), model).first()
     assert one.doc_id is None and one.n_tokens == 3 and one.n_known == 0 and np.isfinite(one.score)
+
+
+def test_merging_holds_few_copies_of_a_bucket(tmp_path):
+    words = np.random.default_rng(1).integers(1, 10**6, (400_000, 3)).astype(np.uint64)
+    keys, at, (n,) = ngrams._summed(ngrams._fold(words), np.ones(len(words), np.int64))
+    bucket = pa.Table.from_batches([ngrams._packed(3, keys, ngrams._gram(3), 1, words[at], n).slice(0, 1)])
+    tracemalloc.start()
+    try:
+        ngrams._merge(str(tmp_path), 1)(bucket)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 9 * bucket["body"].nbytes
