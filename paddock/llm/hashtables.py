@@ -85,6 +85,20 @@ def unpack(bodies: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
 
+def compressed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The packed rows with smaller bodies, for a shuffle."""
+    codec = pa.Codec("zstd", compression_level=1)
+    bodies = [np.int64(x.as_buffer().size).tobytes() + codec.compress(x.as_buffer(), asbytes=True) for x in batch["body"]]
+    return pa.RecordBatch.from_arrays([batch["table"], batch["bucket"], pa.array(bodies, pa.binary())], names=batch.schema.names)
+
+
+def expanded(group: pa.Table) -> pa.Table:
+    """Undo compressed()."""
+    codec = pa.Codec("zstd")
+    bodies = [[codec.decompress(x.as_buffer()[8:], int.from_bytes(x.as_buffer()[:8], "little"), asbytes=True)] for x in group["body"]]
+    return group.set_column(group.schema.get_field_index("body"), "body", pa.chunked_array([pa.array(x, pa.binary()) for x in bodies], pa.binary()))
+
+
 def write_bucket(folder: str, table: str, bucket: int, keys: np.ndarray, values: np.ndarray) -> None:
     """Write ascending keys and their values; a retried or doubled task replaces the file with an equal one."""
     os.makedirs(f"{folder}/{table}", exist_ok=True)

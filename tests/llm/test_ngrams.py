@@ -97,3 +97,28 @@ def test_merging_holds_few_copies_of_a_bucket(tmp_path):
     finally:
         tracemalloc.stop()
     assert peak < 9 * bucket["body"].nbytes
+
+
+@pytest.mark.parametrize("order", [3, 4])
+@pytest.mark.parametrize("often", [1, 200, 10**9])
+def test_scores_do_not_depend_on_which_words_are_frequent(spark, order, often):
+    texts = made_texts()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    model = ngrams.fit(docs, order, often=often)
+    p, _ = plain(texts, order)
+    for r in ngrams.score(docs, model).collect():
+        s = ["<s>"] * (order - 1) + [*words(texts[r.doc_id]), "</s>"]
+        want = sum(math.log10(p(s[i], tuple(s[i - order + 1:i]))) for i in range(order - 1, len(s)))
+        assert r.score == pytest.approx(want, abs=1e-5)
+
+
+def test_few_bytes_follow_the_longest_ngrams(tmp_path):
+    r = random.Random(3)
+    text = pa.array([" ".join(f"w{int(r.paretovariate(0.5)) % 5000}" for _ in range(300)) for _ in range(300)])
+    batch = pa.record_batch({"text": text})
+    for words_of in ngrams._count_words(1)(iter([batch])):
+        for i in range(words_of.num_rows):
+            ngrams._number_words(str(tmp_path))(pa.Table.from_batches([words_of.slice(i, 1)]))
+    sent = [pa.Table.from_batches([x.slice(i, 1)]) for x in ngrams._count(str(tmp_path), 3, 1, ngrams.OFTEN)(iter([batch])) for i in range(x.num_rows)]
+    then = [ngrams._merge_any(str(tmp_path), 1)(x) for x in sent]
+    assert sum(x["body"].nbytes for x in then) < 0.3 * sum(x["body"].nbytes for x in sent)
